@@ -489,3 +489,139 @@ SELECT CAST(s.SSP_FINC_LOB_DIM_Key AS DECIMAL(12,0)), s.FINC_LOB_CD, s.FINC_LOB_
   s.FINC_LOB_HRCHY_LVL2, s.FINC_LOB_HRCHY_LVL3
 FROM src s WHERE NOT EXISTS (SELECT 1 FROM finc_lob_dim t WHERE t.FINC_LOB_CD = s.FINC_LOB_CD)
 """
+
+
+_V1_AS_TARGET = """CAST(SSP_FINC_LOB_DIM_Key AS DECIMAL(12,0)) AS FINC_LOB_CD_SK, FINC_LOB_CD, FINC_LOB_ARBR_CD,
+  FINC_LOB_NM, FINC_LOB_BUS_NM, FINC_LOB_BUS_NM_UAT, FINC_LOB_HRCHY_ID, timezone('America/New_York', ACTV_DT),
+  timezone('America/New_York', INACTV_DT), IS_ACTV_IND, DIM_SRC_CD, timezone('America/New_York', DIM_LAST_MDFD_DT),
+  FINC_LOB_HRCHY_LVL1, FINC_LOB_HRCHY_LVL2, FINC_LOB_HRCHY_LVL3"""
+
+# Reference SQL (DuckDB) for the intermediate rows projected to the final schema.
+PROJECT_V1_TO_TARGET_SQL = f"SELECT {_V1_AS_TARGET} FROM finc_lob_dim_v1"
+
+# Reference SQL (DuckDB) for the truncate-and-insert load.
+TRUNCATE_INSERT_LOAD_SQL = f"SELECT {_V1_AS_TARGET} FROM finc_lob_dim_v1 WHERE IsCurrent = '1'"
+
+NORMALIZE_HIERARCHY_LEVELS_SQL = """
+SELECT SSP_FINC_LOB_DIM_Key, FINC_LOB_CD, 1, FINC_LOB_HRCHY_LVL1 FROM finc_lob_dim_v1
+UNION ALL SELECT SSP_FINC_LOB_DIM_Key, FINC_LOB_CD, 2, FINC_LOB_HRCHY_LVL2 FROM finc_lob_dim_v1
+UNION ALL SELECT SSP_FINC_LOB_DIM_Key, FINC_LOB_CD, 3, FINC_LOB_HRCHY_LVL3 FROM finc_lob_dim_v1
+"""
+
+V1_PORT_DEFAULTS_SQL = """
+SELECT SSP_FINC_LOB_DIM_Key, FINC_LOB_CD, coalesce(FINC_LOB_NM, 'UNKNOWN'), coalesce(FINC_LOB_BUS_NM, 'UNKNOWN'),
+  coalesce(FINC_LOB_BUS_NM_UAT, 'UNKNOWN'), coalesce(FINC_LOB_HRCHY_ID, 'UNKNOWN'),
+  coalesce(FINC_LOB_HRCHY_LVL1, 'UNKNOWN'), coalesce(FINC_LOB_HRCHY_LVL2, 'UNKNOWN'),
+  coalesce(FINC_LOB_HRCHY_LVL3, 'UNKNOWN')
+FROM finc_lob_dim_v1
+"""
+
+MERGE_CARDINALITY_GUARD_SQL = """
+SELECT d.FINC_LOB_CD_SK, d.FINC_LOB_CD, count(*) AS n_source_rows
+FROM finc_lob_dim d JOIN finc_lob_dim_v1 v ON d.FINC_LOB_CD = v.FINC_LOB_CD
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+LOB_CODE_STATUS_SQL = """
+SELECT c.FINC_LOB_CD, CASE WHEN count(d.FINC_LOB_CD) > 0 THEN 'KNOWN' ELSE 'NEW' END, count(d.FINC_LOB_CD)
+FROM (SELECT DISTINCT FINC_LOB_CD FROM finc_lob_dim_v1 WHERE FINC_LOB_CD IS NOT NULL) c
+LEFT JOIN finc_lob_dim d ON c.FINC_LOB_CD = d.FINC_LOB_CD GROUP BY 1
+"""
+
+LOB_DIM_QUALITY_REPORT_SQL = """
+WITH t AS (
+  SELECT 'finc_lob_dim_v1' AS table_name, FINC_LOB_CD, IS_ACTV_IND, IsCurrent = '1' AS counted FROM finc_lob_dim_v1
+  UNION ALL SELECT 'finc_lob_dim', FINC_LOB_CD, IS_ACTV_IND, TRUE FROM finc_lob_dim),
+dup AS (SELECT table_name, count(*) AS n FROM (SELECT table_name, FINC_LOB_CD FROM t
+        WHERE FINC_LOB_CD IS NOT NULL AND counted GROUP BY 1, 2 HAVING count(*) > 1) GROUP BY 1),
+s AS (SELECT table_name, count(*) AS n_rows, count(*) FILTER (WHERE FINC_LOB_CD IS NULL) AS n_null_code,
+        count(DISTINCT FINC_LOB_CD) AS n_distinct_code,
+        count(*) FILTER (WHERE FINC_LOB_CD IS NOT NULL
+          AND FINC_LOB_CD <> upper(regexp_replace(FINC_LOB_CD, '^[ \\t]+|[ \\t]+$', '', 'g'))) AS n_noncanonical_code,
+        count(*) FILTER (WHERE IS_ACTV_IND IS DISTINCT FROM 'Y') AS n_inactive
+      FROM t GROUP BY 1)
+SELECT table_name, metric, value FROM (
+  SELECT s.table_name, s.n_rows, s.n_null_code, s.n_distinct_code, coalesce(dup.n, 0) AS n_dup_code,
+         s.n_noncanonical_code, s.n_inactive FROM s LEFT JOIN dup USING (table_name))
+UNPIVOT (value FOR metric IN (n_rows, n_null_code, n_distinct_code, n_dup_code, n_noncanonical_code, n_inactive))
+"""
+
+_CURRENT_SOURCE_CTE = """cur AS (SELECT * FROM finc_lob_dim_v1 WHERE IsCurrent = '1'),
+src AS (
+  SELECT * FROM cur WHERE FINC_LOB_CD IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY FINC_LOB_CD ORDER BY SSP_FINC_LOB_DIM_Key DESC) = 1
+  UNION ALL SELECT * FROM cur WHERE FINC_LOB_CD IS NULL
+)"""
+
+LOB_DIM_CHANGE_AUDIT_SQL = f"""
+WITH {_CURRENT_SOURCE_CTE},
+j AS (SELECT d.*, s.FINC_LOB_ARBR_CD AS n1, s.FINC_LOB_NM AS n2, s.FINC_LOB_BUS_NM AS n3,
+        s.FINC_LOB_BUS_NM_UAT AS n4, s.FINC_LOB_HRCHY_ID AS n5, timezone('America/New_York', s.ACTV_DT) AS n6,
+        timezone('America/New_York', s.INACTV_DT) AS n7, s.IS_ACTV_IND AS n8, s.DIM_SRC_CD AS n9,
+        timezone('America/New_York', s.DIM_LAST_MDFD_DT) AS n10, s.FINC_LOB_HRCHY_LVL1 AS n11,
+        s.FINC_LOB_HRCHY_LVL2 AS n12, s.FINC_LOB_HRCHY_LVL3 AS n13
+      FROM finc_lob_dim d JOIN src s ON d.FINC_LOB_CD = s.FINC_LOB_CD),
+p AS (
+  SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_ARBR_CD' AS c, FINC_LOB_ARBR_CD AS o, n1 AS n FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_NM', FINC_LOB_NM, n2 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_BUS_NM', FINC_LOB_BUS_NM, n3 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_BUS_NM_UAT', FINC_LOB_BUS_NM_UAT, n4 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_HRCHY_ID', FINC_LOB_HRCHY_ID, n5 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'ACTV_DT', strftime(ACTV_DT AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'),
+    strftime(n6 AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'INACTV_DT', strftime(INACTV_DT AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'),
+    strftime(n7 AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'IS_ACTV_IND', IS_ACTV_IND, n8 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'DIM_SRC_CD', DIM_SRC_CD, n9 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'DIM_LAST_MDFD_DT',
+    strftime(DIM_LAST_MDFD_DT AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'),
+    strftime(n10 AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_HRCHY_LVL1', FINC_LOB_HRCHY_LVL1, n11 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_HRCHY_LVL2', FINC_LOB_HRCHY_LVL2, n12 FROM j
+  UNION ALL SELECT FINC_LOB_CD_SK, FINC_LOB_CD, 'FINC_LOB_HRCHY_LVL3', FINC_LOB_HRCHY_LVL3, n13 FROM j)
+SELECT FINC_LOB_CD_SK, FINC_LOB_CD, c, o, n FROM p WHERE o IS DISTINCT FROM n
+"""
+
+UPDATE_STRATEGY_DATA_DRIVEN_SQL = f"""
+WITH {_CURRENT_SOURCE_CTE},
+f AS (SELECT s.*, CASE WHEN s.FINC_LOB_CD IS NULL THEN 'DD_REJECT'
+        WHEN s.IS_ACTV_IND = 'N' AND EXISTS (SELECT 1 FROM finc_lob_dim d WHERE d.FINC_LOB_CD = s.FINC_LOB_CD) THEN 'DD_DELETE'
+        WHEN EXISTS (SELECT 1 FROM finc_lob_dim d WHERE d.FINC_LOB_CD = s.FINC_LOB_CD) THEN 'DD_UPDATE'
+        WHEN s.IS_ACTV_IND IS DISTINCT FROM 'N' THEN 'DD_INSERT' ELSE 'DD_REJECT' END AS st FROM src s)
+SELECT t.FINC_LOB_CD_SK,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_CD ELSE t.FINC_LOB_CD END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_ARBR_CD ELSE t.FINC_LOB_ARBR_CD END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_NM ELSE t.FINC_LOB_NM END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_BUS_NM ELSE t.FINC_LOB_BUS_NM END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_BUS_NM_UAT ELSE t.FINC_LOB_BUS_NM_UAT END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_HRCHY_ID ELSE t.FINC_LOB_HRCHY_ID END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN timezone('America/New_York', f.ACTV_DT) ELSE t.ACTV_DT END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN timezone('America/New_York', f.INACTV_DT) ELSE t.INACTV_DT END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.IS_ACTV_IND ELSE t.IS_ACTV_IND END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.DIM_SRC_CD ELSE t.DIM_SRC_CD END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN timezone('America/New_York', f.DIM_LAST_MDFD_DT) ELSE t.DIM_LAST_MDFD_DT END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_HRCHY_LVL1 ELSE t.FINC_LOB_HRCHY_LVL1 END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_HRCHY_LVL2 ELSE t.FINC_LOB_HRCHY_LVL2 END,
+  CASE WHEN f.st = 'DD_UPDATE' THEN f.FINC_LOB_HRCHY_LVL3 ELSE t.FINC_LOB_HRCHY_LVL3 END
+FROM finc_lob_dim t LEFT JOIN f ON t.FINC_LOB_CD = f.FINC_LOB_CD
+WHERE f.st IS DISTINCT FROM 'DD_DELETE'
+UNION ALL
+SELECT {_V1_AS_TARGET} FROM f WHERE st = 'DD_INSERT'
+"""
+
+_SEED_NEW_CODES = """m AS (SELECT coalesce(max(SSP_FINC_LOB_DIM_Key), 0) AS mx FROM finc_lob_dim_v1),
+nc AS (SELECT FNCL_LOB_ID, (SELECT mx FROM m) + row_number() OVER (ORDER BY FNCL_LOB_ID) AS new_key
+       FROM (SELECT DISTINCT FNCL_LOB_ID FROM stg_cust_mstr WHERE FNCL_LOB_ID IS NOT NULL) c
+       WHERE NOT EXISTS (SELECT 1 FROM finc_lob_dim_v1 v WHERE v.FINC_LOB_CD = c.FNCL_LOB_ID))"""
+
+SURROGATE_DENSE_ASSIGN_SQL = f"WITH {_SEED_NEW_CODES} SELECT FNCL_LOB_ID, new_key FROM nc"
+
+LOB_DIM_V1_SEED_SQL = f"""
+WITH {_SEED_NEW_CODES}
+SELECT * FROM finc_lob_dim_v1
+UNION ALL
+SELECT new_key, NULL, NULL, '1', NULL, 1, FNCL_LOB_ID, 'ARBOR', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN',
+  TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}', TIMESTAMP '9999-12-31 00:00:00', 'Y', 'ODS',
+  TIMESTAMP '{DEFAULT_RUN_TS:%Y-%m-%d %H:%M:%S}', 'UNKNOWN', 'UNKNOWN', 'UNKNOWN'
+FROM nc
+"""

@@ -107,9 +107,9 @@ def column_names(name: str) -> list[str]:
     """Column names of a declared table schema, in order."""
     names, depth, start, ddl = [], 0, 0, SCHEMAS[name] + ","
     for i, ch in enumerate(ddl):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             names.append(ddl[start:i].split()[0])
