@@ -88,8 +88,8 @@ def numeric_text_fits(text: Column, type_name: Column) -> Column:
     p = F.regexp_extract(type_name, r"^decimal\((\d+),(\d+)\)$", 1).cast("int")
     s = F.regexp_extract(type_name, r"^decimal\((\d+),(\d+)\)$", 2).cast("int")
     no_fraction = frac_digits == ""
-    fits_int = no_fraction & (F.length(int_digits) <= 10) & F.try_cast(whole, "int").isNotNull()
-    fits_bigint = no_fraction & (F.length(int_digits) <= 19) & F.try_cast(whole, "bigint").isNotNull()
+    fits_int = no_fraction & (F.length(int_digits) <= 10) & whole.try_cast("int").isNotNull()
+    fits_bigint = no_fraction & (F.length(int_digits) <= 19) & whole.try_cast("bigint").isNotNull()
     fits_decimal = (F.length(int_digits) <= (p - s)) & (F.length(frac_digits) <= s)
     return shape & (
         F.when(type_name == "int", fits_int)
