@@ -31,8 +31,10 @@ class LiveCatalog:
             F.max(F.col("mapping_key").isNotNull()).alias("_is_mapping"),
         )
         live_keys = self.loads.select(F.col("_scope_key").alias("_lk"), F.col("live_load_id").alias("_ll"))
-        self.instances = lookup_join(
-            scoped, live_keys, "_scope_key", "_lk", "inner", extra=F.col("load_id") == F.col("_ll")
+        # Catalog tables are metadata-sized; joins are planned by adaptive execution,
+        # which broadcasts a side only once its measured size is under the threshold.
+        self.instances = scoped.join(
+            live_keys, (F.col("_scope_key") == F.col("_lk")) & (F.col("load_id") == F.col("_ll"))
         ).drop("_scope_key", "_lk", "_ll")
 
     def live_loads(self) -> DataFrame:
@@ -46,21 +48,21 @@ class LiveCatalog:
     def ports(self) -> DataFrame:
         ports = read_table(self.spark, self.tables, "cat_ports").distinct()
         live = self.instances.select(F.col("instance_key").alias("_ik"), F.col("load_id").alias("_il")).distinct()
-        return lookup_join(ports, live, "instance_key", "_ik", "inner", extra=F.col("load_id") == F.col("_il")).drop(
+        return ports.join(live, (F.col("instance_key") == F.col("_ik")) & (F.col("load_id") == F.col("_il"))).drop(
             "_ik", "_il"
         )
 
     def connectors(self) -> DataFrame:
         conns = read_table(self.spark, self.tables, "cat_connectors").distinct()
         live = self.loads.where(F.col("_is_mapping")).select(F.col("_scope_key").alias("_mk"), F.col("live_load_id").alias("_ml"))
-        return lookup_join(conns, live, "mapping_key", "_mk", "inner", extra=F.col("load_id") == F.col("_ml")).drop(
+        return conns.join(live, (F.col("mapping_key") == F.col("_mk")) & (F.col("load_id") == F.col("_ml"))).drop(
             "_mk", "_ml"
         )
 
     def fields(self) -> DataFrame:
         fields = read_table(self.spark, self.tables, "cat_fields").distinct()
         top = fields.groupBy(F.col("field_key").alias("_fk")).agg(F.max("load_id").alias("_fl"))
-        return lookup_join(fields, top, "field_key", "_fk", "inner", extra=F.col("load_id") == F.col("_fl")).drop(
+        return fields.join(top, (F.col("field_key") == F.col("_fk")) & (F.col("load_id") == F.col("_fl"))).drop(
             "_fk", "_fl"
         )
 

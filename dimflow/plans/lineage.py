@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.graph import dependency_levels, path_closure
-from dimflow.operators.joins import lookup_join
 from dimflow.plans.catalog import LiveCatalog
 from dimflow.session import job_dir, new_run_id, prepare
 
@@ -111,8 +110,8 @@ class Lineage:
         ).distinct()
         skipped = typed.where(F.col("kind") == "SKIPPED")
         bound = typed.where(F.col("kind") != "SKIPPED")
-        bound = lookup_join(bound, ids.withColumnRenamed("_id", "_fid"), "from_id", "_fid", "left_semi")
-        bound = lookup_join(bound, ids.withColumnRenamed("_id", "_tid"), "to_id", "_tid", "left_semi")
+        bound = bound.join(ids.withColumnRenamed("_id", "_fid"), F.col("from_id") == F.col("_fid"), "left_semi")
+        bound = bound.join(ids.withColumnRenamed("_id", "_tid"), F.col("to_id") == F.col("_tid"), "left_semi")
         self._connector_edges = bound.unionByName(skipped)
         return self._connector_edges
 
