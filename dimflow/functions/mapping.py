@@ -121,8 +121,27 @@ def trunc_number(x: ColumnOrName) -> Column:
 
 
 def date_diff_months(later: ColumnOrName, earlier: ColumnOrName) -> Column:
-    """DATE_DIFF(a, b, 'MM') as fractional months (whole when days match or both are month ends)."""
-    return F.months_between(_c(later), _c(earlier), roundOff=True)
+    """DATE_DIFF(a, b, 'MM') as fractional months, rounded to 8 decimals.
+
+    Whole months when both days of month are equal or both are month ends;
+    otherwise whole months plus the day-and-time difference (to the
+    microsecond) over 31 days. Works on the wall-clock fields, so it does
+    not depend on the session time zone.
+    """
+    a, b = _c(later).cast("timestamp_ntz"), _c(earlier).cast("timestamp_ntz")
+    months = (F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))
+
+    def day_seconds(t: Column) -> Column:
+        return (F.dayofmonth(t) * 86400 + F.hour(t) * 3600 + F.minute(t) * 60).cast("decimal(20,6)") + F.extract(
+            F.lit("SECOND"), t
+        )
+
+    whole = (F.dayofmonth(a) == F.dayofmonth(b)) | (
+        (F.dayofmonth(a) == F.dayofmonth(F.last_day(a))) & (F.dayofmonth(b) == F.dayofmonth(F.last_day(b)))
+    )
+    frac = (day_seconds(a) - day_seconds(b)) / F.lit(31 * 86400).cast("decimal(10,0)")
+    exact = months.cast("decimal(20,0)") + frac
+    return F.when(whole, months.cast("double")).otherwise(F.round(exact, 8).cast("double"))
 
 
 def instr(s: ColumnOrName, sub: str) -> Column:
