@@ -323,22 +323,7 @@ def lin_field_lineage(spark: SparkSession, tables: str) -> DataFrame:
 
 def lin_used_definitions(spark: SparkSession, tables: str) -> DataFrame:
     """Sources and targets each mapping uses, with the definition's ordered field names."""
-    lin = _lin(spark, tables)
-    e = lin.connector_edges()
-    used = e.where(F.col("kind") == "BOUND_TO_PORT").select(
-        "mapping_key", F.lit("SOURCE").alias("object_kind"), F.col("from_object").alias("object_name")
-    ).unionByName(
-        e.where(F.col("kind") == "BOUND_TO_FIELD").select(
-            "mapping_key", F.lit("TARGET").alias("object_kind"), F.col("to_object").alias("object_name")
-        )
-    ).distinct().withColumn("_folder", folder_of(F.col("mapping_key")))
-    fields = lin.cat.fields()
-    defs = fields.groupBy(F.col("folder_key").alias("_f"), F.col("object_kind").alias("_k"), F.col("object_name").alias("_o")).agg(
-        F.min("db_type").alias("db_type"),
-        F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "field_name"))), lambda s: s["field_name"]).alias("fields"),
-    )
-    cond = (F.col("_folder") == F.col("_f")) & (F.col("object_kind") == F.col("_k")) & (F.col("object_name") == F.col("_o"))
-    return used.join(defs, cond).select("mapping_key", "object_kind", "object_name", "db_type", "fields")
+    return lin_used_definitions_from(_lin(spark, tables))
 
 
 def lin_ref_field(spark: SparkSession, tables: str) -> DataFrame:
@@ -597,3 +582,82 @@ def cat_inventory(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("n") > 0).select("folder_key", "kind", F.col("n").cast("bigint"))
+
+
+def mapping_records(lin: Lineage) -> DataFrame:
+    """One nested pipeline record per live mapping.
+
+    Steps are ordered by dependency level (cycles last) and name; each step
+    carries its ordered fields (reference fields filled from router edges),
+    router groups and typed properties. Nesting is built bottom-up: ports
+    are collected per step first, then steps per mapping, so no step's
+    ports are ever regrouped at the mapping level.
+    """
+    from dimflow.plans.catalog import properties_wide
+
+    inst = lin.instances.where(F.col("mapping_key").isNotNull())
+    props = properties_wide(inst).drop("instance_type")
+    edges_in = lin.router_edges().groupBy(F.col("to_port_key").alias("_to")).agg(F.min("in_name").alias("_in"))
+    ports = lin.ports.join(edges_in, F.col("port_key") == F.col("_to"), "left")
+    ref = F.coalesce(F.when(F.col("ref_field") != "", F.col("ref_field")), F.col("_in"))
+    fields = ports.groupBy("instance_key").agg(F.array_sort(F.collect_list(F.struct(
+        F.col("ordinal"), F.col("port_name").alias("name"), "datatype", "expression", "port_type",
+        F.col("group_name").alias("group"), ref.alias("ref_field"),
+    ))).alias("fields"))
+    levels = step_levels(lin)
+    steps = (
+        inst.join(props, "instance_key", "left").join(fields, "instance_key", "left")
+        .join(levels, ["mapping_key", "instance_name"], "left")
+    )
+    step = F.struct(
+        F.coalesce(F.col("level"), F.lit(2147483647)).alias("_order"), F.col("instance_name").alias("name"),
+        F.col("instance_type").alias("type"), "level", F.coalesce("fields", F.array()).alias("fields"),
+        F.col("groups"), "sql_override", "user_join", "source_filter", "filter_condition", "lookup_table",
+        "lookup_condition", "update_strategy_expr", "select_distinct",
+    )
+    pipeline = steps.groupBy("mapping_key").agg(F.array_sort(F.collect_list(step)).alias("pipeline"))
+    e = lin.connector_edges()
+    keep = ((F.col("kind") == "FLOWS_TO") & (F.col("from_instance") != F.col("to_instance"))) | (F.col("kind") == "BOUND_TO_FIELD")
+    lineage_rows = e.where(keep).select(
+        "mapping_key", F.struct("from_instance", "from_field", F.col("from_itype").alias("from_type"),
+                                "to_instance", "to_field", F.col("to_itype").alias("to_type")).alias("l")
+    ).distinct().groupBy("mapping_key").agg(F.array_sort(F.collect_list("l")).alias("field_lineage"))
+    used = lin_used_definitions_from(lin).groupBy("mapping_key").agg(
+        F.array_sort(F.collect_list(F.struct("object_kind", "object_name", "db_type", "fields"))).alias("_defs")
+    )
+    out = pipeline.join(lineage_rows, "mapping_key", "left").join(used, "mapping_key", "left")
+    return out.select(
+        "mapping_key",
+        F.filter("_defs", lambda d: d["object_kind"] == "SOURCE").alias("sources"),
+        F.filter("_defs", lambda d: d["object_kind"] == "TARGET").alias("targets"),
+        F.transform("pipeline", lambda s: s.dropFields("_order")).alias("pipeline"),
+        F.coalesce("field_lineage", F.array()).alias("field_lineage"),
+    )
+
+
+def lin_used_definitions_from(lin: Lineage) -> DataFrame:
+    e = lin.connector_edges()
+    used = e.where(F.col("kind") == "BOUND_TO_PORT").select(
+        "mapping_key", F.lit("SOURCE").alias("object_kind"), F.col("from_object").alias("object_name")
+    ).unionByName(
+        e.where(F.col("kind") == "BOUND_TO_FIELD").select(
+            "mapping_key", F.lit("TARGET").alias("object_kind"), F.col("to_object").alias("object_name")
+        )
+    ).distinct().withColumn("_folder", folder_of(F.col("mapping_key")))
+    defs = lin.cat.fields().groupBy(F.col("folder_key").alias("_f"), F.col("object_kind").alias("_k"), F.col("object_name").alias("_o")).agg(
+        F.min("db_type").alias("db_type"),
+        F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "field_name"))), lambda s: s["field_name"]).alias("fields"),
+    )
+    cond = (F.col("_folder") == F.col("_f")) & (F.col("object_kind") == F.col("_k")) & (F.col("object_name") == F.col("_o"))
+    return used.join(defs, cond).select("mapping_key", "object_kind", "object_name", "db_type", "fields")
+
+
+def cat_mapping_record(spark: SparkSession, tables: str) -> DataFrame:
+    """Nested pipeline record per mapping: ordered steps, fields, groups, properties, lineage,
+    and the workflows and session order that run it."""
+    lin = _lin(spark, tables)
+    runs = workflow_mappings(lin.cat).groupBy(F.col("mapping_key").alias("_mk")).agg(
+        F.array_sort(F.collect_list(F.struct("workflow_key", "seq", "session_key"))).alias("sessions")
+    )
+    rec = mapping_records(lin)
+    return rec.join(runs, rec.mapping_key == runs._mk, "left").drop("_mk")

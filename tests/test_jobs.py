@@ -210,3 +210,14 @@ def test_stream_export_latest_equals_batch(spark, sf001):
     got = sorted(map(tuple, streaming.stream_export_latest(spark, sf001).collect()), key=str)
     want = sorted(map(tuple, exports.export_latest_definitions(spark, sf001).collect()), key=str)
     assert got == want
+
+
+def test_mapping_record_has_every_live_instance(spark, sf0001):
+    recs = lineage.cat_mapping_record(spark, sf0001).collect()
+    live = Counter(r.mapping_key for r in catalog.LiveCatalog(spark, sf0001).instances.where("mapping_key IS NOT NULL").collect())
+    assert {r.mapping_key for r in recs} == set(live)
+    for r in recs:
+        assert len(r.pipeline) == live[r.mapping_key]
+        levels = [s.level for s in r.pipeline]
+        known = [x for x in levels if x is not None]
+        assert known == sorted(known) and levels[: len(known)] == known
