@@ -214,3 +214,121 @@ def xml_file_mappings(spark: SparkSession, tables: str) -> DataFrame:
 
     return m.select("doc_id", F.col("_NAME").alias("mapping_name"), n("TRANSFORMATION").alias("n_transformations"),
                     n("CONNECTOR").alias("n_connectors"), n("MAPPINGVARIABLE").alias("n_parameters"))
+
+
+def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
+    """Readable export documents as rows of the six catalog tables, with their load id."""
+    from dimflow.sources.tables import column_names
+
+    fold = x.folders(x.parse_repositories(docs.join(load_ids, "doc_id")))
+    fold = fold.withColumn("folder_key", F.concat_ws(".", "repo_nm", "folder._NAME"))
+    maps = fold.select("load_id", "folder_key", F.explode("folder.MAPPING").alias("mapping")).withColumn(
+        "mapping_key", F.concat_ws(".", "folder_key", "mapping._NAME"))
+    attrs = lambda c: F.transform(F.coalesce(c, F.array()), lambda a: F.struct(a["_NAME"].alias("name"), a["_VALUE"].alias("value")))
+    groups = lambda c: F.transform(F.coalesce(c, F.array()), lambda g: F.struct(
+        g["_NAME"].alias("name"), g["_TYPE"].alias("group_type"), g["_EXPRESSION"].alias("expression"),
+        F.trim(g["_ORDER"]).try_cast("int").alias("order")))
+    trans = maps.select("load_id", "folder_key", "mapping_key", F.posexplode("mapping.TRANSFORMATION").alias("pos", "t"))
+    in_map = trans.select(
+        F.concat_ws(".", "mapping_key", "t._NAME").alias("instance_key"), "mapping_key", "folder_key",
+        F.col("t._NAME").alias("instance_name"), F.col("t._TYPE").alias("instance_type"), F.col("t._NAME").alias("trans_name"),
+        F.col("t._REUSABLE").alias("reusable"), F.col("t._BUSINESSNAME").alias("business_name"), F.lit("MAPPING").alias("scope"),
+        attrs(F.col("t.TABLEATTRIBUTE")).alias("attrs"), groups(F.col("t.GROUP")).alias("groups"), "load_id",
+        F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
+    )
+    # Source and target instances of a mapping come from its INSTANCE elements.
+    other = maps.select("load_id", "folder_key", "mapping_key", F.posexplode("mapping.INSTANCE").alias("pos", "i")).where(
+        F.upper(F.col("i._TYPE")).isin("SOURCE", "TARGET")).select(
+        F.concat_ws(".", "mapping_key", "i._NAME").alias("instance_key"), "mapping_key", "folder_key",
+        F.col("i._NAME").alias("instance_name"),
+        F.when(F.upper(F.col("i._TYPE")) == "SOURCE", "Source Definition").otherwise("Target Definition").alias("instance_type"),
+        F.coalesce("i._TRANSFORMATION_NAME", "i._NAME").alias("trans_name"), F.lit("NO").alias("reusable"),
+        F.lit(None).cast("string").alias("business_name"), F.lit("MAPPING").alias("scope"),
+        F.array().cast("array<struct<name:string,value:string>>").alias("attrs"),
+        F.array().cast("array<struct<name:string,group_type:string,expression:string,order:int>>").alias("groups"),
+        "load_id", (F.col("pos") + 10000).cast("int").alias("doc_pos"),
+        F.lit(None).cast(in_map.schema["_fields"].dataType).alias("_fields"),
+    )
+    folder_level = fold.select("load_id", "folder_key", F.posexplode("folder.TRANSFORMATION").alias("pos", "t")).select(
+        F.concat_ws(".", "folder_key", "t._NAME").alias("instance_key"), F.lit(None).cast("string").alias("mapping_key"),
+        "folder_key", F.col("t._NAME").alias("instance_name"), F.col("t._TYPE").alias("instance_type"),
+        F.col("t._NAME").alias("trans_name"), F.col("t._REUSABLE").alias("reusable"),
+        F.col("t._BUSINESSNAME").alias("business_name"), F.lit("FOLDER").alias("scope"),
+        attrs(F.col("t.TABLEATTRIBUTE")).alias("attrs"), groups(F.col("t.GROUP")).alias("groups"), "load_id",
+        F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
+    )
+    instances = in_map.unionByName(other).unionByName(folder_level)
+    ports = instances.select("instance_key", "load_id", F.posexplode("_fields").alias("pos", "p")).select(
+        F.concat_ws(".", "instance_key", "p._NAME").alias("port_key"), "instance_key", F.col("p._NAME").alias("port_name"),
+        F.coalesce("p._PORTTYPE", "p._TYPE").alias("port_type"), F.col("p._DATATYPE").alias("datatype"),
+        x.to_int(F.col("p._PRECISION")).alias("precision"), x.to_int(F.col("p._SCALE")).alias("scale"),
+        F.col("p._DEFAULTVALUE").alias("default_value"), F.col("p._EXPRESSION").alias("expression"),
+        F.col("p._GROUP").alias("group_name"), F.col("p._REF_FIELD").alias("ref_field"),
+        (F.col("pos") + 1).cast("int").alias("ordinal"), "load_id",
+    )
+    connectors = maps.select("mapping_key", "load_id", F.explode("mapping.CONNECTOR").alias("c")).select(
+        "mapping_key", F.col("c._FROMINSTANCE").alias("from_instance"), F.col("c._FROMFIELD").alias("from_field"),
+        F.col("c._FROMINSTANCETYPE").alias("from_type"), F.col("c._TOINSTANCE").alias("to_instance"),
+        F.col("c._TOFIELD").alias("to_field"), F.col("c._TOINSTANCETYPE").alias("to_type"), "load_id",
+    )
+    fields = None
+    for kind, elem, child in (("SOURCE", "SOURCE", "SOURCEFIELD"), ("TARGET", "TARGET", "TARGETFIELD")):
+        d = fold.select("load_id", "folder_key", F.explode(f"folder.{elem}").alias("d"))
+        f = d.select("load_id", "folder_key", "d._NAME", "d._DATABASETYPE", "d._DBDNAME",
+                     F.posexplode(f"d.{child}").alias("pos", "f")).select(
+            F.concat_ws(".", "folder_key", F.lit(kind), F.col("_NAME"), F.col("f._NAME")).alias("field_key"), "folder_key",
+            F.lit(kind).alias("object_kind"), F.col("_NAME").alias("object_name"), F.col("_DATABASETYPE").alias("db_type"),
+            F.col("_DBDNAME").alias("db_name"), F.col("f._NAME").alias("field_name"), F.col("f._DATATYPE").alias("datatype"),
+            x.to_int(F.col("f._PRECISION")).alias("precision"), x.to_int(F.col("f._SCALE")).alias("scale"),
+            F.col("f._NULLABLE").alias("nullable"), F.col("f._KEYTYPE").alias("key_type"),
+            (F.col("pos") + 1).cast("int").alias("ordinal"), "load_id",
+        )
+        fields = f if fields is None else fields.unionByName(f)
+    s = x.sessions(fold.select("load_id", "repo_nm", "folder", "folder_key"))
+    sessions = s.select(
+        "session_key", F.when(F.col("workflow_nm").isNotNull(), F.concat_ws(".", "folder_key", "workflow_nm")).alias("workflow_key"),
+        "folder_key", F.col("session._NAME").alias("session_name"), F.col("session._MAPPINGNAME").alias("mapping_name"),
+        F.col("session._REUSABLE").alias("reusable"), F.lit("YES").alias("enabled"),
+        attrs(F.col("session.ATTRIBUTE")).alias("attrs"), "load_id",
+    )
+    links = fold.select("load_id", "folder_key", F.explode("folder.WORKFLOW").alias("w")).select(
+        "load_id", F.concat_ws(".", "folder_key", "w._NAME").alias("workflow_key"), F.explode("w.WORKFLOWLINK").alias("l")
+    ).select("workflow_key", F.col("l._FROMTASK").alias("from_task"), F.col("l._TOTASK").alias("to_task"),
+             F.col("l._CONDITION").alias("link_condition"), "load_id")
+    out = {"cat_instances": instances.drop("_fields"), "cat_ports": ports, "cat_connectors": connectors,
+           "cat_fields": fields, "wf_sessions": sessions, "wf_links": links}
+    return {k: v.select(column_names(k)) for k, v in out.items()}
+
+
+def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
+    """Parse every readable export into catalog rows, append them as new loads, commit snapshots.
+
+    Documents get load ids above the catalog's current maximum, in export
+    order (numbered in parallel), so later exports are later loads and
+    replace earlier definitions in the live catalog.
+    """
+    from dimflow.operators.sequence import with_sequence
+    from dimflow.sinks.snapshots import write_snapshot
+
+    prepare(spark)
+    docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "reason")
+    top = read_table(spark, tables, "cat_instances").agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_m"))
+    ordered = docs.select("doc_id", "exported_at").orderBy("exported_at", "doc_id")
+    ids = with_sequence(ordered, nextval="_seq", currval=None, materialize=True).crossJoin(F.broadcast(top)).select(
+        "doc_id", (F.col("_m") + F.col("_seq")).alias("load_id"))
+    ids = ids.checkpoint(eager=True)
+    summary = []
+    for name, rows in catalog_rows(docs, ids).items():
+        rows = rows.checkpoint(eager=True)
+        write_snapshot(read_table(spark, tables, name).unionByName(rows), f"{out_root}/{name}")
+        summary.append(rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows_added"),
+                                F.min("load_id").alias("first_load_id"), F.max("load_id").alias("last_load_id")))
+    out = summary[0]
+    for s in summary[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def export_catalog_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Whole parser job: export documents into the catalog's tables, upserted as new loads."""
+    return run_catalog_load(spark, tables, job_dir(spark, "export_catalog_load", new_run_id()))
