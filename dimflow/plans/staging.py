@@ -9,7 +9,6 @@ broadcasts a size-checked lookup side or salts the hot codes.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

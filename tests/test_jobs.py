@@ -5,11 +5,9 @@ import datetime as dt
 import xml.etree.ElementTree as ET
 from collections import Counter, deque
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
-from compare import duck_rows, norm
+from compare import duck_rows
 from dimflow.plans import catalog, exports, lineage, lob_dim, staging
 from dimflow.sources.tables import table_path
 from dimflow.streaming import jobs as streaming

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 from collections import deque
 
-import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions import mapping as m
