@@ -18,7 +18,7 @@ from dimflow.llm.wordhash import mix, range_hashes, slices, split_words, text_by
 # Counts by which words are ordered from rare to common: one per hash bucket, so
 # their number is fixed. A rare word may share the bucket of a common one, which
 # only makes the order less sharp; any order gives the same pairs.
-RARITY_BITS = 17
+RARITY_BITS = 15
 
 # Lanes in which the first lines of similar groups are kept, see ``_leaders``.
 LANES = 4
@@ -282,9 +282,14 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     gone = repeated_lines(docs, threshold)
     keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_part": F.hash("text")})
     removed = F.coalesce("lines", F.array().cast("array<int>"))
-    lines = F.split("text", "\n")
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i))
+    # The split text is bound to a name, so that it is made once for each text.
+    rebuilt = F.transform(
+        F.array(F.split("text", "\n")),
+        lambda lines: F.array_join(
+            F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i)), "\n"
+        ),
+    )[0]
     return keyed.join(gone, (F.col("_doc") == F.col("doc")) & (F.col("_part") == F.col("part")), "left").select(
-        *(F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
+        *(F.when(F.size(removed) > 0, rebuilt).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns),
         removed.alias("removed"),
     )
