@@ -33,10 +33,10 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 SLOT_BITS = 20
 
 # Encoded pieces that a Python process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 # Pieces encoded together, and rows decoded together.
-PIECES = 20_000
+PIECES = 8_000
 DECODED_ROWS = 500
 
 
@@ -264,9 +264,11 @@ def _encode(batches: Iterator[pa.RecordBatch], tokens, column: str) -> Iterator[
             starts = split_pieces(data, bounds)
             stops = np.concatenate([starts[1:], [len(data)]])[: len(starts)]
             distinct, example, which = np.unique(RangeHasher(data).of(starts, stops), return_index=True, return_inverse=True)
-            if len(known) > REMEMBERED:
-                known.clear()
             keys = distinct.tolist()
+            if len(known) > REMEMBERED:  # go on with those that are in use
+                used = {key: known[key] for key in keys if key in known}
+                known.clear()
+                known.update(used)
             new = np.array([i for i, key in enumerate(keys) if key not in known], np.int64)
             new = new[np.argsort((stops - starts)[example[new]], kind="stable")]
             for low in range(0, len(new), PIECES):

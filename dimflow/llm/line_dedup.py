@@ -62,11 +62,18 @@ def _bucket(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
-def _word_sets(lines: Lines, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct words of each line, rare ones first if ``common`` counts are given."""
-    keys = (lines.words, lines.owner) if common is None else (lines.words, common[_bucket(lines.words)], lines.owner)
-    order = np.lexsort(keys)
-    words, owner = lines.words[order], lines.owner[order]
+def _word_sets(lines: Lines, ranks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct words of each line; with ``ranks`` of the buckets, from rare to common.
+
+    The bucket is the upper part of a word's hash. Replacing it by its rank
+    keeps words apart and makes their plain order that of rarity.
+    """
+    words = lines.words
+    if ranks is not None:
+        low = np.uint64(64 - RARITY_BITS)
+        words = (ranks[_bucket(words)] << low) | (words & ((np.uint64(1) << low) - np.uint64(1)))
+    order = np.lexsort((words, lines.owner))
+    words, owner = words[order], lines.owner[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
     words, owner = words[new], owner[new]
@@ -78,7 +85,7 @@ SKETCH = (
 )
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], common, threshold: float) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], ranks, threshold: float) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in SKETCH.split(", ")]
     for batch in batches:
         for cut in slices(batch.column(2)):
@@ -86,7 +93,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], common, threshold: float) -> Iter
             lines = lines_of(part.column(2))
             if not len(lines.row):
                 continue
-            words, first = _word_sets(lines, common.value)
+            words, first = _word_sets(lines, ranks.value)
             at, size = first[:-1], np.diff(first)
             bit = np.uint64(1) << ((words >> np.uint64(8)) & np.uint64(63))
             upper = (words >> np.uint64(14)) & np.uint64(1) == 1
@@ -95,7 +102,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], common, threshold: float) -> Iter
             length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
             ends = np.concatenate([[0], np.cumsum(length)])
             tokens = words[np.arange(ends[-1]) + np.repeat(at - ends[:-1], length)]
-            prefix = pa.ListArray.from_arrays(ends.astype(np.int32), (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            prefix = pa.ListArray.from_arrays(ends.astype(np.int32), tokens.astype(np.uint32).view(np.int32))
             _, once = np.unique(lines.line_id, return_index=True)  # the first copy in this slice
             rows = [
                 pa.array(lines.line_id.view(np.int64)), part.column(0).take(pa.array(lines.row)), part.column(1).take(pa.array(lines.row)),
@@ -233,12 +240,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     counts = docs.select("text").mapInArrow(_count_words, "bucket int, words long").groupBy("bucket").agg(F.sum("words").alias("words")).toArrow()
     common = np.zeros(1 << RARITY_BITS, np.int64)
     common[counts["bucket"].to_numpy()] = counts["words"].to_numpy()
-    common = spark.sparkContext.broadcast(common)
+    ranks = spark.sparkContext.broadcast(np.argsort(np.argsort(common, kind="stable")).astype(np.uint64))
 
     place = F.struct("doc", "line", "part")
     others = ["size", "bits_a", "bits_b", "anchor_a", "anchor_b", "prefix"]
     lines = stored(
-        keyed.mapInArrow(partial(_sketch, common=common, threshold=threshold), SKETCH)
+        keyed.mapInArrow(partial(_sketch, ranks=ranks, threshold=threshold), SKETCH)
         .groupBy("line_id")
         .agg(F.min(F.struct(place.alias("place"), *others)).alias("first"))
         .select("line_id", "first.*"),
