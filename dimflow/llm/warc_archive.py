@@ -57,7 +57,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "Content-Length": len(block),
     }
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v is not None) + "\r\n"
-    return gzip.compress(head.encode() + block + b"\r\n\r\n", mtime=0)
+    return gzip.compress(head.encode() + block + b"\r\n\r\n", compresslevel=6, mtime=0)
 
 
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
