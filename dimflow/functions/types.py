@@ -79,7 +79,7 @@ def numeric_text_fits(text: Column, type_name: Column) -> Column:
     number.
     """
     t = F.regexp_replace(text, r"^ +| +$", "")
-    shape = t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    shape = t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$")
     unsigned = F.regexp_replace(t, r"^[+-]", "")
     int_digits = F.regexp_replace(F.regexp_extract(unsigned, r"^([0-9]*)", 1), "^0+", "")
     frac_digits = F.regexp_replace(F.regexp_extract(unsigned, r"\.([0-9]*)$", 1), "0+$", "")

@@ -1,12 +1,9 @@
-"""Lookups and joiners with a checked broadcast and a skew-safe shuffle.
+"""Lookups and joiners.
 
-A lookup side is broadcast only after a bounded count proves it small
-(``limit(n + 1).count()`` stops reading after n + 1 rows). Past the bound,
-the join shuffles on the key; keys that a sample of the probe side shows to
-be hot are salted: their probe rows are spread over ``salt_buckets`` random
-buckets and the matching lookup rows are copied once per bucket, so one hot
-code never lands in a single task. Adaptive execution's skew-join split
-stays on as a second line.
+Joins are written plainly. Spark sends a side to every task if its size in
+bytes is under ``spark.sql.autoBroadcastJoinThreshold``, measured again while
+the query runs; otherwise both sides shuffle on the key, and adaptive execution
+splits partitions that a hot code, or many null codes, make too large.
 """
 
 from __future__ import annotations
@@ -14,75 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are sent whole to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# A key holding at least this share of a probe-side sample is salted.
-HOT_KEY_SHARE = 0.01
-# Sample size used to find hot keys on the probe side.
-HOT_KEY_SAMPLE_ROWS = 200_000
-SALT_BUCKETS = 32
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-             sample_rows: int = HOT_KEY_SAMPLE_ROWS) -> DataFrame:
-    """Keys holding at least ``share`` of a sample of ``df`` (at most 1/share rows)."""
-    total = df.limit(sample_rows).count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], df.select(key).schema)
-    sample = df.select(key).where(F.col(key).isNotNull()).limit(sample_rows)
-    counts = sample.groupBy(key).count()
-    return counts.where(F.col("count") >= F.lit(max(1.0, share * total))).select(key)
-
 
 def lookup_join(probe: DataFrame, lookup: DataFrame, probe_key: str, lookup_key: str,
-                how: str = "left", extra: Column | None = None,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                how: str = "left", extra: Column | None = None) -> DataFrame:
     """Join ``probe`` to ``lookup`` on probe_key = lookup_key (null never matches).
 
-    ``how`` is 'left' (connected lookup), 'inner' (joiner), 'left_semi' or
-    'left_anti' (existence tests). ``extra`` adds non-equi conditions that
+    ``how`` is 'left' (connected lookup), 'inner' or 'right' (joiner),
+    'left_semi' or 'left_anti' (existence tests). ``extra`` adds conditions that
     are evaluated on the matched pairs. Column names of the two sides must
     not clash; rename lookup columns first (see ``prefixed``).
     """
     cond = F.col(probe_key) == F.col(lookup_key)
-    if extra is not None:
-        cond = cond & extra
-    if fits_broadcast(lookup, max_broadcast_rows):
-        return probe.join(F.broadcast(lookup), cond, how)
-    return salted_join(probe, lookup, probe_key, lookup_key, how, extra, salt_buckets)
-
-
-def salted_join(probe: DataFrame, lookup: DataFrame, probe_key: str, lookup_key: str,
-                how: str = "left", extra: Column | None = None,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Shuffle join in which hot probe keys are spread over ``salt_buckets`` tasks."""
-    hot = hot_keys(probe, probe_key).withColumn("_hot", F.lit(True))
-    # The hot-key list holds at most 1 / HOT_KEY_SHARE rows, so it is broadcast.
-    hot_b = F.broadcast(hot.withColumnRenamed(probe_key, "_hot_key"))
-    probe_s = (
-        probe.join(hot_b, F.col(probe_key) == F.col("_hot_key"), "left")
-        .withColumn("_salt", F.when(F.col("_hot"), (F.rand() * salt_buckets).cast("int")).otherwise(F.lit(0)))
-        .drop("_hot", "_hot_key")
-    )
-    lookup_s = (
-        lookup.join(hot_b, F.col(lookup_key) == F.col("_hot_key"), "left")
-        .withColumn(
-            "_lsalt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot", "_hot_key")
-    )
-    cond = (F.col(probe_key) == F.col(lookup_key)) & (F.col("_salt") == F.col("_lsalt"))
-    if extra is not None:
-        cond = cond & extra
-    out = probe_s.join(lookup_s, cond, how)
-    return out.drop("_salt", "_lsalt") if how not in ("left_semi", "left_anti") else out.drop("_salt")
+    return probe.join(lookup, cond if extra is None else cond & extra, how)
 
 
 def prefixed(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from dimflow.session import checkpoint_root
 
 INSERT, UPDATE, DELETE, REJECT = "DD_INSERT", "DD_UPDATE", "DD_DELETE", "DD_REJECT"
 
@@ -21,8 +21,7 @@ def merge_snapshot(target: DataFrame, source: DataFrame, key: str,
                    update_values: dict[str, Column], insert_values: dict[str, Column],
                    source_key: str | None = None,
                    matched_if: Column | None = None, not_matched_if: Column | None = None,
-                   delete_if: Column | None = None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   delete_if: Column | None = None) -> DataFrame:
     """New state of ``target`` after merging ``source`` on target.key = source.source_key.
 
     * ``update_values``: target column -> expression over ``s.`` columns for
@@ -31,13 +30,16 @@ def merge_snapshot(target: DataFrame, source: DataFrame, key: str,
     * ``matched_if`` / ``not_matched_if`` / ``delete_if``: optional extra
       conditions of the arms (over ``s.`` and ``t.`` columns).
 
-    Source keys must be unique among non-null keys; null keys never match
-    and are inserted. When the source is provably small it is broadcast and
-    the target is only scanned, never shuffled; otherwise both sides shuffle
-    once on the key (full outer join).
+    Source keys must be unique among non-null keys, else a target row would
+    match several source rows and the merge stops with a ValueError; null keys
+    never match and are inserted. The source is computed once.
     """
     source_key = source_key or key
-    t, s = target.alias("t"), source.alias("s")
+    checkpoint_root(source.sparkSession)
+    source = source.checkpoint()
+    repeated = source.where(F.col(source_key).isNotNull()).groupBy(source_key).count().where("count > 1")
+    if example := repeated.select(source_key).head(3):
+        raise ValueError(f"merge source holds keys more than once, such as {[r[0] for r in example]}")
     cols = target.columns
     matched = F.col(f"t.{key}") == F.col(f"s.{source_key}")
 
@@ -58,14 +60,6 @@ def merge_snapshot(target: DataFrame, source: DataFrame, key: str,
         return out
 
     deleted = F.lit(False) if delete_if is None else (is_match & F.coalesce(delete_if, F.lit(False)))
-    if fits_broadcast(source, max_broadcast_rows):
-        kept = t.join(F.broadcast(s), matched, "left").where(~deleted).select(_target_row())
-        new = s.join(target.select(key).alias("t"), matched, "left_anti").where(_on(not_matched_if))
-        inserts = new.select([insert_values[c].alias(c) for c in cols])
-        return kept.unionByName(inserts)
-    joined = t.join(s, matched, "full_outer")
-    kept = joined.where(F.col("t._tpresent").isNotNull() & ~deleted).select(_target_row())
-    inserts = joined.where(F.col("t._tpresent").isNull() & _on(not_matched_if)).select(
-        [insert_values[c].alias(c) for c in cols]
-    )
-    return kept.unionByName(inserts)
+    kept = t.join(s, matched, "left").where(~deleted).select(_target_row())
+    new = s.join(target.select(key).alias("t"), matched, "left_anti").where(_on(not_matched_if))
+    return kept.unionByName(new.select([insert_values[c].alias(c) for c in cols]))

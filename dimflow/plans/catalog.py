@@ -24,18 +24,20 @@ class LiveCatalog:
         raw = read_table(spark, tables, "cat_instances").distinct()
         self.raw_instances = raw
         scope_key = F.coalesce(F.col("mapping_key"), F.col("instance_key"))
-        scoped = raw.withColumn("_scope_key", scope_key)
-        self.loads = scoped.groupBy("_scope_key").agg(
-            F.max("load_id").alias("live_load_id"),
-            F.countDistinct("load_id").alias("n_loads"),
-            F.max(F.col("mapping_key").isNotNull()).alias("_is_mapping"),
+        # A mapping and a folder-level definition may have the same name.
+        scoped = raw.withColumns({"_scope_key": scope_key, "_is_mapping": F.col("mapping_key").isNotNull()})
+        self.loads = scoped.groupBy("_scope_key", "_is_mapping").agg(
+            F.max("load_id").alias("live_load_id"), F.countDistinct("load_id").alias("n_loads")
+        )
+        live_keys = self.loads.select(
+            F.col("_scope_key").alias("_lk"), F.col("_is_mapping").alias("_lm"), F.col("live_load_id").alias("_ll")
         )
-        live_keys = self.loads.select(F.col("_scope_key").alias("_lk"), F.col("live_load_id").alias("_ll"))
         # Catalog tables are metadata-sized; joins are planned by adaptive execution,
         # which broadcasts a side only once its measured size is under the threshold.
         self.instances = scoped.join(
-            live_keys, (F.col("_scope_key") == F.col("_lk")) & (F.col("load_id") == F.col("_ll"))
-        ).drop("_scope_key", "_lk", "_ll")
+            live_keys,
+            (F.col("_scope_key") == F.col("_lk")) & (F.col("_is_mapping") == F.col("_lm")) & (F.col("load_id") == F.col("_ll")),
+        ).drop("_scope_key", "_is_mapping", "_lk", "_lm", "_ll")
 
     def live_loads(self) -> DataFrame:
         return self.loads.select(
@@ -82,16 +84,17 @@ def cat_live_loads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 CAT_LIVE_LOADS_SQL = """
-SELECT coalesce(mapping_key, instance_key), CASE WHEN bool_or(mapping_key IS NOT NULL) THEN 'MAPPING' ELSE 'FOLDER' END,
+SELECT coalesce(mapping_key, instance_key), CASE WHEN mapping_key IS NOT NULL THEN 'MAPPING' ELSE 'FOLDER' END,
   max(load_id), count(DISTINCT load_id)
-FROM cat_instances GROUP BY coalesce(mapping_key, instance_key)
+FROM cat_instances GROUP BY ALL
 """
 
 # Live catalog as views, shared by the reference SQL of every catalog job.
 LIVE_CTES = """
 li0 AS (SELECT DISTINCT * FROM cat_instances),
-ll AS (SELECT coalesce(mapping_key, instance_key) AS sk, max(load_id) AS lid FROM li0 GROUP BY 1),
-li AS (SELECT li0.* FROM li0 JOIN ll ON coalesce(li0.mapping_key, li0.instance_key) = ll.sk AND li0.load_id = ll.lid),
+ll AS (SELECT coalesce(mapping_key, instance_key) AS sk, mapping_key IS NULL AS folder, max(load_id) AS lid FROM li0 GROUP BY 1, 2),
+li AS (SELECT li0.* FROM li0 JOIN ll ON coalesce(li0.mapping_key, li0.instance_key) = ll.sk
+       AND (li0.mapping_key IS NULL) = ll.folder AND li0.load_id = ll.lid),
 lp AS (SELECT DISTINCT p.* FROM cat_ports p JOIN (SELECT DISTINCT instance_key, load_id FROM li) i
        ON p.instance_key = i.instance_key AND p.load_id = i.load_id),
 lc AS (SELECT DISTINCT c.* FROM cat_connectors c JOIN ll ON c.mapping_key = ll.sk AND c.load_id = ll.lid

@@ -198,7 +198,7 @@ def export_docs_to_files(docs: DataFrame, path: str) -> str:
 
 def read_mapping_files(spark: SparkSession, path: str) -> DataFrame:
     """Read MAPPING elements from XML files with an explicit schema."""
-    return spark.read.format("xml").option("rowTag", "MAPPING").schema(
+    return spark.read.format("xml").options(rowTag="MAPPING", ignoreSurroundingSpaces="false").schema(
         MAPPING_FILE_SCHEMA + ", doc_id bigint, file_name string"
     ).load(path)
 
@@ -237,7 +237,8 @@ def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
         F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
     )
     # Source and target instances of a mapping come from its INSTANCE elements.
-    other = maps.select("load_id", "folder_key", "mapping_key", F.posexplode("mapping.INSTANCE").alias("pos", "i")).where(
+    n_inside = F.coalesce(F.size("mapping.TRANSFORMATION"), F.lit(0)).alias("n_inside")
+    other = maps.select("load_id", "folder_key", "mapping_key", n_inside, F.posexplode("mapping.INSTANCE").alias("pos", "i")).where(
         F.upper(F.col("i._TYPE")).isin("SOURCE", "TARGET")).select(
         F.concat_ws(".", "mapping_key", "i._NAME").alias("instance_key"), "mapping_key", "folder_key",
         F.col("i._NAME").alias("instance_name"),
@@ -246,7 +247,7 @@ def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
         F.lit(None).cast("string").alias("business_name"), F.lit("MAPPING").alias("scope"),
         F.array().cast("array<struct<name:string,value:string>>").alias("attrs"),
         F.array().cast("array<struct<name:string,group_type:string,expression:string,order:int>>").alias("groups"),
-        "load_id", (F.col("pos") + 10000).cast("int").alias("doc_pos"),
+        "load_id", (F.col("pos") + F.greatest("n_inside", F.lit(0))).cast("int").alias("doc_pos"),
         F.lit(None).cast(in_map.schema["_fields"].dataType).alias("_fields"),
     )
     folder_level = fold.select("load_id", "folder_key", F.posexplode("folder.TRANSFORMATION").alias("pos", "t")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dimflow.operators.graph import dependency_levels, path_closure
 from dimflow.plans.catalog import LiveCatalog
 from dimflow.session import job_dir, new_run_id, prepare
+from dimflow.sources.tables import read_table
 
 # Instance type names (lower case) and the endpoint class they give.
 TYPE_CLASSES = {
@@ -378,11 +379,11 @@ def session_graph(cat: LiveCatalog) -> tuple[DataFrame, DataFrame]:
         b = a.join(shared, (folder_of(F.col("workflow_key")) == F.col("_f")) & (F.col(task) == F.col("_n2")), "left")
         return b.withColumn(out, F.coalesce(F.col("_s"), F.col("_s2"))).drop("_w", "_n", "_s", "_f", "_n2", "_s2")
 
-    edges = resolve(resolve(links, "from_task", "src"), "to_task", "dst").where(
-        F.col("src").isNotNull() & F.col("dst").isNotNull()
-    ).select("workflow_key", "src", "dst").distinct()
+    resolved = resolve(resolve(links, "from_task", "src"), "to_task", "dst").select("workflow_key", "src", "dst").distinct()
+    edges = resolved.where("src is not null and dst is not null")
     members = s.where(F.col("workflow_key").isNotNull()).select("workflow_key", F.col("session_key").alias("node"))
-    reached = edges.select("workflow_key", F.col("src").alias("node")).unionByName(edges.select("workflow_key", F.col("dst").alias("node")))
+    # Also sessions linked from Start or to a missing task: the link is no edge, its known end is a node.
+    reached = resolved.select("workflow_key", F.explode(F.array("src", "dst")).alias("node")).where("node is not null")
     nodes = members.unionByName(reached).distinct()
     return nodes, edges
 
@@ -473,15 +474,19 @@ def lin_source_target_impact(spark: SparkSession, tables: str) -> DataFrame:
 def run_lineage_refresh(spark: SparkSession, tables: str, out_root: str) -> str:
     """Rebuild edge tables and the closure; resumable; publish only when complete.
 
-    Work goes to ``out_root/_work``: edge tables already written are reused
-    and the closure resumes from its last completed round. The finished
-    closure is committed as a new version of ``out_root/closure``.
+    Each run works in a folder of its own, named after the catalog's latest
+    load and the closure that was current when it began. A run that was stopped
+    finds its folder again, reuses the edge tables already written and resumes
+    the closure from its last completed round; a finished run never does, as it
+    has published a new closure. Edge tables are published with the closure,
+    which is committed last, as new versions under ``out_root``.
     """
-    from dimflow.sinks.snapshots import current_path, write_snapshot
+    from dimflow.sinks.snapshots import committed_versions, current_path, write_snapshot
 
     prepare(spark)
     lin = Lineage(spark, tables)
-    work = f"{out_root}/_work"
+    load = read_table(spark, tables, "cat_instances").agg(F.max("load_id")).first()[0]
+    work = f"{out_root}/_work/load{load}-after{len(committed_versions(spark, f'{out_root}/closure'))}"
     tables_out = {
         "connector_edges": lambda: lin.connector_edges().select("mapping_key", "from_id", "to_id", "kind").distinct(),
         "router_edges": lambda: lin.router_edges().select("mapping_key", "from_port_key", "to_port_key").distinct(),
@@ -502,6 +507,8 @@ def run_lineage_refresh(spark: SparkSession, tables: str, out_root: str) -> str:
         part = df.select(F.col(a).alias("src"), F.col(b).alias("dst"))
         edges = part if edges is None else edges.unionByName(part)
     pairs = closure_pairs(edges.distinct(), f"{work}/closure")
+    for name in tables_out:
+        write_snapshot(spark.read.parquet(current_path(spark, f"{work}/{name}")), f"{out_root}/{name}")
     return write_snapshot(pairs, f"{out_root}/closure")
 
 

@@ -277,6 +277,49 @@ SELECT s.CUST_ID, s.FNCL_LOB_ID, s.LOAD_TS, d.FINC_LOB_CD_SK, d.FINC_LOB_BUS_NM,
 FROM stg_cust_mstr s JOIN finc_lob_dim d ON s.FNCL_LOB_ID = d.FINC_LOB_CD
 """
 
+
+def joiner_outer_lob_customer(spark: SparkSession, tables: str) -> DataFrame:
+    """Joiner, outer join: every dimension master row with its staging details, also codes nobody uses."""
+    master = _dim(spark, tables).select("FINC_LOB_CD_SK", "FINC_LOB_CD", "FINC_LOB_NM")
+    stg = _stg(spark, tables).select("FNCL_LOB_ID", "CUST_ID", "CUST_STAT_CD", "LOAD_TS")
+    return lookup_join(master, stg, "FINC_LOB_CD", "FNCL_LOB_ID", "left").drop("FNCL_LOB_ID")
+
+
+JOINER_OUTER_LOB_CUSTOMER_SQL = """
+SELECT d.FINC_LOB_CD_SK, d.FINC_LOB_CD, d.FINC_LOB_NM, s.CUST_ID, s.CUST_STAT_CD, s.LOAD_TS
+FROM finc_lob_dim d LEFT JOIN stg_cust_mstr s ON d.FINC_LOB_CD = s.FNCL_LOB_ID
+"""
+
+
+def user_join(spark: SparkSession, tables: str, names: list[str], join: str, source_filter: str, fields: list[str]) -> DataFrame:
+    """Source qualifier over several tables with a join text and a filter text of the user's.
+
+    Both texts and the connected fields name columns as table.column. The
+    optimiser turns equalities in the join text into join keys.
+    """
+    joined = read_table(spark, tables, names[0]).alias(names[0])
+    for name in names[1:]:
+        joined = joined.crossJoin(read_table(spark, tables, name).alias(name))
+    return joined.where(F.expr(join)).where(F.expr(source_filter or "true")).select(*fields)
+
+
+def source_user_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Staging rows read together with their current intermediate and final dimension rows."""
+    return user_join(
+        spark, tables, ["stg_cust_mstr", "finc_lob_dim_v1", "finc_lob_dim"],
+        "stg_cust_mstr.FNCL_LOB_ID = finc_lob_dim_v1.FINC_LOB_CD AND finc_lob_dim_v1.FINC_LOB_CD = finc_lob_dim.FINC_LOB_CD",
+        "finc_lob_dim_v1.IsCurrent = '1'",
+        ["stg_cust_mstr.CUST_ID", "stg_cust_mstr.FNCL_LOB_ID", "stg_cust_mstr.LOAD_TS",
+         "finc_lob_dim_v1.SSP_FINC_LOB_DIM_Key", "finc_lob_dim.FINC_LOB_CD_SK"],
+    )
+
+
+SOURCE_USER_JOIN_SQL = """
+SELECT s.CUST_ID, s.FNCL_LOB_ID, s.LOAD_TS, v.SSP_FINC_LOB_DIM_Key, d.FINC_LOB_CD_SK
+FROM stg_cust_mstr s JOIN finc_lob_dim_v1 v ON s.FNCL_LOB_ID = v.FINC_LOB_CD AND v.IsCurrent = '1'
+JOIN finc_lob_dim d ON v.FINC_LOB_CD = d.FINC_LOB_CD
+"""
+
 # --- router ------------------------------------------------------------------
 
 def seed_router_input(stg: DataFrame, v1: DataFrame) -> DataFrame:

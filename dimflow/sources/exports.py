@@ -68,7 +68,7 @@ REPOSITORY_SCHEMA = f"_NAME string, _VERSION string, _DATABASETYPE string, FOLDE
 POWERMART_SCHEMA = "REPOSITORY " + _arr(f"_NAME:string,_VERSION:string,_DATABASETYPE:string,FOLDER:{_arr(_FOLDER)}")
 
 _PROLOG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:.|\n)*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?<([A-Za-z_][\w.:-]*)"
-_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
 
 def root_name(xml: Column) -> Column:

@@ -2,9 +2,7 @@
 
 Options mirror a flat-file definition of the export (delimiter, quote,
 escape, null text, header rows to skip, code page). Reading skips the
-header line of every file, also when a file is split over several tasks:
-Spark's CSV reader drops the first line only in the split that starts at
-offset 0 of each file.
+header line of every file and keeps line breaks inside quoted texts.
 """
 
 from __future__ import annotations
@@ -15,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Rows after which a delimited file is closed and another begun.
+ROWS_PER_FILE = 500_000
+
+
 @dataclass(frozen=True)
 class DelimitedOptions:
     delimiter: str = ","
@@ -45,14 +47,15 @@ class DelimitedOptions:
 def write_delimited(df: DataFrame, path: str, options: DelimitedOptions = DelimitedOptions()) -> str:
     """Write ``df`` as delimited text files (one per task), each with a header line."""
     # Empty strings are written quoted ("") so that they read back as empty, not null.
-    df.write.mode("errorifexists").options(**options.spark_options()).csv(path)
+    df.write.mode("errorifexists").options(**options.spark_options(), maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str,
                    options: DelimitedOptions = DelimitedOptions()) -> DataFrame:
     """Read delimited files with a declared schema, skipping each file's header line."""
-    return spark.read.options(**options.spark_options()).schema(schema).csv(path)
+    # A file with line breaks inside texts is read by one task, so files are kept small when written.
+    return spark.read.options(**options.spark_options(), multiLine="true").schema(schema).csv(path)
 
 
 @dataclass(frozen=True)

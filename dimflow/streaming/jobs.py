@@ -24,17 +24,17 @@ from dimflow.sinks.snapshots import committed_versions, commit_version, read_cur
 from dimflow.sources import exports as x
 from dimflow.sources.tables import SCHEMAS, STG_CUST_MSTR, table_path
 
-# Files taken per micro-batch when a table arrives as many files.
-MAX_FILES_PER_TRIGGER = 1
 
-
-def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table with its declared schema.
 
     ``location`` is a folder of files, or a single ``.parquet`` file, which
-    is streamed from its folder with a file-name filter.
+    is streamed from its folder with a file-name filter. A micro-batch takes
+    all files that have arrived, or ``files_per_batch`` of them.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if location.rstrip("/").endswith(".parquet"):
         folder, file_name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)

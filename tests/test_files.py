@@ -24,17 +24,21 @@ def test_delimited_roundtrip_keeps_odd_text(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
 
 
-def test_delimited_header_skipped_in_every_split(spark, tmp_path):
+def test_delimited_header_skipped_in_every_file(spark, tmp_path):
     df = spark.range(0, 20000).selectExpr("id AS CUST_ID", "cast(id as string) AS FNCL_LOB_ID")
     path = str(tmp_path / "big")
-    write_delimited(df.coalesce(3), path, DelimitedOptions())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
-        back = read_delimited(spark, path, "CUST_ID bigint, FNCL_LOB_ID string")
-        assert back.rdd.getNumPartitions() > 3
-        assert back.count() == 20000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    write_delimited(df.repartition(5), path, DelimitedOptions())
+    back = read_delimited(spark, path, "CUST_ID bigint, FNCL_LOB_ID string")
+    assert len(back.inputFiles()) == 5
+    assert sorted(r.CUST_ID for r in back.collect()) == list(range(20000))
+
+
+def test_delimited_roundtrip_keeps_line_breaks(spark, tmp_path):
+    texts = ["a\nb", "\r\n", "\n", 'say "x"\n, then', "c\rd"]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, s string")
+    path = str(tmp_path / "breaks")
+    write_delimited(df, path)
+    assert dict(map(tuple, read_delimited(spark, path, "k int, s string").collect())) == dict(enumerate(texts))
 
 
 def test_fixed_width_cuts_and_nulls(spark, tmp_path):

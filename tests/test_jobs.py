@@ -2,6 +2,8 @@
 
 import calendar
 import datetime as dt
+import os
+import shutil
 import xml.etree.ElementTree as ET
 from collections import Counter, deque
 
@@ -219,3 +221,43 @@ def test_mapping_record_has_every_live_instance(spark, sf0001):
         levels = [s.level for s in r.pipeline]
         known = [x for x in levels if x is not None]
         assert known == sorted(known) and levels[: len(known)] == known
+
+
+SESSION_NODES_SQL = """
+WITH ends AS (SELECT workflow_key AS w, from_task AS t FROM wf_links UNION SELECT workflow_key, to_task FROM wf_links)
+SELECT w, coalesce(own.session_key, shared.session_key) AS k FROM ends
+LEFT JOIN wf_sessions own ON own.workflow_key = w AND own.session_name = t
+LEFT JOIN wf_sessions shared ON shared.workflow_key IS NULL AND shared.session_name = t
+  AND shared.folder_key = regexp_replace(w, '[.][^.]*$', '')
+WHERE k IS NOT NULL UNION SELECT workflow_key, session_key FROM wf_sessions WHERE workflow_key IS NOT NULL
+"""
+
+
+def test_session_levels_hold_every_linked_session(spark, sf001):
+    got = {(r.workflow_key, r.session_key) for r in lineage.lin_session_levels(spark, sf001).collect()}
+    assert got == {tuple(r) for r in duck_rows(SESSION_NODES_SQL, sf001)}
+
+
+def test_lineage_refresh_follows_a_changed_catalog(spark, sf0001, tmp_path):
+    tables, out = tmp_path / "tables", str(tmp_path / "out")
+    tables.mkdir()
+    for name in ("cat_instances", "cat_ports", "cat_fields"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tables)
+    connectors = spark.read.parquet(table_path(sf0001, "cat_connectors"))
+    connectors.where("hash(mapping_key) % 2 = 0").write.parquet(f"{tables}/cat_connectors.parquet")
+    first = spark.read.parquet(lineage.run_lineage_refresh(spark, str(tables), out)).count()
+    connectors.write.mode("overwrite").parquet(f"{tables}/cat_connectors.parquet")
+    again = spark.read.parquet(lineage.run_lineage_refresh(spark, str(tables), out))
+    whole = lineage.lin_column_closure(spark, sf0001)
+    assert first < again.count()
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_numbers_need_digits_on_both_sides_of_the_point(spark):
+    from pyspark.sql import functions as F
+
+    from dimflow.functions.types import numeric_text_fits
+
+    df = spark.createDataFrame([(x,) for x in (".5", "5.", "5.0", "-7", "+1.25", "")], "t string")
+    fits = {r.t: r.ok for r in df.select("t", numeric_text_fits(F.col("t"), F.lit("double")).alias("ok")).collect()}
+    assert fits == {".5": False, "5.": False, "5.0": True, "-7": True, "+1.25": True, "": False}

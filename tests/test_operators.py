@@ -4,11 +4,12 @@ import datetime as dt
 import random
 from collections import deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions import mapping as m
 from dimflow.operators.graph import dependency_levels, path_closure
-from dimflow.operators.joins import lookup_join, salted_join
+from dimflow.operators.joins import lookup_join
 from dimflow.operators.merge import merge_snapshot
 from dimflow.operators.router import route, route_long
 from dimflow.operators.sequence import with_sequence
@@ -58,16 +59,28 @@ def test_wall_to_utc_applies_daylight_saving(spark):
     assert got == ["2025-01-15 17:00", "2025-07-15 16:00", "9999-12-31 05:00"]
 
 
-def test_salted_join_matches_plain_join(spark):
-    # A hot key holding most rows, a null key and a key with two lookup rows.
-    probe = spark.createDataFrame([("HOT", i) for i in range(300)] + [("B", 1), (None, 2), ("C", 3)], "k string, i int")
-    lkp = spark.createDataFrame([("HOT", 10), ("B", 20), ("B", 21)], "lk string, v int")
-    for how in ("left", "inner", "left_anti", "left_semi"):
-        plain = sorted(map(tuple, probe.join(lkp, probe.k == lkp.lk, how).collect()), key=str)
-        salted = sorted(map(tuple, salted_join(probe, lkp, "k", "lk", how, salt_buckets=4).collect()), key=str)
-        assert plain == salted, how
-        checked = sorted(map(tuple, lookup_join(probe, lkp, "k", "lk", how, max_broadcast_rows=1).collect()), key=str)
-        assert plain == checked, how
+def test_lookup_join_with_and_without_broadcast(spark):
+    # A hot key holding most rows, many null keys and a key with two lookup rows.
+    probe = spark.createDataFrame([("HOT", i) for i in range(300)] + [(None, i) for i in range(100)] + [("B", 1), ("C", 3)], "k string, i int")
+    lkp = spark.createDataFrame([("HOT", 10), ("B", 20), ("B", 21), (None, 5)], "lk string, v int")
+    matches = {"HOT": [("HOT", 10)], "B": [("B", 20), ("B", 21)]}
+    rows = [tuple(r) for r in probe.collect()]
+    inner = [(k, i, *m) for k, i in rows for m in matches.get(k, [])]
+    want = {
+        "inner": inner,
+        "left": inner + [(k, i, None, None) for k, i in rows if k not in matches],
+        "left_semi": [r for r in rows if r[0] in matches],
+        "left_anti": [r for r in rows if r[0] not in matches],
+    }
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in ("10m", "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            for how, expected in want.items():
+                got = map(tuple, lookup_join(probe, lkp, "k", "lk", how).collect())
+                assert sorted(got, key=str) == sorted(expected, key=str), (how, threshold)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def _target(spark):
@@ -81,11 +94,17 @@ def test_merge_updates_inserts_and_keeps(spark):
                                    "code string, v string, key int")
     upd = {"v": F.col("s.v")}
     ins = {"sk": F.col("s.key"), "code": F.col("s.code"), "v": F.col("s.v")}
-    for rows in (10, 0):  # broadcast path, then full outer join path
-        out = merge_snapshot(_target(spark), source, "code", upd, ins, max_broadcast_rows=rows)
-        got = sorted(map(tuple, out.collect()), key=str)
-        assert got == sorted([(1, "A", "new"), (2, "B", "newb"), (3, "B", "newb"), (4, None, "nullkey"),
-                              (12, "Z", "z"), (13, None, "n")], key=str)
+    out = merge_snapshot(_target(spark), source, "code", upd, ins)
+    got = sorted(map(tuple, out.collect()), key=str)
+    assert got == sorted([(1, "A", "new"), (2, "B", "newb"), (3, "B", "newb"), (4, None, "nullkey"),
+                          (12, "Z", "z"), (13, None, "n")], key=str)
+
+
+def test_merge_stops_on_repeated_source_keys(spark):
+    source = spark.createDataFrame([("A", "x"), ("A", "y"), (None, "n"), (None, "m")], "code string, v string")
+    values = {"sk": F.lit(1), "code": F.col("s.code"), "v": F.col("s.v")}
+    with pytest.raises(ValueError, match="more than once"):
+        merge_snapshot(_target(spark), source, "code", {}, values)
 
 
 def test_merge_conditional_arms_and_delete(spark):
