@@ -263,7 +263,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other")).alias("line_id"))
     )
     matched = later.unionAll(like_first.select("line_id")).distinct().withColumn("matched", F.lit(True))
-    firsts = places.join(matched, "line_id", "left")
+    # Written, so that the join below has two plain sides and a hot line can be split.
+    firsts = stored(places.join(matched, "line_id", "left"), "line_dedup_firsts")
     return (
         keyed.mapInArrow(_places, "line_id long, doc long, part int, line int")
         .join(firsts, "line_id")

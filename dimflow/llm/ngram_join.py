@@ -252,8 +252,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """``docs`` with the one document of each near-duplicate class that names it.
 
-    Documents without an id are kept when nothing else is like them.
+    Rows without a doc_id cannot be told apart and stay, as do repeated rows of
+    the document that names its class.
     """
-    classes = near_duplicates(docs, threshold, n)
-    later = classes.where("doc_id > class_id or (doc_id is null and class_id is not null)").select("doc_id").distinct()
-    return docs.join(later, docs["doc_id"].eqNullSafe(later["doc_id"]), "left_anti")
+    later = near_duplicates(docs, threshold, n).where("doc_id > class_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti")
