@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimflow.llm.store import stored
+
 # A file is closed once its compressed size passes this.
 ROLL_BYTES = 1 << 28
 
@@ -199,12 +201,18 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive: one row each, payload null for revisits."""
     schema = pa.schema([(f.name, {"long": pa.int64(), "binary": pa.binary()}.get(f.dataType.typeName(), pa.string())) for f in T._parse_datatype_string(RECORDS)])
     files = spark.read.schema(MANIFEST).json(f"{folder}/manifest").select("file")
-    return files.repartition("file").mapInArrow(partial(_read, folder=folder, schema=schema), RECORDS)
+    # A number of partitions, so that Spark does not join these few short rows into one task.
+    return files.repartition(max(1, files.count())).mapInArrow(partial(_read, folder=folder, schema=schema), RECORDS)
 
 
 def resolve(records: DataFrame) -> DataFrame:
-    """Records by page, with what a revisit takes from the response that it refers to."""
-    own = records.select("page_id", "record_type", "record_id", "refers_to_id", "payload_digest", F.octet_length("payload").alias("payload_bytes"))
+    """Records by page, with what a revisit takes from the response that it refers to.
+
+    What the join needs is written first: the archives are read once, and Spark
+    knows how large the two sides are.
+    """
+    size = F.octet_length("payload").alias("payload_bytes")
+    own = stored(records.select("page_id", "record_type", "record_id", "refers_to_id", "payload_digest", size), "warc_records")
     first = own.where("record_type = 'response'").groupBy(F.col("record_id").alias("first_id")).agg(
         F.min("page_id").alias("refers_to"), F.min("payload_bytes").alias("first_bytes")
     )
