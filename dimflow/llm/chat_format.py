@@ -52,7 +52,7 @@ WINDOWS = "conv_id long, window int, text string, loss array<struct<start:int,st
 _WINDOWS = pa.schema(
     [("conv_id", pa.int64()), ("window", pa.int32()), ("text", pa.string()),
      ("loss", pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), ("new_turn", pa.int32()), ("n_new", pa.int32())]
-)
+)
 
 
 def windows_of(turns: list[tuple[str, str, int]], budget: int, history: int, learn: str = "assistant") -> Iterator[dict]:

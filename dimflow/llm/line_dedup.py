@@ -107,7 +107,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], ranks, threshold: float) -> Itera
             rows = [
                 pa.array(lines.line_id.view(np.int64)), part.column(0).take(pa.array(lines.row)), part.column(1).take(pa.array(lines.row)),
                 pa.array(lines.number.astype(np.int32)), pa.array(size.astype(np.int32)), *map(pa.array, bits), *map(pa.array, anchors), prefix,
-            ]
+            ]
             yield pa.record_batch(rows, names).take(pa.array(np.sort(once)))
 
 
