@@ -127,7 +127,7 @@ class Lineage:
         """Router input -> group output edges, by ref_field, else by position mod inputs."""
         ports = self._ports_of("Router")
         ptype = F.upper(F.trim(F.col("port_type")))
-        order = Window.partitionBy("instance_key").orderBy("ordinal", "port_name")
+        order = Window.partitionBy("instance_key").orderBy("ordinal", "port_name", "port_key")
         inputs = ports.where(ptype == "INPUT").select(
             "instance_key", "mapping_key", F.col("port_key").alias("from_port_key"),
             F.col("port_name").alias("in_name"), (F.row_number().over(order) - 1).alias("in_pos"),
@@ -471,6 +471,36 @@ def lin_source_target_impact(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def lin_mapping_sheet(spark: SparkSession, tables: str) -> DataFrame:
+    """For every target field of a mapping, the source fields it comes from and the rules on the way."""
+    lin = _lin(spark, tables)
+    bound = lin.connector_edges().where(F.col("kind") != "SKIPPED").select(
+        "mapping_key", F.col("from_id").alias("src"), F.col("to_id").alias("dst"), "kind"
+    ).checkpoint()
+    edges = bound.drop("kind")
+    for inner in (lin.router_edges(), lin.expression_edges(), lin.lookup_call_edges()):
+        edges = edges.unionByName(inner.select("mapping_key", F.col("from_port_key").alias("src"), F.col("to_port_key").alias("dst")))
+    targets = bound.where(F.col("kind") == "BOUND_TO_FIELD").select("mapping_key", "dst").distinct()
+    pairs = path_closure(edges, ["mapping_key"]).pairs.join(targets, ["mapping_key", "dst"], "left_semi")
+
+    sources = bound.where(F.col("kind") == "BOUND_TO_PORT").select("mapping_key", "src").distinct()
+    from_sources = pairs.join(sources, ["mapping_key", "src"], "left_semi").groupBy("mapping_key", "dst").agg(
+        F.sort_array(F.collect_set("src")).alias("source_field_ids")
+    )
+    text = F.trim("expression")
+    ports = lin.ports.where((text != "") & (text != F.col("port_name"))).select("port_key", "expression").distinct()
+    rules = pairs.join(ports, F.col("src") == F.col("port_key")).groupBy("mapping_key", "dst").agg(
+        F.sort_array(F.collect_set(F.struct("port_key", "expression"))).alias("rules")
+    )
+    out = targets.join(from_sources, ["mapping_key", "dst"], "left").join(rules, ["mapping_key", "dst"], "left")
+    return out.select(
+        "mapping_key", F.col("dst").alias("target_field_id"),
+        F.coalesce("source_field_ids", F.array().cast("array<string>")).alias("source_field_ids"),
+        F.coalesce("rules", F.array().cast("array<struct<port_key:string,expression:string>>")).alias("rules"),
+        (F.col("source_field_ids").isNotNull() & F.col("rules").isNull()).alias("is_direct"),
+    )
+
+
 def run_lineage_refresh(spark: SparkSession, tables: str, out_root: str) -> str:
     """Rebuild edge tables and the closure; resumable; publish only when complete.
 

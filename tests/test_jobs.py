@@ -261,3 +261,34 @@ def test_numbers_need_digits_on_both_sides_of_the_point(spark):
     df = spark.createDataFrame([(x,) for x in (".5", "5.", "5.0", "-7", "+1.25", "")], "t string")
     fits = {r.t: r.ok for r in df.select("t", numeric_text_fits(F.col("t"), F.lit("double")).alias("ok")).collect()}
     assert fits == {".5": False, "5.": False, "5.0": True, "-7": True, "+1.25": True, "": False}
+
+
+def test_mapping_sheet_matches_backward_search(spark, sf0001):
+    lin = lineage.Lineage(spark, sf0001)
+    into, targets, sources = {}, set(), set()
+    for e in lin.connector_edges().where("kind <> 'SKIPPED'").collect():
+        into.setdefault((e.mapping_key, e.to_id), set()).add(e.from_id)
+        if e.kind == "BOUND_TO_FIELD":
+            targets.add((e.mapping_key, e.to_id))
+        elif e.kind == "BOUND_TO_PORT":
+            sources.add(e.from_id)
+    for inner in (lin.router_edges(), lin.expression_edges(), lin.lookup_call_edges()):
+        for e in inner.collect():
+            into.setdefault((e.mapping_key, e.to_port_key), set()).add(e.from_port_key)
+    rules = {}
+    for p in lin.ports.collect():
+        if p.expression and p.expression.strip(" ") not in ("", p.port_name):
+            rules.setdefault(p.port_key, set()).add(p.expression)
+    want = {}
+    for mapping, field in targets:
+        seen, todo = set(), [field]
+        while todo:
+            new = into.get((mapping, todo.pop()), set()) - seen
+            seen |= new
+            todo += new
+        found = sorted(seen & sources)
+        used = sorted((k, e) for k in seen for e in rules.get(k, ()))
+        want[mapping, field] = (found, used, bool(found) and not used)
+    got = {(r.mapping_key, r.target_field_id): (r.source_field_ids, [tuple(x) for x in r.rules], r.is_direct)
+           for r in lineage.lin_mapping_sheet(spark, sf0001).collect()}
+    assert got == want and any(r[1] for r in got.values())
