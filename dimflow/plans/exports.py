@@ -34,7 +34,7 @@ def export_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _folders(spark: SparkSession, tables: str) -> DataFrame:
-    docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "reason")
+    docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "outline")
     return x.folders(x.parse_repositories(docs))
 
 
@@ -120,10 +120,10 @@ INVENTORY_ELEMENTS = {
 
 def export_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Objects each readable document would load, per kind (elements as written)."""
-    docs = readable_docs(spark, tables)
+    docs = readable_docs(spark, tables).select("doc_id", "outline")
     counts = []
     for kind, elems in INVENTORY_ELEMENTS.items():
-        n = sum((F.size(F.regexp_extract_all("xml_text", F.lit(f"<{e}[\\s/>]"), 0)) for e in elems), F.lit(0))
+        n = sum((F.coalesce(F.col("outline.elements")[e], F.lit(0)) for e in elems), F.lit(0))
         counts.append(F.struct(F.lit(kind).alias("kind"), n.cast("bigint").alias("n")))
     return docs.select("doc_id", F.explode(F.array(*counts)).alias("c")).select("doc_id", "c.kind", "c.n").where("n > 0")
 
@@ -312,7 +312,7 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
     from dimflow.sinks.snapshots import write_snapshot
 
     prepare(spark)
-    docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "reason")
+    docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "outline")
     top = read_table(spark, tables, "cat_instances").agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_m"))
     ordered = docs.select("doc_id", "exported_at").orderBy("exported_at", "doc_id")
     ids = with_sequence(ordered, nextval="_seq", currval=None, materialize=True).crossJoin(F.broadcast(top)).select(

@@ -67,36 +67,54 @@ _FOLDER = (
 REPOSITORY_SCHEMA = f"_NAME string, _VERSION string, _DATABASETYPE string, FOLDER {_arr(_FOLDER)}"
 POWERMART_SCHEMA = "REPOSITORY " + _arr(f"_NAME:string,_VERSION:string,_DATABASETYPE:string,FOLDER:{_arr(_FOLDER)}")
 
-_PROLOG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:.|\n)*?-->\s*)*(?:<!DOCTYPE[^>]*>\s*)?<([A-Za-z_][\w.:-]*)"
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
 
-def root_name(xml: Column) -> Column:
-    return F.regexp_extract(xml, _PROLOG, 1)
+def outline(xml: Column) -> Column:
+    """Root element and number of elements by name; null for a text that is no well-formed XML.
+
+    Spark's own XML functions tell neither the root's name nor text after the
+    root, so a parser reads each text once. The result is marked as not
+    deterministic to keep Spark from parsing again where it is used twice.
+    """
+
+    def read(text):
+        from xml.parsers import expat
+
+        elements: dict[str, int] = {}  # in the order of appearance, the root first
+
+        def start(name, _):
+            elements[name] = elements.get(name, 0) + 1
+
+        parser = expat.ParserCreate()
+        parser.StartElementHandler = start
+        try:
+            parser.Parse(text or "", True)
+        except expat.ExpatError:
+            return None
+        return next(iter(elements)), elements
+
+    return F.udf(read, "root string, elements map<string,int>").asNondeterministic()(xml)
 
 
 def check_documents(docs: DataFrame) -> DataFrame:
-    """Add ``reason``: NULL_TEXT, MALFORMED, BAD_ROOT, or null for a readable document."""
+    """Add ``outline`` and ``reason``: NULL_TEXT, MALFORMED, BAD_ROOT, or null for a readable document."""
     xml = F.col("xml_text")
-    probe = F.from_xml(xml, "_corrupt_record string", _XML_OPTIONS)
-    blank = xml.isNull() | (F.trim(xml) == "")
-    root = root_name(xml)
     reason = (
-        F.when(blank, F.lit("NULL_TEXT"))
-        .when(probe["_corrupt_record"].isNotNull() | (root == ""), F.lit("MALFORMED"))
-        .when(~root.isin("POWERMART", "REPOSITORY"), F.lit("BAD_ROOT"))
+        F.when(xml.isNull() | ~xml.rlike(r"\S"), F.lit("NULL_TEXT"))
+        .when(F.col("outline").isNull(), F.lit("MALFORMED"))
+        .when(~F.col("outline.root").isin("POWERMART", "REPOSITORY"), F.lit("BAD_ROOT"))
     )
-    return docs.withColumn("reason", reason)
+    return docs.withColumn("outline", outline(xml)).withColumn("reason", reason)
 
 
 def parse_repositories(docs: DataFrame) -> DataFrame:
-    """One row per REPOSITORY of each readable document: doc columns plus ``repo``."""
+    """One row per REPOSITORY of each checked, readable document: doc columns plus ``repo``."""
     xml = F.col("xml_text")
-    root = root_name(xml)
-    repos = F.when(root == "POWERMART", F.from_xml(xml, POWERMART_SCHEMA, _XML_OPTIONS)["REPOSITORY"]).otherwise(
+    repos = F.when(F.col("outline.root") == "POWERMART", F.from_xml(xml, POWERMART_SCHEMA, _XML_OPTIONS)["REPOSITORY"]).otherwise(
         F.array(F.from_xml(xml, REPOSITORY_SCHEMA, _XML_OPTIONS))
     )
-    keep = [c for c in docs.columns if c not in ("xml_text", "reason")]
+    keep = [c for c in docs.columns if c not in ("xml_text", "outline", "reason")]
     return docs.select(*keep, F.explode(repos).alias("repo"))
 
 

@@ -1,10 +1,10 @@
 """Streaming forms of the staging and export jobs.
 
 Each job reads its table as a stream with the declared schema and handles
-every micro-batch in ``foreachBatch``. Batch output is written under a
-folder named by the batch id and then committed by one log row, so a batch
-that is replayed after a stop rewrites the same folder and is committed at
-most once; the stream's own checkpoint records progress. Published tables
+every micro-batch in ``foreachBatch``. Batch output is written to a new
+folder and then committed by one log row. A batch that is replayed after a
+stop is skipped if it was committed, and else written anew, so committed
+files never change; the stream's own checkpoint records progress. Published tables
 are snapshots (see ``dimflow.sinks.snapshots``): readers see the last
 committed state, never a half-written one.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dimflow.plans.lob_dim import FINC_LOB_DIM_V1, read_location, seed_rows
 from dimflow.plans.exports import latest_definitions
 from dimflow.session import job_dir, new_run_id, prepare
-from dimflow.sinks.snapshots import committed_versions, commit_version, read_current, write_snapshot
+from dimflow.sinks.snapshots import committed_versions, commit_version, read_current, write_side_table, write_snapshot
 from dimflow.sources import exports as x
 from dimflow.sources.tables import SCHEMAS, STG_CUST_MSTR, table_path
 
@@ -50,19 +50,16 @@ def run_to_end(stream: DataFrame, handle_batch, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _epoch_write(df: DataFrame, root: str, epoch: int) -> str:
-    path = f"{root}/epoch={epoch:09d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def _committed_epochs(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    return committed_versions(spark, root)
+def keep_batch(rows: DataFrame, root: str, epoch: int) -> None:
+    """Write and commit the rows of a batch, unless an earlier attempt committed it."""
+    spark = rows.sparkSession
+    if epoch not in [version for version, _ in committed_versions(spark, root)]:
+        commit_version(spark, root, epoch, write_side_table(rows, f"{root}/epoch={epoch:09d}-{new_run_id()}"))
 
 
 # --- running counts per code -------------------------------------------------------
 
-def run_lob_customer_counts(spark: SparkSession, stg_location: str, out_root: str) -> str:
+def run_lob_customer_counts(spark: SparkSession, stg_location: str, out_root: str, files_per_batch: int | None = None) -> str:
     """Running row and distinct-customer counts per LOB code, published after every batch.
 
     Each batch is reduced to (code, customer, rows) and kept per batch; the
@@ -75,10 +72,8 @@ def run_lob_customer_counts(spark: SparkSession, stg_location: str, out_root: st
 
     def handle(batch: DataFrame, epoch: int) -> None:
         part = batch.groupBy("FNCL_LOB_ID", "CUST_ID").agg(F.count(F.lit(1)).alias("n"))
-        path = _epoch_write(part, partials_root, epoch)
-        if epoch not in [v for v, _ in _committed_epochs(spark, partials_root)]:
-            commit_version(spark, partials_root, epoch, path)
-        paths = [p for _, p in _committed_epochs(spark, partials_root)]
+        keep_batch(part, partials_root, epoch)
+        paths = [p for _, p in committed_versions(spark, partials_root)]
         all_parts = spark.read.schema("FNCL_LOB_ID string, CUST_ID bigint, n bigint").parquet(*paths)
         per_cust = all_parts.groupBy("FNCL_LOB_ID", "CUST_ID").agg(F.sum("n").alias("n"))
         counts = per_cust.groupBy("FNCL_LOB_ID").agg(
@@ -86,7 +81,7 @@ def run_lob_customer_counts(spark: SparkSession, stg_location: str, out_root: st
         )
         write_snapshot(counts, counts_root)
 
-    stream = read_stream(spark, stg_location, "stg_cust_mstr").select("FNCL_LOB_ID", "CUST_ID")
+    stream = read_stream(spark, stg_location, "stg_cust_mstr", files_per_batch).select("FNCL_LOB_ID", "CUST_ID")
     run_to_end(stream, handle, f"{out_root}/_checkpoint")
     return counts_root
 
@@ -113,7 +108,7 @@ def _latest(df: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_customer(spark: SparkSession, stg_location: str, out_root: str) -> str:
+def run_latest_customer(spark: SparkSession, stg_location: str, out_root: str, files_per_batch: int | None = None) -> str:
     """Upsert each batch's latest customer versions into the customer table by CUST_ID.
 
     The winner is the greatest (LOAD_TS, BATCH_ID, other values), so a late
@@ -132,7 +127,7 @@ def run_latest_customer(spark: SparkSession, stg_location: str, out_root: str) -
             merged = fresh
         write_snapshot(merged, table_root)
 
-    run_to_end(read_stream(spark, stg_location, "stg_cust_mstr"), handle, f"{out_root}/_checkpoint")
+    run_to_end(read_stream(spark, stg_location, "stg_cust_mstr", files_per_batch), handle, f"{out_root}/_checkpoint")
     return table_root
 
 
@@ -146,13 +141,13 @@ def stream_latest_customer(spark: SparkSession, tables: str) -> DataFrame:
 # --- continuous seed of the intermediate dimension ----------------------------------
 
 def run_lob_seed(spark: SparkSession, stg_location: str, v1_location: str, out_root: str,
-                 tz: str = "America/New_York") -> str:
+                 tz: str = "America/New_York", files_per_batch: int | None = None) -> str:
     """Insert every new staging code once, batch by batch, into the intermediate dimension.
 
     Batch N sees the original rows plus the inserts of committed batches
     before N; its inserts are written under its own folder and committed by
-    one log row. A replayed batch recomputes the same codes and rewrites
-    its folder, so no code is inserted twice.
+    one log row. A committed batch is not written again, so no code is
+    inserted twice and no row changes afterwards.
     """
     prepare(spark)
     inserts_root = f"{out_root}/inserts"
@@ -164,12 +159,9 @@ def run_lob_seed(spark: SparkSession, stg_location: str, v1_location: str, out_r
         if earlier:
             dim = dim.unionByName(spark.read.schema(FINC_LOB_DIM_V1).parquet(*earlier))
         started = _dt.datetime.now(ZoneInfo(tz)).replace(tzinfo=None)
-        rows = seed_rows(batch, dim, started)
-        path = _epoch_write(rows, inserts_root, epoch)
-        if epoch not in [v for v, _ in committed_versions(spark, inserts_root)]:
-            commit_version(spark, inserts_root, epoch, path)
+        keep_batch(seed_rows(batch, dim, started), inserts_root, epoch)
 
-    stream = read_stream(spark, stg_location, "stg_cust_mstr").select("FNCL_LOB_ID").where(F.col("FNCL_LOB_ID").isNotNull())
+    stream = read_stream(spark, stg_location, "stg_cust_mstr", files_per_batch).select("FNCL_LOB_ID").where(F.col("FNCL_LOB_ID").isNotNull())
     run_to_end(stream, handle, f"{out_root}/_checkpoint")
     return inserts_root
 
@@ -188,7 +180,7 @@ def stream_lob_seed(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- current definition of every mapping from streamed exports ------------------------
 
-def run_export_latest(spark: SparkSession, docs_location: str, out_root: str) -> str:
+def run_export_latest(spark: SparkSession, docs_location: str, out_root: str, files_per_batch: int | None = None) -> str:
     """Keep every mapping's latest defining document while exports arrive in any order."""
     prepare(spark)
     defs_root = f"{out_root}/definitions"
@@ -197,18 +189,16 @@ def run_export_latest(spark: SparkSession, docs_location: str, out_root: str) ->
 
     def handle(batch: DataFrame, epoch: int) -> None:
         checked = x.check_documents(batch).persist()
-        _epoch_write(checked.where(F.col("reason").isNotNull()).select("doc_id", "file_name", "reason"), quarantine_root, epoch)
-        readable = checked.where(F.col("reason").isNull()).select("doc_id", "exported_at", "xml_text", "reason")
+        keep_batch(checked.where(F.col("reason").isNotNull()).select("doc_id", "file_name", "reason"), quarantine_root, epoch)
+        readable = checked.where(F.col("reason").isNull()).select("doc_id", "exported_at", "xml_text", "outline")
         defs = x.mappings(x.folders(x.parse_repositories(readable))).select("mapping_key", "doc_id", "exported_at").distinct()
-        path = _epoch_write(defs, defs_root, epoch)
+        keep_batch(defs, defs_root, epoch)
         checked.unpersist()
-        if epoch not in [v for v, _ in committed_versions(spark, defs_root)]:
-            commit_version(spark, defs_root, epoch, path)
         paths = [p for _, p in committed_versions(spark, defs_root)]
         all_defs = spark.read.schema("mapping_key string, doc_id bigint, exported_at timestamp").parquet(*paths)
         write_snapshot(latest_definitions(all_defs), latest_root)
 
-    run_to_end(read_stream(spark, docs_location, "export_docs"), handle, f"{out_root}/_checkpoint")
+    run_to_end(read_stream(spark, docs_location, "export_docs", files_per_batch), handle, f"{out_root}/_checkpoint")
     return latest_root
 
 
