@@ -344,7 +344,7 @@ def _state(spark: SparkSession, job: str) -> str:
     return job_dir(spark, job, new_run_id())
 
 
-def step_levels(lin: Lineage, state_dir: str | None = None) -> DataFrame:
+def step_levels(lin: Lineage) -> DataFrame:
     """Dependency level of every transformation step of every mapping (one job for all)."""
     nodes = lin.instances.where(
         F.col("mapping_key").isNotNull() & ~F.col("instance_type").isin("Source Definition", "Target Definition")
@@ -355,7 +355,7 @@ def step_levels(lin: Lineage, state_dir: str | None = None) -> DataFrame:
     edges = flows.join(nodes.withColumnRenamed("node", "src"), ["mapping_key", "src"], "left_semi").join(
         nodes.withColumnRenamed("node", "dst"), ["mapping_key", "dst"], "left_semi"
     )
-    return dependency_levels(nodes, edges, ["mapping_key"], state_dir).withColumnRenamed("node", "instance_name")
+    return dependency_levels(nodes, edges, ["mapping_key"]).withColumnRenamed("node", "instance_name")
 
 
 def lin_step_levels(spark: SparkSession, tables: str) -> DataFrame:
@@ -388,9 +388,9 @@ def session_graph(cat: LiveCatalog) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def session_levels(cat: LiveCatalog, state_dir: str | None = None) -> DataFrame:
+def session_levels(cat: LiveCatalog) -> DataFrame:
     nodes, edges = session_graph(cat)
-    return dependency_levels(nodes, edges, ["workflow_key"], state_dir).withColumnRenamed("node", "session_key")
+    return dependency_levels(nodes, edges, ["workflow_key"]).withColumnRenamed("node", "session_key")
 
 
 def lin_session_levels(spark: SparkSession, tables: str) -> DataFrame:
@@ -441,7 +441,7 @@ def cat_load_strategy(spark: SparkSession, tables: str) -> DataFrame:
 def closure_pairs(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
     import logging
 
-    result = path_closure(edges, [], "min", state_dir)
+    result = path_closure(edges, state_dir=state_dir)
     logging.getLogger("dimflow.lineage").info("closure finished after %d rounds", result.rounds)
     return result.pairs.select(F.col("src").alias("from_id"), F.col("dst").alias("to_id"), F.col("hops").cast("int"))
 

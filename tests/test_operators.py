@@ -163,3 +163,29 @@ def test_dependency_levels_longest_path_and_cycles(spark):
     got = {r.node: (r.level, r.in_cycle) for r in dependency_levels(nodes, e, ["g"]).collect()}
     assert got == {"a": (0, False), "b": (1, False), "c": (2, False), "d": (3, False), "e": (4, False),
                    "x": (None, True), "y": (None, True), "z": (None, True), "q": (0, False)}
+
+
+def _levels(spark, edges):
+    names = sorted({n for e in edges for n in e})
+    nodes = spark.createDataFrame([(n,) for n in names], "node string")
+    return {r.node: r.level for r in dependency_levels(nodes, spark.createDataFrame(sorted(edges), "src string, dst string")).collect()}
+
+
+def test_levels_of_a_long_chain(spark):
+    assert _levels(spark, {(f"c{i}", f"c{i + 1}") for i in range(1000)}) == {f"c{i}": i for i in range(1001)}
+
+
+def test_levels_behind_rings_with_and_without_a_way_in(spark):
+    ring = {("a", "b"), ("b", "c"), ("c", "a"), ("c", "behind"), ("start", "behind")}
+    entered = {("start", "x"), ("x", "y"), ("y", "x"), ("y", "z"), ("start", "next"), ("self", "self")}
+    got = _levels(spark, ring | entered)
+    assert {n: level for n, level in got.items() if level is not None} == {"start": 0, "next": 1}
+
+
+def test_levels_of_random_graphs(spark):
+    rnd = random.Random(3)
+    edges = {tuple(sorted(rnd.sample(range(100, 160), 2))) for _ in range(150)}
+    want = {}
+    for node in sorted({n for e in edges for n in e}):
+        want[str(node)] = max((want[str(a)] + 1 for a, b in edges if b == node), default=0)
+    assert _levels(spark, {(str(a), str(b)) for a, b in edges}) == want
