@@ -426,35 +426,44 @@ def run_with_sql(spark: SparkSession, pre_sql: list[tuple[str, dict]], load, pos
     return result
 
 
-def load_with_pre_post_sql(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert the final dimension between session pre-load and post-load SQL.
-
-    Pre-load SQL publishes the current intermediate rows as the load's
-    source view; the load merges them; post-load SQL publishes the new
-    snapshot and an audit of row counts per load action.
+# Session SQL of ``load_with_pre_post_sql``: load current rows only, then count what changed.
+PRE_LOAD_SQL = [(
+    "CREATE OR REPLACE TEMPORARY VIEW load_source AS SELECT * FROM load_intermediate WHERE IsCurrent = :current_flag",
+    {"current_flag": "1"},
+)]
+POST_LOAD_SQL = [(
+    "CREATE OR REPLACE TEMPORARY VIEW load_audit AS SELECT (SELECT count(*) FROM load_source) AS source_rows, "
+    "(SELECT count(*) FROM load_before) AS rows_before, (SELECT count(*) FROM load_result) AS rows_after", {},
+)]
+
+
+def run_load_with_sql(spark: SparkSession, v1_location: str, dim_location: str, out_root: str,
+                      pre_sql: list[tuple[str, dict]], post_sql: list[tuple[str, dict]]) -> str:
+    """Upsert the final dimension between the caller's SQL statements; returns the new snapshot's path.
+
+    Statements can use the views load_intermediate and load_before (the tables
+    as they were) and load_source (the rows to load, all intermediate ones
+    unless a pre-load statement replaces it); post-load ones also load_result.
     """
-    prepare(spark)
-    out_root = job_dir(spark, "load_with_pre_post_sql", new_run_id())
-    v1_path = table_path(tables, "finc_lob_dim_v1")
-    dim_path = table_path(tables, "finc_lob_dim")
-    pre = [(
-        "CREATE OR REPLACE TEMPORARY VIEW lob_dim_load_source AS "
-        "SELECT * FROM parquet.`" + v1_path + "` WHERE IsCurrent = :current_flag",
-        {"current_flag": "1"},
-    )]
+    read_path(spark, v1_location, "finc_lob_dim_v1").createOrReplaceTempView("load_intermediate")
+    read_path(spark, dim_location, "finc_lob_dim").createOrReplaceTempView("load_before")
+    spark.table("load_intermediate").createOrReplaceTempView("load_source")
 
     def load() -> str:
-        source = spark.table("lob_dim_load_source")
-        target = read_path(spark, dim_path, "finc_lob_dim")
-        return write_snapshot(upsert_final(target, source), out_root)
-
-    new_path = run_with_sql(spark, pre, load, [])
-    post = [(
-        "CREATE OR REPLACE TEMPORARY VIEW lob_dim_load_result AS SELECT * FROM parquet.`" + new_path + "`",
-        {},
-    )]
-    run_with_sql(spark, [], lambda: None, post)
-    return spark.table("lob_dim_load_result")
+        path = write_snapshot(upsert_final(spark.table("load_before"), spark.table("load_source")), out_root)
+        spark.read.parquet(path).createOrReplaceTempView("load_result")
+        return path
+
+    return run_with_sql(spark, pre_sql, load, post_sql)
+
+
+def load_with_pre_post_sql(spark: SparkSession, tables: str) -> DataFrame:
+    """Upsert the final dimension between session pre-load and post-load SQL; see the statements above."""
+    prepare(spark)
+    out_root = job_dir(spark, "load_with_pre_post_sql", new_run_id())
+    return spark.read.parquet(run_load_with_sql(
+        spark, table_path(tables, "finc_lob_dim_v1"), table_path(tables, "finc_lob_dim"), out_root, PRE_LOAD_SQL, POST_LOAD_SQL
+    ))
 
 
 # Reference SQL (DuckDB) for the final dimension after the upsert.

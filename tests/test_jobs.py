@@ -9,7 +9,7 @@ from collections import Counter, deque
 
 import pytest
 
-from compare import duck_rows
+from compare import assert_same_rows, duck_rows
 from dimflow.plans import catalog, exports, lineage, lob_dim, staging
 from dimflow.sources.tables import table_path
 from dimflow.streaming import jobs as streaming
@@ -292,3 +292,19 @@ def test_mapping_sheet_matches_backward_search(spark, sf0001):
     got = {(r.mapping_key, r.target_field_id): (r.source_field_ids, [tuple(x) for x in r.rules], r.is_direct)
            for r in lineage.lin_mapping_sheet(spark, sf0001).collect()}
     assert got == want and any(r[1] for r in got.values())
+
+
+def test_load_runs_the_callers_sql(spark, sf001, tmp_path):
+    args = (spark, table_path(sf001, "finc_lob_dim_v1"), table_path(sf001, "finc_lob_dim"))
+    nothing = [("CREATE OR REPLACE TEMPORARY VIEW load_source AS SELECT * FROM load_intermediate WHERE FINC_LOB_CD = :code",
+                {"code": "no such code"})]
+    same = spark.read.parquet(lob_dim.run_load_with_sql(*args, str(tmp_path / "none"), nothing, lob_dim.POST_LOAD_SQL))
+    n = _count(sf001, "SELECT count(*) FROM finc_lob_dim")
+    assert same.count() == n and tuple(spark.table("load_audit").first()) == (0, n, n)
+    with pytest.raises(Exception, match="no_such_table"):
+        lob_dim.run_load_with_sql(*args, str(tmp_path / "stopped"), [("SELECT * FROM no_such_table", {})], [])
+    assert not (tmp_path / "stopped").exists()
+
+
+def test_load_with_session_sql_equals_the_upsert(spark, sf001):
+    assert_same_rows(lob_dim.load_with_pre_post_sql(spark, sf001), lob_dim.LOB_DIM_UPSERT_SQL, sf001)
