@@ -2,7 +2,8 @@
 
 Jobs read and write the shared folder that the cluster names in
 ``spark.checkpoint.dir``. Only when that setting is absent (a local
-session, a test) is a folder under the SQL warehouse chosen instead.
+session, a test) is a folder under the SQL warehouse chosen instead; on a
+cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return _parent_of_context_dir(current)
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_dimflow_checkpoints"
     sc.setCheckpointDir(configured)
