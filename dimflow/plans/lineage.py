@@ -312,14 +312,18 @@ def cat_reusable_fill(spark: SparkSession, tables: str) -> DataFrame:
     return inline_out.unionByName(filled)
 
 
+def field_lineage(edges: DataFrame) -> DataFrame:
+    """Rows of port flows between transformations and of ports bound to target fields, with instance types."""
+    to_field = F.col("kind") == "BOUND_TO_FIELD"
+    return edges.where(to_field | ((F.col("kind") == "FLOWS_TO") & (F.col("from_instance") != F.col("to_instance")))).select(
+        "mapping_key", "from_instance", "from_field", F.col("from_itype").alias("from_type"), "to_instance", "to_field",
+        F.when(to_field, "Target Definition").otherwise(F.col("to_itype")).alias("to_type"),
+    ).distinct()
+
+
 def lin_field_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Port flows between different transformations plus ports bound to target fields."""
-    e = _lin(spark, tables).connector_edges()
-    keep = ((F.col("kind") == "FLOWS_TO") & (F.col("from_instance") != F.col("to_instance"))) | (F.col("kind") == "BOUND_TO_FIELD")
-    return e.where(keep).select(
-        "mapping_key", "from_instance", "from_field", F.col("from_itype").alias("from_type"),
-        "to_instance", "to_field", F.col("to_itype").alias("to_type"),
-    ).distinct()
+    return field_lineage(_lin(spark, tables).connector_edges())
 
 
 def lin_used_definitions(spark: SparkSession, tables: str) -> DataFrame:
@@ -653,12 +657,9 @@ def mapping_records(lin: Lineage) -> DataFrame:
         "lookup_condition", "update_strategy_expr", "select_distinct",
     )
     pipeline = steps.groupBy("mapping_key").agg(F.array_sort(F.collect_list(step)).alias("pipeline"))
-    e = lin.connector_edges()
-    keep = ((F.col("kind") == "FLOWS_TO") & (F.col("from_instance") != F.col("to_instance"))) | (F.col("kind") == "BOUND_TO_FIELD")
-    lineage_rows = e.where(keep).select(
-        "mapping_key", F.struct("from_instance", "from_field", F.col("from_itype").alias("from_type"),
-                                "to_instance", "to_field", F.col("to_itype").alias("to_type")).alias("l")
-    ).distinct().groupBy("mapping_key").agg(F.array_sort(F.collect_list("l")).alias("field_lineage"))
+    lineage_rows = field_lineage(lin.connector_edges()).select(
+        "mapping_key", F.struct("from_instance", "from_field", "from_type", "to_instance", "to_field", "to_type").alias("l")
+    ).groupBy("mapping_key").agg(F.array_sort(F.collect_list("l")).alias("field_lineage"))
     used = lin_used_definitions_from(lin).groupBy("mapping_key").agg(
         F.array_sort(F.collect_list(F.struct("object_kind", "object_name", "db_type", "fields"))).alias("_defs")
     )

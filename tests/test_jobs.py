@@ -308,3 +308,19 @@ def test_load_runs_the_callers_sql(spark, sf001, tmp_path):
 
 def test_load_with_session_sql_equals_the_upsert(spark, sf001):
     assert_same_rows(lob_dim.load_with_pre_post_sql(spark, sf001), lob_dim.LOB_DIM_UPSERT_SQL, sf001)
+
+
+def test_field_lineage_types_come_from_live_instances(spark, sf001):
+    types = {}
+    for r in catalog.LiveCatalog(spark, sf001).instances.where("mapping_key IS NOT NULL").collect():
+        types.setdefault((r.mapping_key, r.instance_name), set()).add(r.instance_type)
+    to_fields = {(e.mapping_key, e.from_instance, e.from_field, e.to_instance, e.to_field)
+                 for e in lineage.Lineage(spark, sf001).connector_edges().where("kind = 'BOUND_TO_FIELD'").collect()}
+    rows = lineage.lin_field_lineage(spark, sf001).collect()
+    assert to_fields and len(rows) > len(to_fields)
+    for r in rows:
+        assert r.from_type in types.get((r.mapping_key, r.from_instance), {None})
+        if (r.mapping_key, r.from_instance, r.from_field, r.to_instance, r.to_field) in to_fields:
+            assert r.to_type == "Target Definition"
+        else:
+            assert r.from_instance != r.to_instance and r.to_type in types.get((r.mapping_key, r.to_instance), {None})
