@@ -306,7 +306,8 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
 
     Documents get load ids above the catalog's current maximum, in export
     order (numbered in parallel), so later exports are later loads and
-    replace earlier definitions in the live catalog.
+    replace earlier definitions in the live catalog. Sessions and links carry no
+    history: those of a workflow or session that is exported again are replaced.
     """
     from dimflow.operators.sequence import with_sequence
     from dimflow.sinks.snapshots import write_snapshot
@@ -319,9 +320,16 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
         "doc_id", (F.col("_m") + F.col("_seq")).alias("load_id"))
     ids = ids.checkpoint(eager=True)
     summary = []
-    for name, rows in catalog_rows(docs, ids).items():
-        rows = rows.checkpoint(eager=True)
-        write_snapshot(read_table(spark, tables, name).unionByName(rows), f"{out_root}/{name}")
+    new = {name: rows.checkpoint(eager=True) for name, rows in catalog_rows(docs, ids).items()}
+    workflows = new["wf_sessions"].select("workflow_key", "load_id").unionByName(new["wf_links"].select("workflow_key", "load_id"))
+    replaced = {"wf_sessions": ("session_key", new["wf_sessions"]), "wf_links": ("workflow_key", workflows)}
+    for name, rows in new.items():
+        old = read_table(spark, tables, name)
+        if name in replaced:
+            key, exported = replaced[name]
+            latest = exported.groupBy(key).agg(F.max("load_id").alias("load_id"))
+            old, rows = old.join(latest, key, "left_anti"), rows.join(latest, [key, "load_id"], "left_semi")
+        write_snapshot(old.unionByName(rows), f"{out_root}/{name}")
         summary.append(rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows_added"),
                                 F.min("load_id").alias("first_load_id"), F.max("load_id").alias("last_load_id")))
     out = summary[0]

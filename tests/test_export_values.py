@@ -7,6 +7,7 @@ import pytest
 
 from compare import duck_rows
 from dimflow.plans import exports
+from dimflow.sinks.snapshots import read_current
 
 SOURCES = {"SOURCE QUALIFIER", "APPLICATION SOURCE QUALIFIER"}
 TARGETS = {"TARGET DEFINITION", "NORMALIZER", "XML TARGET DEFINITION"}
@@ -113,3 +114,19 @@ def test_parameters_of_latest_definitions(spark, sf001, documents):
         for v in m.findall("MAPPINGVARIABLE"):
             users.setdefault(v.get("NAME"), set()).add(mapping)
     assert {r.name: r.n_mappings for r in exports.export_parameters(spark, sf001).collect()} == {k: len(v) for k, v in users.items()}
+
+
+def test_catalog_load_replaces_sessions_and_links(spark, sf001, documents, tmp_path):
+    exports.run_catalog_load(spark, sf001, str(tmp_path))
+    sessions, links = (read_current(spark, str(tmp_path / name)).collect() for name in ("wf_sessions", "wf_links"))
+    exported = {}
+    for doc_id, at, key, folder in sorted(_folders(documents), key=lambda f: (f[1], f[0])):
+        for w in folder.findall("WORKFLOW"):
+            exported[f"{key}.{w.get('NAME')}"] = Counter((x.get("FROMTASK"), x.get("TOTASK")) for x in w.findall("WORKFLOWLINK"))
+    got = {w: Counter() for w in exported}
+    for r in links:
+        if r.workflow_key in got:
+            got[r.workflow_key][r.from_task, r.to_task] += 1
+    assert exported and got == exported
+    assert {key for _, key, _ in _sessions(documents)} <= {r.session_key for r in sessions}
+    assert len({r.session_key for r in sessions}) == len(sessions)
