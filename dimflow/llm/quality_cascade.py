@@ -18,7 +18,7 @@ from dimflow.llm.wordhash import range_hashes, slices, split_words, text_bytes,
 SAMPLE_ROWS = 2000
 
 
-COUNTS = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "upper", "lower", "n_exclamations"}
+COUNTS = {"n_words", "word_chars", "n_symbols", "dup_lines", "n_repeat_words", "upper", "lower", "n_exclamations"}
 
 
 class Texts:
@@ -59,21 +59,32 @@ class Texts:
         return self.per_text(np.isin(self.data, np.frombuffer(b"#*$%&|<>", np.uint8)))
 
     @cached_property
-    def n_dup_lines(self) -> np.ndarray:
-        """Lines with a word that equal an earlier line of the text."""
+    def dup_lines(self) -> np.ndarray:
+        """Two columns: lines with a word that equal an earlier line of the text, and words in lines that it has twice or more."""
         starts = np.unique(np.concatenate([self.bounds[:-1], np.flatnonzero(self.data == 10) + 1]))
         starts = starts[starts < len(self.data)]
         if not len(starts):
-            return np.zeros(len(self.bounds) - 1, np.int64)
+            return np.zeros((len(self.bounds) - 1, 2), np.int64)
         stops = np.concatenate([starts[1:], [len(self.data)]])
         owner = np.searchsorted(self.bounds, starts, "right") - 1
         stops = stops - (self.data[stops - 1] == 10)
-        worded = np.searchsorted(self.words.start, stops) > np.searchsorted(self.words.start, starts)
-        owner, lines = owner[worded], range_hashes(self.data, starts[worded], stops[worded])
+        n_words = np.searchsorted(self.words.start, stops) - np.searchsorted(self.words.start, starts)
+        worded = n_words > 0
+        owner, n_words, lines = owner[worded], n_words[worded], range_hashes(self.data, starts[worded], stops[worded])
         order = np.lexsort((lines, owner))
-        owner, lines = owner[order], lines[order]
-        again = (lines[1:] == lines[:-1]) & (owner[1:] == owner[:-1])
-        return np.bincount(owner[1:][again], minlength=len(self.bounds) - 1)
+        owner, n_words, lines = owner[order], n_words[order], lines[order]
+        again = np.zeros(len(lines) + 1, bool)
+        again[1:-1] = (lines[1:] == lines[:-1]) & (owner[1:] == owner[:-1])
+        counts = [np.bincount(owner, x, len(self.bounds) - 1) for x in (again[:-1], n_words * (again[:-1] | again[1:]))]
+        return np.stack(counts, 1).astype(np.int64)
+
+    @property
+    def n_dup_lines(self) -> np.ndarray:
+        return self.dup_lines[:, 0]
+
+    @property
+    def n_dup_line_words(self) -> np.ndarray:
+        return self.dup_lines[:, 1]
 
     @cached_property
     def n_repeat_words(self) -> np.ndarray:
@@ -116,7 +127,7 @@ BASE: dict[str, Rule] = {
 RULES: dict[str, Rule] = {
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "word_length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words),
-    "repeated_lines": lambda t: 10 * t.n_dup_lines > 3 * (t.per_text(t.data == 10) + 1),
+    "repeated_lines": lambda t: 10 * t.n_dup_line_words > 3 * t.n_words,
     "capitals": lambda t: t.upper > t.lower,
     "exclamations": lambda t: 5 * t.n_exclamations > t.n_words,
 }

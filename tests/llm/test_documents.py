@@ -183,6 +183,14 @@ def test_quality_counts_match_plain_python(spark):
     assert {r["doc_id"] for r in quality_cascade.keep_good(docs).collect()} == {i for i, r in rows.items() if r["kept"]}
 
 
+def test_long_text_with_one_short_repeated_line_is_kept(spark):
+    long = " ".join(f"word{i}" for i in range(100))
+    menu = "\n".join(f"entry{i} of the menu" for i in range(6))
+    texts = [f"home and news\n{long}\nhome and news", f"{menu}\n{long[:500]}\n{menu}"]
+    rows = {r["doc_id"]: r for r in quality_cascade.score(frame(spark, texts)).collect()}
+    assert [(rows[i]["n_dup_lines"], rows[i]["base_failed"], rows[i]["kept"]) for i in (0, 1)] == [(1, False, True), (6, False, False)]
+
+
 def water_fill(sizes, weights, most=3):
     left, open_, out = float(sum(sizes.values())), dict(weights), {}
     while open_:
