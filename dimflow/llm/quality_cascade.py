@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import time
+import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,29 @@ from dimflow.llm.wordhash import range_hashes, slices, split_words, text_bytes,
 SAMPLE_ROWS = 2000
 
 
-COUNTS = {"n_words", "word_chars", "n_symbols", "dup_lines", "n_repeat_words", "upper", "lower", "n_exclamations"}
+COUNTS = {"n_words", "word_chars", "n_symbols", "dup_lines", "n_repeat_words", "letters", "n_exclamations"}
+
+
+_ASCII_CAPITAL = np.zeros(256, bool)
+_ASCII_CAPITAL[65:91] = True
+_ASCII_LETTER = _ASCII_CAPITAL | np.roll(_ASCII_CAPITAL, 32)
+
+
+@cache
+def letter_kinds() -> np.ndarray:
+    """For every code point: 2 for a capital, 1 for another letter, 0 for the rest."""
+    kinds = {"Lu": 2, "Lt": 2, "Ll": 1, "Lm": 1, "Lo": 1}
+    return np.fromiter((kinds.get(unicodedata.category(chr(i)), 0) for i in range(sys.maxunicode + 1)), np.int8)
+
+
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions and code points of the characters beyond ASCII in UTF-8 bytes."""
+    at = np.flatnonzero(data >= 0xC0)
+    lead, *more = (np.append(data, [0, 0, 0])[at + i].astype(np.int32) for i in range(4))
+    a, b, c = (x & 0x3F for x in more)
+    two, three = (lead & 0x1F) << 6 | a, (lead & 0x0F) << 12 | a << 6 | b
+    four = (lead & 0x07) << 18 | a << 12 | b << 6 | c
+    return at, np.minimum(np.where(lead < 0xE0, two, np.where(lead < 0xF0, three, four)), sys.maxunicode)
 
 
 class Texts:
@@ -105,12 +129,13 @@ class Texts:
         return total[self.words.first[1:]] - total[self.words.first[:-1]]
 
     @cached_property
-    def upper(self) -> np.ndarray:
-        return self.per_text((self.data >= 65) & (self.data <= 90))
-
-    @cached_property
-    def lower(self) -> np.ndarray:
-        return self.per_text((self.data >= 97) & (self.data <= 122))
+    def letters(self) -> np.ndarray:
+        """Letters of any script, and the capitals among them, as two columns."""
+        at, points = code_points(self.data)
+        kinds = letter_kinds()[points]
+        owner = np.searchsorted(self.bounds, at, "right") - 1
+        ascii_letters = self.per_text(_ASCII_LETTER[self.data]), self.per_text(_ASCII_CAPITAL[self.data])
+        return np.stack([n + np.bincount(owner[kinds >= kind], minlength=len(n)) for kind, n in enumerate(ascii_letters, 1)], 1)
 
     @cached_property
     def n_exclamations(self) -> np.ndarray:
@@ -128,7 +153,7 @@ RULES: dict[str, Rule] = {
     "symbols": lambda t: 10 * t.n_symbols > t.n_words,
     "word_length": lambda t: (t.word_chars < 2 * t.n_words) | (t.word_chars > 15 * t.n_words),
     "repeated_lines": lambda t: 10 * t.n_dup_line_words > 3 * t.n_words,
-    "capitals": lambda t: t.upper > t.lower,
+    "capitals": lambda t: 2 * t.letters[:, 1] > t.letters[:, 0],
     "exclamations": lambda t: 5 * t.n_exclamations > t.n_words,
 }
 

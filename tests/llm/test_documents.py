@@ -191,6 +191,14 @@ def test_long_text_with_one_short_repeated_line_is_kept(spark):
     assert [(rows[i]["n_dup_lines"], rows[i]["base_failed"], rows[i]["kept"]) for i in (0, 1)] == [(1, False, True), (6, False, False)]
 
 
+def test_capitals_are_a_share_of_the_letters_of_every_script(spark):
+    words = ["слово", "λέξη", "كلمة", "단어", "शब्द", "𐐨𐐩"]
+    texts = [" ".join(["HTTP", *(f"{w}{i}" for i in range(60))]) for w in words]
+    texts += [" ".join(f"{w}{i}" for i in range(60)) for w in ("СЛОВО", "ΛΈΞΗ", "WORD", "𐐀𐐁")]
+    rows = {r["doc_id"]: r["kept"] for r in quality_cascade.score(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [True] * 6 + [False] * 4
+
+
 def water_fill(sizes, weights, most=3):
     left, open_, out = float(sum(sizes.values())), dict(weights), {}
     while open_:
