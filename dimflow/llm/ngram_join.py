@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm import bitfilter
 from dimflow.llm.classes import connected
+from dimflow.llm.store import stored
 from dimflow.llm.wordhash import mix, slices, split_words, text_bytes, windows
 from dimflow.session import checkpoint_root
 
@@ -198,14 +199,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
     doc_id. A text with fewer than n words is one gram. Repeated rows are
     copies of each other. A null doc_id takes part, and its class is named
     after the others (null if there are none). Only the columns doc_id and text
-    are read. An empty table gives an empty result.
+    are read; doc_id can have any type that has an order. An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     checkpoint_root(spark)
     bands, rows = banding(threshold, recall)
     sketch = (
         docs.select("doc_id", "text")
-        .mapInArrow(partial(_sketch, n=n, bands=bands, rows=rows), "doc_id long, digest binary, buckets array<long>")
+        .mapInArrow(partial(_sketch, n=n, bands=bands, rows=rows), f"doc_id {id_type}, digest binary, buckets array<long>")
         .checkpoint()
     )
     texts = sketch.groupBy("digest").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
@@ -250,10 +253,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall:
 
 
 def keep_one_per_class(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
-    """``docs`` with the one document of each near-duplicate class that names it.
+    """``docs`` with one row of each near-duplicate class, the one with the smallest doc_id.
 
-    Rows without a doc_id cannot be told apart and stay, as do repeated rows of
-    the document that names its class.
+    Repeated rows, rows without a doc_id and different texts under one doc_id
+    are told apart by a key that each row gets in a written copy of the table.
+    A row without a doc_id stays only if its class has no other. Null or blank
+    texts are like no other text and all stay.
     """
-    later = near_duplicates(docs, threshold, n).where("doc_id > class_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicate_rows")
+    place = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("_row").alias("row"))
+    later = near_duplicates(keyed.select(place.alias("doc_id"), "text"), threshold, n).where("doc_id > class_id")
+    return keyed.join(later.select(F.col("doc_id.row").alias("_row")), "_row", "left_anti").select(*docs.columns)

@@ -81,8 +81,9 @@ def test_one_document_stays_per_class(spark):
     kept = ngram_join.keep_one_per_class(frame(spark, ["a b c d e f", "a b c d e f", "g h i j k", None, ""]))
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
     assert kept.columns == ["doc_id", "text", "source", "kept"]
-    odd = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "other")], "doc_id long, text string")
-    assert sorted((r["doc_id"] or 0) for r in ngram_join.keep_one_per_class(odd).collect()) == [0, 0, 1]
+    odd = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (2, "another text"), (None, "other"), (None, "other")]
+    kept = ngram_join.keep_one_per_class(spark.createDataFrame(odd, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "other"), (1, "a b c d e f"), (2, "another text")]
 
 
 def lines_to_remove(texts, threshold=0.8):
