@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import chain, groupby, islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,23 +29,28 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
-def spans(tokens: list[int], budget: int, history: int) -> list[tuple[int, int, int]]:
+def spans(tokens: Iterable[int], budget: int, history: int) -> Iterator[tuple[int, int, int]]:
     """Windows (history from, new from, to) over turns of these sizes.
 
-    Sums of all turns before each turn tell by a binary search how far a window
-    reaches. Every turn is new in one window; a turn above the budget has a
-    window to itself. Each later window repeats the latest turns whose sum is
-    at most ``history``, as far as they leave room for the next new turn.
+    Every turn is new in one window; a turn above the budget has a window to
+    itself. Each later window repeats the latest turns whose sum is at most
+    ``history``, as far as they leave room for the next new turn. Sizes are read
+    up to the first turn after a window; only those of the window are kept.
     """
-    before = np.array([0, *accumulate(tokens)])
-    out, new = [], 0
-    while new < len(tokens):
-        room = min(history, budget - tokens[new])
-        start = min(new, int(np.searchsorted(before, before[new] - room))) if room > 0 and new else new
-        to = max(new + 1, int(np.searchsorted(before, before[start] + budget, "right")) - 1)
-        out.append((start, new, to))
-        new = to
-    return out
+    held: deque[int] = deque()
+    total = start = new = to = 0
+    for size in tokens:
+        if to > new and total + size > budget:
+            yield start, new, to
+            new = to
+            while held and total > min(history, budget - size):
+                total -= held.popleft()
+                start += 1
+        held.append(size)
+        total += size
+        to += 1
+    if to > new:
+        yield start, new, to
 
 
 WINDOWS = "conv_id long, window int, text string, loss array<struct<start:int,stop:int>>, new_turn int, n_new int"
@@ -55,14 +60,32 @@ _WINDOWS = pa.schema(
 )
 
 
-def windows_of(turns: list[tuple[str, str, int]], budget: int, history: int, learn: str = "assistant") -> Iterator[dict]:
-    """Format the turns (role, text, tokens) of one conversation."""
-    head = turns[:1] if turns[0][0] == "system" else []
-    rest = turns[len(head) :]
+def windows_of(turns: Iterable[tuple[str, str, int]], budget: int, history: int, learn: str = "assistant") -> Iterator[dict]:
+    """Format the turns (role, text, tokens) of one conversation.
+
+    Turns are read as windows need them. Only the system turn, those of the
+    current window and the one after it are held.
+    """
+    turns = iter(turns)
+    head = list(islice(turns, 1))
+    if head and head[0][0] != "system":
+        turns, head = chain(head, turns), []
+    held: deque[tuple[str, str, int]] = deque()
+    first = 0  # number of the first turn held
+
+    def sizes() -> Iterator[int]:
+        for turn in turns:
+            held.append(turn)
+            yield turn[2]
+
     left = max(1, budget - sum(t[2] for t in head))
-    for n, (start, new, to) in enumerate(spans([t[2] for t in rest], left, history) or [(0, 0, 0)]):
+    windows = spans(sizes(), left, history)
+    for n, (start, new, to) in enumerate(chain([next(windows, (0, 0, 0))], windows)):
+        while first < start:
+            held.popleft()
+            first += 1
         parts, loss, at = [], [], 0
-        for i, (role, text, _) in enumerate(head + rest[start:to]):
+        for i, (role, text, _) in enumerate(chain(head, islice(held, to - start))):
             lead, body = OPEN + escape(role) + MIDDLE, escape(text)
             if role == learn and i - len(head) + start >= new:  # repeated targets are masked
                 loss.append({"start": at + len(lead), "stop": at + len(lead) + len(body)})
@@ -76,7 +99,7 @@ def windows_of(turns: list[tuple[str, str, int]], budget: int, history: int, lea
 def _format(batches: Iterator[pa.RecordBatch], budget: int, history: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for conv_id, group in groupby(rows, key=lambda r: r["conv_id"]):
-        turns = [(r["role"] or "", r["text"] or "", r["tokens"]) for r in group]
+        turns = ((r["role"] or "", r["text"] or "", r["tokens"]) for r in group)
         for window in windows_of(turns, budget, history):
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **window}], _WINDOWS)
 

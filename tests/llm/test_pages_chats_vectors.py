@@ -88,9 +88,24 @@ def test_chat_windows_learn_each_answer_once(spark):
 
 
 def test_spans_keep_to_the_budget():
-    assert chat_format.spans([10, 10, 10, 10], 25, 10) == [(0, 0, 2), (1, 2, 3), (2, 3, 4)]
-    assert chat_format.spans([100, 1], 25, 10) == [(0, 0, 1), (1, 1, 2)]
-    assert chat_format.spans([], 25, 10) == []
+    assert list(chat_format.spans([10, 10, 10, 10], 25, 10)) == [(0, 0, 2), (1, 2, 3), (2, 3, 4)]
+    assert list(chat_format.spans([100, 1], 25, 10)) == [(0, 0, 1), (1, 1, 2)]
+    assert list(chat_format.spans([], 25, 10)) == []
+
+
+def test_windows_are_made_while_turns_are_read():
+    read = 0
+
+    def turns():
+        nonlocal read
+        for i in range(10_000):
+            read += 1
+            yield ("user", "assistant")[i % 2], f"made-up turn {i}", 4
+
+    windows = chat_format.windows_of(turns(), budget=40, history=8)
+    assert chat_format.parse(next(windows)["text"])[-1] == ("assistant", "made-up turn 9")
+    assert read == 11
+    assert 10 + sum(w["n_new"] for w in windows) == read == 10_000
 
 
 def test_visible_text_layout():
