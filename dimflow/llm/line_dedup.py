@@ -81,7 +81,7 @@ def _word_sets(lines: Lines, ranks: np.ndarray | None = None) -> tuple[np.ndarra
 
 
 SKETCH = (
-    "line_id long, doc long, part int, line int, size int, bits_a long, bits_b long, anchor_a int, anchor_b int, prefix array<int>"
+    "line_id long, doc long, part long, line int, size int, bits_a long, bits_b long, anchor_a int, anchor_b int, prefix array<int>"
 )
 
 
@@ -225,18 +225,18 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """What tells documents apart, also without an id or with a repeated one, and the text."""
-    return docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.hash("text").alias("part"), "text")
+def _key() -> dict[str, Column]:
+    """What tells documents apart, also without an id or with a repeated one: the id, and a 64-bit hash of the text and its length."""
+    return {"doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "part": F.xxhash64("text", F.length("text"))}
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Lines to remove: doc, part (see ``_keyed``) and lines, a list of line numbers.
+    """Lines to remove: doc, part (see ``_key``) and lines, a list of line numbers.
 
     A line goes if its set of words has a Jaccard similarity of at least
     ``threshold`` with that of any earlier line, by doc_id and line number.
     """
-    spark, keyed = docs.sparkSession, _keyed(docs)
+    spark, keyed = docs.sparkSession, docs.select(*(x.alias(name) for name, x in _key().items()), "text")
     counts = docs.select("text").mapInArrow(_count_words, "bucket int, words long").groupBy("bucket").agg(F.sum("words").alias("words")).toArrow()
     common = np.zeros(1 << RARITY_BITS, np.int64)
     common[counts["bucket"].to_numpy()] = counts["words"].to_numpy()
@@ -266,7 +266,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Written, so that the join below has two plain sides and a hot line can be split.
     firsts = stored(places.join(matched, "line_id", "left"), "line_dedup_firsts")
     return (
-        keyed.mapInArrow(_places, "line_id long, doc long, part int, line int")
+        keyed.mapInArrow(_places, "line_id long, doc long, part long, line int")
         .join(firsts, "line_id")
         .where(F.col("matched").isNotNull() | (place != F.col("place")))
         .groupBy("doc", "part")
@@ -288,7 +288,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     docs = docs.drop("removed")
     gone = repeated_lines(docs, threshold)
-    keyed = docs.withColumns({"_doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "_part": F.hash("text")})
+    keyed = docs.withColumns({f"_{name}": x for name, x in _key().items()})
     removed = F.coalesce("lines", F.array().cast("array<int>"))
     # The split text is bound to a name, so that it is made once for each text.
     rebuilt = F.transform(

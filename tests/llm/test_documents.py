@@ -133,6 +133,13 @@ def test_documents_without_id_and_repeated_rows(spark):
     assert source_mix.mix(docs.withColumn("source", F.lit(None).cast("string"))).count() == 4
 
 
+def test_documents_without_id_whose_short_hashes_collide(spark):
+    texts = ["p q r\nleft5735", "only here\nright160448"]  # made up to have the same 32-bit hash
+    docs = spark.createDataFrame([(1, "p q r"), (None, texts[0]), (None, texts[1])], "doc_id long, text string")
+    assert docs.where("doc_id is null").select(F.hash("text")).distinct().count() == 1
+    assert {r["text"] for r in line_dedup.dedup_lines(docs).collect()} == {"p q r", "left5735", texts[1]}
+
+
 def test_tokens_equal_those_of_tiktoken(spark):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
