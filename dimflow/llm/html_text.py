@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never shown.
 HIDDEN = set("head script style template noscript iframe object title textarea select datalist svg math audio video canvas".split())
+# Elements that can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that stand on lines of their own, and those with an empty line around them.
 BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -62,6 +64,8 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("", {})]
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         ended, limits = ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in limits:
@@ -85,6 +89,8 @@ class TreeBuilder(HTMLParser):
                 return  # a stray end tag does not close the cell around it
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

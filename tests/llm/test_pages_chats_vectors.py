@@ -117,6 +117,11 @@ def test_visible_text_layout():
     )
 
 
+def test_head_ends_where_its_content_ends():
+    for page in ("<body><p>Hello", "<p>Hello", "Hello", "\n<link href=x><style>p{}</style> <custom-tag>Hello", "</head><body>Hello"):
+        assert html_text.visible_text("<html><head><title>T</title>" + page) == "Hello"
+
+
 def test_visible_text_of_odd_pages(spark):
     deep = "<div>" * 5000 + "deep" + "</div>" * 5000
     pages = [(1, None), (2, ""), (3, "plain"), (None, "<p>x"), (5, deep), (6, "<pre>a\n  b</pre>"), (7, "</p></div>x<td>y"), (8, "<table><tr><td rowspan=2>a<td>b<tr><td>c</table>")]
