@@ -12,15 +12,23 @@ from pyspark.sql import DataFrame
 
 # Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never shown.
-HIDDEN = set("head script style template noscript iframe object title textarea select datalist svg math audio video canvas".split())
+# Elements whose content is never shown, those of formulas and drawings on the second line.
+HIDDEN = set(
+    "head script style template noscript iframe object title datalist audio video canvas "
+    "annotation annotation-xml desc metadata defs symbol".split()
+)
 # Elements that can stand in a head; anything else ends it.
 IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
+# Formulas and drawings, in which a slash closes an element.
+FOREIGN = {"math", "svg"}
 # Elements that stand on lines of their own, and those with an empty line around them.
 BLOCK = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table ul caption tr".split()
 )
+# Labels of drawings and choices of forms have lines of their own too, but end no paragraph.
+LINED = BLOCK | {"text", "optgroup", "option", "textarea"}
+KEPT = {"pre", "textarea"}
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 # A start tag of the key ends an open element of the values, up to the limits.
 ENDS = {
@@ -33,8 +41,19 @@ ENDS = {
     "th": ({"td", "th"}, {"table", "tr"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 ENDS["thead"] = ENDS["tfoot"] = ENDS["tbody"]
+# Parts of a table and the elements that hold them. Other content is moved in front of the table.
+SECTIONS = {"thead", "tbody", "tfoot"}
+HOLDERS = {
+    **dict.fromkeys([*SECTIONS, "caption", "colgroup"], {"table"}),
+    "col": {"colgroup", "table"},
+    "tr": {"table"} | SECTIONS,
+    **dict.fromkeys(["td", "th"], {"table", "tr"} | SECTIONS),
+}
+GRID = {"table", "tr", "colgroup"} | SECTIONS
+UNMOVED = {"script", "style", "template"}
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
 # White space that HTML collapses; a no-break space stays.
 SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -63,6 +82,31 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", {})]
 
+    def innermost(self, tags: set[str], within: set[str] = frozenset()) -> int:
+        """Depth of the last open element of these, 0 if there is none or one of ``within`` comes first."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.open[depth].tag in tags:
+                return depth
+            if self.open[depth].tag in within:
+                break
+        return 0
+
+    def add(self, node: Element | str) -> None:
+        """Put a node into the open element, or in front of the table if it cannot stand there."""
+        parent = self.open[-1]
+        if parent.tag in GRID and not (isinstance(node, Element) and (node.tag in HOLDERS or node.tag in UNMOVED)):
+            table = self.innermost({"table"})
+            if table:  # the last child of its parent, as it is open
+                self.open[table - 1].children.insert(-1, node)
+                return
+        parent.children.append(node)
+
+    def begin(self, tag: str, attrs: dict[str, str | None]) -> None:
+        element = Element(tag, attrs)
+        self.add(element)
+        if tag not in VOID:
+            self.open.append(element)
+
     def handle_starttag(self, tag, attrs):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self.open.pop()
@@ -72,13 +116,22 @@ class TreeBuilder(HTMLParser):
                 break
             if self.open[depth].tag in ended:
                 del self.open[depth:]
-        element = Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID:
-            self.open.append(element)
+        if tag == "table" and (outer := self.innermost({"table"}, {"td", "th", "caption"})):
+            del self.open[outer:]  # a table stands in another one only within a cell
+        elif tag == "form" and self.open[-1].tag in GRID and self.innermost({"table"}):
+            return  # a form around rows holds nothing
+        elif tag in HOLDERS and (holder := self.innermost(HOLDERS[tag])) and self.innermost({"table"}):
+            del self.open[holder + 1 :]
+            if tag in ("tr", "td", "th") and self.open[-1].tag == "table":
+                self.begin("tbody", {})
+            if tag in ("td", "th") and self.open[-1].tag != "tr":
+                self.begin("tr", {})
+        self.begin(tag, dict(attrs))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.innermost(FOREIGN, {"foreignobject"}):  # elsewhere the slash has no meaning
+            self.open.pop()
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, 0, -1):
@@ -89,9 +142,12 @@ class TreeBuilder(HTMLParser):
                 return  # a stray end tag does not close the cell around it
 
     def handle_data(self, data):
-        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+        if not data.strip(" \t\n\r\f"):
+            self.open[-1].children.append(data)
+            return
+        if self.open[-1].tag == "head":
             self.open.pop()
-        self.open[-1].children.append(data)
+        self.add(data)
 
 
 def width(text: str) -> int:
@@ -144,7 +200,7 @@ def rows_of(table: Element) -> Iterator[Element]:
         if isinstance(x, Element) and x.shown:
             if x.tag == "tr":
                 yield x
-            elif x.tag in ("thead", "tbody", "tfoot"):
+            elif x.tag in SECTIONS:
                 waiting += x.children[::-1]
 
 
@@ -154,7 +210,7 @@ def render_table(table: Element) -> list[str]:
     for row in rows_of(table):
         cells, column = {}, 0
         for cell in row.children:
-            if isinstance(cell, Element) and cell.shown:
+            if isinstance(cell, Element) and cell.tag in ("td", "th") and cell.shown:
                 while held.get(column):
                     column += 1
                 cells[column] = render(cell).split("\n")
@@ -180,7 +236,7 @@ def render(root: Element) -> str:
     """All visible text below an element."""
     page = Page()
     # (element or text or closing step, list prefix state, preformatted)
-    waiting: list[tuple] = [(x, None, root.tag == "pre") for x in reversed(root.children)]
+    waiting: list[tuple] = [(x, None, root.tag in KEPT) for x in reversed(root.children)]
     while waiting:
         x, counter, keep = waiting.pop()
         if isinstance(x, str):
@@ -199,12 +255,10 @@ def render(root: Element) -> str:
         elif x.tag == "table":
             page.end_line(True)
             captions = [render(c) for c in x.children if isinstance(c, Element) and c.tag == "caption" and c.shown]
-            # Text outside the cells is shown before the table.
-            stray = [SPACE.sub(" ", c).strip(" ") for c in x.children if isinstance(c, str)]
-            page.lines += [t for t in stray + captions if t] + render_table(x)
+            page.lines += [t for t in captions if t] + render_table(x)
             page.end_line(True)
         else:
-            block, spaced = x.tag in BLOCK, x.tag in SPACED
+            block, spaced = x.tag in LINED, x.tag in SPACED
             nested = counter is not None and x.tag in ("ul", "ol", "menu")
             if block:
                 page.end_line(spaced and not nested)
@@ -218,7 +272,12 @@ def render(root: Element) -> str:
                 if counter and counter["next"] is not None:
                     mark, counter["next"] = f"{counter['next']}. ", counter["next"] + 1
                 page.prefix = "  " * (counter["depth"] if counter else 0) + mark
-            waiting += [(c, counter, keep or x.tag == "pre") for c in reversed(x.children)]
+            elif x.tag in ("optgroup", "option") and x.attrs.get("label"):
+                page.write(x.attrs["label"])
+                page.end_line()
+                if x.tag == "option":
+                    continue  # the label is shown instead of the text
+            waiting += [(c, counter, keep or x.tag in KEPT) for c in reversed(x.children)]
     return page.text()
 
 
@@ -241,8 +300,8 @@ def extract(pages: DataFrame) -> DataFrame:
     All visible text is kept. Blocks stand on lines of their own, paragraphs,
     headings, lists and tables with an empty line around them; list items have
     their mark or number; table cells are aligned in columns. Scripts, styles,
-    hidden elements and comments are left out. End tags that authors leave out
-    are implied.
+    hidden elements and comments are left out. Tags that authors leave out are
+    implied, and content that cannot stand in a table is shown before it.
 
     A null html gives an empty text. Rows are independent: repeated rows and
     null ids pass as they are, other columns are not read, and an empty table

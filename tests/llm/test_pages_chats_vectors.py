@@ -122,6 +122,29 @@ def test_head_ends_where_its_content_ends():
         assert html_text.visible_text("<html><head><title>T</title>" + page) == "Hello"
 
 
+def test_text_in_loose_parts_of_tables_is_shown():
+    shown = {
+        "<table><td>x<td>y": "x  y",
+        "<table><tbody><td>x<tr><td>y</table>": "x\ny",
+        "<table><form><tr><td>x</td></tr></form><tr><td>y</table>z": "x\ny\n\nz",
+        "<p>a</p><table><tr>b<td>x</td><div>c</div></tr><tbody>d<tr><td>y</table>": "a\n\nb\nc\nd\n\nx\ny",
+        "<table><tr><td><table><td>in</table>ner<td>x</table>": "in   x\n\nner",
+        "<table><div>a<table><tr><td>x</table>": "a\n\nx",
+        "<table><colgroup><col>a<tr><td>x</table>": "a\n\nx",
+    }
+    assert {page: html_text.visible_text(page) for page in shown} == shown
+
+
+def test_text_of_fields_formulas_and_drawings_is_shown():
+    shown = {
+        "a<textarea>b\n  c</textarea>d": "a\nb\n  c\nd",
+        "<select><optgroup label=g><option>a<option label=b>no</select>": "g\na\nb",
+        "so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>": "so x=1",
+        "<svg><title>no</title><defs/><path d=''/><text>Jan</text><text>Feb</text></svg>end": "Jan\nFeb\nend",
+    }
+    assert {page: html_text.visible_text(page) for page in shown} == shown
+
+
 def test_visible_text_of_odd_pages(spark):
     deep = "<div>" * 5000 + "deep" + "</div>" * 5000
     pages = [(1, None), (2, ""), (3, "plain"), (None, "<p>x"), (5, deep), (6, "<pre>a\n  b</pre>"), (7, "</p></div>x<td>y"), (8, "<table><tr><td rowspan=2>a<td>b<tr><td>c</table>")]
