@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -266,6 +267,27 @@ def test_license_notices_and_inheritance(spark):
     }
 
 
+def test_whole_licences_and_wrapped_headers(spark):
+    code = "\n" + "\n".join(f"value{i} = call{i}(name{i})" for i in range(200))
+    wrap = lambda text, mark: "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, 70))
+    long, want = license_scan.long_templates(), {}
+    files = {}
+    for i, (name, text) in enumerate(long):
+        files[f"{i}/LICENSE"] = "Copyright (c) 2020 Some Holder\n\n" + text
+        want[f"{i}/LICENSE"] = want[f"{i}/x.py"] = name
+        files[f"{i}/x.py"] = code
+    for name, words in license_scan.GNU_NAMES.items():
+        for mark in ("#", "//", " *"):
+            files[f"{name}{mark[-1:]}"] = "/*\n" * (mark == " *") + wrap(license_scan.GNU.format(*words), mark) + "\n */" * (mark == " *") + "\n" + code
+            want[f"{name}{mark[-1:]}"] = name
+        files[f"{name}.line"], want[f"{name}.line"] = license_scan.GNU.format(*words) + code, name
+        files[f"{name}.full"], want[f"{name}.full"] = "# Copyright 2020 Some Holder\n" + wrap((license_scan.GNU + license_scan.GNU_REST).format(*words), "#") + code, name
+    files["mit"], want["mit"] = " ".join(dict(long)["MIT"].split("\n\n")[1].split()) + code, "MIT"
+    files["none"], want["none"] = code, None
+    got = {r["path"]: r["license"] for r in license_scan.scan(spark.createDataFrame([*files.items()], "path string, text string")).collect()}
+    assert got == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for made in (
