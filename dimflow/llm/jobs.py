@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import dimflow
-from dimflow.llm import byte_bpe, html_text, line_dedup, ngram_join, quality_cascade, source_mix, vector_search, warc_archive
+from dimflow.llm import byte_bpe, decontaminate, html_text, lexical_search, line_dedup, ngram_join, quality_cascade, source_mix, vector_search, warc_archive
 from dimflow.session import job_dir, new_run_id
 from dimflow.sources.tables import table_path
 
@@ -71,3 +71,22 @@ def text_of_pages(spark: SparkSession, tables: str) -> DataFrame:
 def dedup_document_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that repeat or resemble an earlier one."""
     return line_dedup.dedup_lines(_table(spark, tables, "documents")).select("doc_id", "text", "removed")
+
+
+def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.rank(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document stands word for word in the benchmark."""
+    found = decontaminate.find_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), keep=["doc_id"])
+    return found.select(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("overlap.items", ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"),
+        "overlap.passages",
+    )
