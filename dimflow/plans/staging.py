@@ -9,14 +9,17 @@ broadcasts a size-checked lookup side or salts the hot codes.
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions import mapping as m
+from dimflow.functions.dialect import run_query, translate
 from dimflow.operators.joins import lookup_join, prefixed
 from dimflow.operators.router import route_long
 from dimflow.operators.sequence import with_sequence
+from dimflow.plans.lob_dim import DEFAULT_RUN_TS
 from dimflow.session import job_dir, new_run_id, prepare
 from dimflow.sinks.snapshots import write_side_table
 from dimflow.sources.tables import read_path, read_table
@@ -237,6 +240,30 @@ FROM stg_cust_mstr s LEFT JOIN (SELECT FINC_LOB_CD, FINC_LOB_CD_SK, FINC_LOB_NM
 """
 
 
+LATEST_CUSTOMERS_OVERRIDE = (
+    "SELECT CUST_ID, LOWER(CUST_STAT_CD) STAT, TRIM(BOTH '0' FROM FNCL_LOB_ID) CODE, INDEX(FNCL_LOB_ID, 'X') X_POS, "
+    "CHAR_LENGTH(CUST_NM) NM_LEN, ZEROIFNULL(CR_LMT_AMT) LMT, NULLIFZERO(CR_LMT_AMT) LMT_NZ, TO_CHAR(LOAD_TS, 'YYYYMM') LOAD_MON, "
+    "CURRENT_DATE RUN_DT FROM stg_cust_mstr WHERE LOAD_TS >= $$LOAD_FROM "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY CUST_ID ORDER BY LOAD_TS DESC, BATCH_ID DESC) = 1"
+)
+
+
+def source_sql_dialect(spark: SparkSession, tables: str, run_time=DEFAULT_RUN_TS) -> DataFrame:
+    """Customers' latest rows by a query in the old warehouse's dialect, run as it stands, and the run date."""
+    prepare(spark)
+    parameters = {"LOAD_FROM": dt.datetime(2025, 1, 1)}
+    rows = run_query(spark, LATEST_CUSTOMERS_OVERRIDE, {"stg_cust_mstr": _stg(spark, tables)}, run_time, parameters)
+    return rows.withColumn("SYS_DT", F.expr(translate("SYSDATE", run_time)).cast("date"))
+
+
+SOURCE_SQL_DIALECT_SQL = f"""
+SELECT CUST_ID, lower(CUST_STAT_CD), trim(FNCL_LOB_ID, '0'), instr(FNCL_LOB_ID, 'X'), length(CUST_NM), coalesce(CR_LMT_AMT, 0),
+  nullif(CR_LMT_AMT, 0), strftime(LOAD_TS, '%Y%m'), DATE '{DEFAULT_RUN_TS:%Y-%m-%d}', DATE '{DEFAULT_RUN_TS:%Y-%m-%d}'
+FROM stg_cust_mstr WHERE LOAD_TS >= TIMESTAMP '2025-01-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY CUST_ID ORDER BY LOAD_TS DESC, BATCH_ID DESC) = 1
+"""
+
+
 def unconnected_lookup(probe: DataFrame, call_arg: Column, lookup: DataFrame, key: str, ret: str,
                        out: str) -> DataFrame:
     """``:LKP.name(arg)`` as a join: one returned port, smallest on multiple matches.
@@ -676,7 +703,9 @@ def delimited_file_roundtrip(spark: SparkSession, tables: str) -> DataFrame:
 
     prepare(spark)
     path = job_dir(spark, "delimited_file_roundtrip", new_run_id())
-    write_delimited(_stg(spark, tables), path)
+    feed = _stg(spark, tables)
+    # One file a task; a feed that is read by one task is dealt out first.
+    write_delimited(feed if feed.rdd.getNumPartitions() > 1 else feed.repartition(4), path)
     return read_delimited(spark, path, STG_CUST_MSTR)
 
 

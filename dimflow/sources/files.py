@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 # Rows after which a delimited file is closed and another begun.
 ROWS_PER_FILE = 500_000
 
@@ -58,6 +57,84 @@ def read_delimited(spark: SparkSession, path: str, schema: str,
     return spark.read.options(**options.spark_options(), multiLine="true").schema(schema).csv(path)
 
 
+def read_delimited_after(spark: SparkSession, path: str, schema: str, skip_rows: int | None = 0,
+                         options: DelimitedOptions = DelimitedOptions()) -> DataFrame:
+    """Read delimited files whose first ``skip_rows`` lines are free text.
+
+    Exactly these lines of every file are skipped, whatever quotes and
+    delimiters they hold; None and 0 skip nothing. ``options.header`` has no
+    effect. Files are split for reading, also inside quoted line breaks.
+    Blank lines between records are passed over, as Spark does. Quotes inside
+    texts must be escaped, and the encoding must use the same byte as ASCII
+    for line feeds.
+    """
+    record = F.regexp_replace("record", "\r$", "")
+    parsed = F.from_csv(record, schema, {**options.spark_options(), "header": "false"})
+    return _records(spark, path, skip_rows or 0, options).where(record != "").select(parsed.alias("row")).select("row.*")
+
+
+def _records(spark: SparkSession, path: str, skip_rows: int, options: DelimitedOptions) -> DataFrame:
+    """One row per record: lines put together where a quoted text holds line breaks.
+
+    A block is the part of a file that one task reads. A first pass counts the
+    lines and quotes of every block. From these follow how many of its lines
+    are still to be skipped, whether it begins inside a quoted text, and in
+    which block the record began that runs into it.
+    """
+    value = F.col("value") if options.encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), options.encoding)
+    escaped = "" if options.escape == options.quote else f"\\Q{options.escape}\\E.|"
+    quotes = F.length(F.regexp_replace("value", f"{escaped}[^\\Q{options.quote}\\E]", ""))
+    block = ["file", "start", "size"]
+    lines = (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("_metadata.file_block_length").alias("size"),
+            F.monotonically_increasing_id().alias("place"),
+            value.alias("value"),
+        )
+        .withColumn("odd", F.when(F.contains("value", F.lit(options.quote)), quotes % 2).otherwise(0))
+    )
+    in_block = Window.partitionBy(*block).orderBy("place")
+    numbered = lines.withColumn("line", F.row_number().over(in_block))
+
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda column: F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    blocks = lines.groupBy(*block).agg(
+        F.count("*").alias("lines"),
+        F.sum("odd").alias("quotes"),
+        (F.min(F.when(F.col("odd") == 1, F.col("place"))) < F.max("place")).alias("ends_text"),
+    )
+    blocks = blocks.withColumn("skipped", F.greatest(F.lit(0), F.least(F.lit(skip_rows) - before("lines"), "lines")))
+    if skip_rows:
+        first = numbered.where(F.col("line") <= skip_rows).select(*block, "line", "odd")
+        free_text = first.join(blocks, block).where("line <= skipped").groupBy(*block).agg(F.sum("odd").alias("free_quotes"))
+        blocks = blocks.join(free_text, block, "left").withColumn("quotes", F.col("quotes") - F.coalesce("free_quotes", F.lit(0)))
+    blocks = blocks.withColumn("inside", before("quotes") % 2)
+    has_start = F.when(F.col("inside") == 0, F.col("lines") > F.col("skipped")).otherwise(F.coalesce("ends_text", F.lit(False)))
+    began = F.last(F.when(has_start, F.col("start")), ignorenulls=True).over(earlier)
+    blocks = blocks.select(*block, "skipped", "inside", began.alias("began"))
+
+    # Both passes must cut the files alike; a block that the first one lacks is an error.
+    known = F.when(F.col("skipped").isNull(), F.raise_error(F.lit("a file was split in another way on its second reading"))).otherwise(F.col("skipped"))
+    so_far = F.coalesce(F.sum("odd").over(in_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = (
+        numbered.join(blocks, block, "left")
+        .where(F.col("line") > known)
+        .withColumn("begins", ((F.col("inside") + so_far) % 2 == 0).cast("int"))
+        .withColumn("record", F.sum("begins").over(in_block))
+        .withColumn("records", F.sum("begins").over(Window.partitionBy(*block)))
+    )
+    # The last record of a block has the number 0, as have the lines that continue it in later blocks.
+    home = F.when(F.col("record") == 0, F.col("began")).otherwise(F.col("start"))
+    number = F.when(F.col("record") == F.col("records"), 0).otherwise(F.col("record"))
+    pieces = F.array_sort(F.collect_list(F.struct("start", "line", "value")))
+    return rows.groupBy("file", home.alias("home"), number.alias("number")).agg(
+        F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("record")
+    )
+
+
 @dataclass(frozen=True)
 class FixedField:
     name: str

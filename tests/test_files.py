@@ -3,7 +3,7 @@
 import datetime as dt
 import decimal
 
-from dimflow.sources.files import DelimitedOptions, FixedField, read_delimited, read_fixed_width, write_delimited, write_fixed_width
+from dimflow.sources.files import DelimitedOptions, FixedField, read_delimited, read_delimited_after, read_fixed_width, write_delimited, write_fixed_width
 from dimflow.sources.tables import STG_CUST_MSTR
 
 
@@ -48,3 +48,25 @@ def test_fixed_width_cuts_and_nulls(spark, tmp_path):
     write_fixed_width(df, path, fields)
     got = sorted(map(tuple, read_fixed_width(spark, path, fields).collect()), key=str)
     assert got == sorted([(1, "abcde"), (22, None), (None, "é x"), (4, None)], key=str)
+
+
+def test_first_lines_are_skipped_in_split_files(spark, tmp_path):
+    # Made-up free text with an unpaired quote before texts that hold line breaks.
+    texts = ["a\nb", "\r\n", "\n\n", 'say "x"\n, then', "c\rd", "e\r", "", None, "*", "\\", 'f\\"', "x,\n" * 40, "é"]
+    rows = [(i, texts[i * 7 % len(texts)]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, s string")
+    options = DelimitedOptions(header=False)
+    for skip in (None, 3):
+        path = tmp_path / f"skip{skip}"
+        write_delimited(df.repartition(3), f"{path}/data", options)
+        free = 'delivered, "late\n\n1,2 "" \\" ;\n'
+        for i, file in enumerate(sorted(path.glob("data/*.csv"))):
+            (path / f"in{i}").mkdir()
+            (path / f"in{i}" / "part.csv").write_bytes((free.encode() if skip else b"") + file.read_bytes())
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+        try:
+            got = read_delimited_after(spark, f"{path}/in*", "k int, s string", skip).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert sorted(map(tuple, got)) == sorted((k, None if s == "*" else s) for k, s in rows)
