@@ -7,7 +7,7 @@ of its latest load; every catalog and lineage job reads the live catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.functions.types import numeric_text_fits, spark_type_name
@@ -55,9 +55,15 @@ class LiveCatalog:
         )
 
     def connectors(self) -> DataFrame:
-        conns = read_table(self.spark, self.tables, "cat_connectors").distinct()
+        return self._of_live_mappings("cat_connectors")
+
+    def parameters(self) -> DataFrame:
+        return self._of_live_mappings("cat_parameters")
+
+    def _of_live_mappings(self, name: str) -> DataFrame:
+        rows = read_table(self.spark, self.tables, name).distinct()
         live = self.loads.where(F.col("_is_mapping")).select(F.col("_scope_key").alias("_mk"), F.col("live_load_id").alias("_ml"))
-        return conns.join(live, (F.col("mapping_key") == F.col("_mk")) & (F.col("load_id") == F.col("_ml"))).drop(
+        return rows.join(live, (F.col("mapping_key") == F.col("_mk")) & (F.col("load_id") == F.col("_ml"))).drop(
             "_mk", "_ml"
         )
 
@@ -208,18 +214,19 @@ def cast_reject_bad(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def aggregator_port_class() -> Column:
+    """GROUPBY, AGGREGATE or nothing, by an aggregator port's type and expression."""
+    ptype = F.upper(F.coalesce(F.col("port_type"), F.lit("")))
+    expr = F.upper(F.coalesce(F.col("expression"), F.lit("")))
+    return F.when(ptype.contains("INPUT"), "GROUPBY").when(expr.rlike(r"(COUNT|SUM|AVG|MAX|MIN)\("), "AGGREGATE").otherwise("")
+
+
 def cat_agg_port_class(spark: SparkSession, tables: str) -> DataFrame:
     """GROUPBY / AGGREGATE class of each live aggregator port, as the extractor infers it."""
     cat = LiveCatalog(spark, tables)
     aggs = cat.instances.where(F.col("instance_type") == "Aggregator").select(F.col("instance_key").alias("_ik")).distinct()
     ports = lookup_join(cat.ports(), aggs, "instance_key", "_ik", "left_semi")
-    ptype = F.upper(F.coalesce(F.col("port_type"), F.lit("")))
-    expr = F.upper(F.coalesce(F.col("expression"), F.lit("")))
-    is_agg = expr.rlike(r"(COUNT|SUM|AVG|MAX|MIN)\(")
-    return ports.select(
-        "port_key",
-        F.when(ptype.contains("INPUT"), "GROUPBY").when(is_agg, "AGGREGATE").otherwise("").alias("port_class"),
-    ).distinct()
+    return ports.select("port_key", aggregator_port_class().alias("port_class")).distinct()
 
 
 CAT_AGG_PORT_CLASS_SQL = f"""

@@ -7,7 +7,9 @@ are plain DataFrames, so everything after parsing is joins and groupings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.session import job_dir, new_run_id, prepare
@@ -17,7 +19,7 @@ from dimflow.sources.tables import read_table
 
 
 def checked_docs(spark: SparkSession, tables: str) -> DataFrame:
-    return x.check_documents(read_table(spark, tables, "export_docs"))
+    return x.check_documents(read_table(spark, tables, "export_docs"), count=False)
 
 
 def readable_docs(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,7 +122,8 @@ INVENTORY_ELEMENTS = {
 
 def export_inventory(spark: SparkSession, tables: str) -> DataFrame:
     """Objects each readable document would load, per kind (elements as written)."""
-    docs = readable_docs(spark, tables).select("doc_id", "outline")
+    checked = x.check_documents(read_table(spark, tables, "export_docs"))
+    docs = checked.where(F.col("reason").isNull()).select("doc_id", "outline")
     counts = []
     for kind, elems in INVENTORY_ELEMENTS.items():
         n = sum((F.coalesce(F.col("outline.elements")[e], F.lit(0)) for e in elems), F.lit(0))
@@ -216,48 +219,63 @@ def xml_file_mappings(spark: SparkSession, tables: str) -> DataFrame:
                     n("CONNECTOR").alias("n_connectors"), n("MAPPINGVARIABLE").alias("n_parameters"))
 
 
-def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
-    """Readable export documents as rows of the six catalog tables, with their load id."""
-    from dimflow.sources.tables import column_names
-
+def parsed_folders(docs: DataFrame, load_ids: DataFrame) -> DataFrame:
+    """Every folder of the readable documents with its load id, parsed once and kept."""
     fold = x.folders(x.parse_repositories(docs.join(load_ids, "doc_id")))
-    fold = fold.withColumn("folder_key", F.concat_ws(".", "repo_nm", "folder._NAME"))
-    maps = fold.select("load_id", "folder_key", F.explode("folder.MAPPING").alias("mapping")).withColumn(
+    return fold.withColumn("folder_key", F.concat_ws(".", "repo_nm", "folder._NAME")).checkpoint(eager=True)
+
+
+def _mappings(fold: DataFrame) -> DataFrame:
+    return fold.select("load_id", "folder_key", F.explode("folder.MAPPING").alias("mapping")).withColumn(
         "mapping_key", F.concat_ws(".", "folder_key", "mapping._NAME"))
+
+
+def catalog_rows(fold: DataFrame) -> dict[str, DataFrame]:
+    """Parsed folders as rows of the catalog tables."""
+    from dimflow.sources.tables import column_names
+
+    maps = _mappings(fold)
     attrs = lambda c: F.transform(F.coalesce(c, F.array()), lambda a: F.struct(a["_NAME"].alias("name"), a["_VALUE"].alias("value")))
     groups = lambda c: F.transform(F.coalesce(c, F.array()), lambda g: F.struct(
         g["_NAME"].alias("name"), g["_TYPE"].alias("group_type"), g["_EXPRESSION"].alias("expression"),
         F.trim(g["_ORDER"]).try_cast("int").alias("order")))
-    trans = maps.select("load_id", "folder_key", "mapping_key", F.posexplode("mapping.TRANSFORMATION").alias("pos", "t"))
-    in_map = trans.select(
-        F.concat_ws(".", "mapping_key", "t._NAME").alias("instance_key"), "mapping_key", "folder_key",
-        F.col("t._NAME").alias("instance_name"), F.col("t._TYPE").alias("instance_type"), F.col("t._NAME").alias("trans_name"),
-        F.col("t._REUSABLE").alias("reusable"), F.col("t._BUSINESSNAME").alias("business_name"), F.lit("MAPPING").alias("scope"),
-        attrs(F.col("t.TABLEATTRIBUTE")).alias("attrs"), groups(F.col("t.GROUP")).alias("groups"), "load_id",
-        F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
-    )
-    # Source and target instances of a mapping come from its INSTANCE elements.
-    n_inside = F.coalesce(F.size("mapping.TRANSFORMATION"), F.lit(0)).alias("n_inside")
-    other = maps.select("load_id", "folder_key", "mapping_key", n_inside, F.posexplode("mapping.INSTANCE").alias("pos", "i")).where(
-        F.upper(F.col("i._TYPE")).isin("SOURCE", "TARGET")).select(
-        F.concat_ws(".", "mapping_key", "i._NAME").alias("instance_key"), "mapping_key", "folder_key",
-        F.col("i._NAME").alias("instance_name"),
-        F.when(F.upper(F.col("i._TYPE")) == "SOURCE", "Source Definition").otherwise("Target Definition").alias("instance_type"),
-        F.coalesce("i._TRANSFORMATION_NAME", "i._NAME").alias("trans_name"), F.lit("NO").alias("reusable"),
-        F.lit(None).cast("string").alias("business_name"), F.lit("MAPPING").alias("scope"),
-        F.array().cast("array<struct<name:string,value:string>>").alias("attrs"),
-        F.array().cast("array<struct<name:string,group_type:string,expression:string,order:int>>").alias("groups"),
-        "load_id", (F.col("pos") + F.greatest("n_inside", F.lit(0))).cast("int").alias("doc_pos"),
-        F.lit(None).cast(in_map.schema["_fields"].dataType).alias("_fields"),
-    )
-    folder_level = fold.select("load_id", "folder_key", F.posexplode("folder.TRANSFORMATION").alias("pos", "t")).select(
-        F.concat_ws(".", "folder_key", "t._NAME").alias("instance_key"), F.lit(None).cast("string").alias("mapping_key"),
-        "folder_key", F.col("t._NAME").alias("instance_name"), F.col("t._TYPE").alias("instance_type"),
-        F.col("t._NAME").alias("trans_name"), F.col("t._REUSABLE").alias("reusable"),
-        F.col("t._BUSINESSNAME").alias("business_name"), F.lit("FOLDER").alias("scope"),
-        attrs(F.col("t.TABLEATTRIBUTE")).alias("attrs"), groups(F.col("t.GROUP")).alias("groups"), "load_id",
-        F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
-    )
+
+    def rows_of(steps: DataFrame, scope: str) -> DataFrame:
+        """Catalog rows of steps with their definition ``t``."""
+        return steps.select(
+            F.concat_ws(".", "mapping_key" if scope == "MAPPING" else "folder_key", "instance_name").alias("instance_key"),
+            "mapping_key", "folder_key", "instance_name", F.coalesce("t._TYPE", "instance_type").alias("instance_type"), "trans_name",
+            "reusable", F.col("t._BUSINESSNAME").alias("business_name"), F.lit(scope).alias("scope"),
+            attrs(F.col("t.TABLEATTRIBUTE")).alias("attrs"), groups(F.col("t.GROUP")).alias("groups"), "load_id",
+            F.col("pos").cast("int").alias("doc_pos"), F.col("t.TRANSFORMFIELD").alias("_fields"),
+        )
+
+    inside = maps.select("load_id", "mapping_key", "folder_key", F.posexplode("mapping.TRANSFORMATION").alias("pos", "t"))
+    shared = fold.select("load_id", "folder_key", F.posexplode("folder.TRANSFORMATION").alias("pos", "t"))
+    n_inside = F.greatest(F.coalesce(F.size("mapping.TRANSFORMATION"), F.lit(0)), F.lit(0)).alias("n_inside")
+    named = maps.select("load_id", "folder_key", "mapping_key", n_inside, F.posexplode("mapping.INSTANCE").alias("place", "i")).select(
+        "load_id", "folder_key", "mapping_key", F.col("i._NAME").alias("instance_name"), F.upper("i._TYPE").alias("role"),
+        F.coalesce("i._TRANSFORMATION_NAME", "i._NAME").alias("trans_name"), F.col("i._TRANSFORMATION_TYPE").alias("instance_type"),
+        (F.col("place") + F.col("n_inside")).alias("place"))
+    is_step = ~F.coalesce(F.col("role").isin("SOURCE", "TARGET"), F.lit(False))
+    steps = named.where(is_step).drop("role")
+    # A step is defined in its mapping or, if reusable, once for the folder; a definition of
+    # an earlier export is left to the live catalog.
+    by_name = lambda defs, scope: defs.select("load_id", scope, F.col("t._NAME").alias("trans_name"), F.col("pos").alias(f"{scope}_pos"), F.col("t").alias(f"{scope}_t"))
+    defined = steps.join(by_name(inside, "mapping_key"), ["load_id", "mapping_key", "trans_name"], "left")
+    own = defined.where("mapping_key_t IS NOT NULL").withColumns(
+        {"t": F.col("mapping_key_t"), "pos": F.col("mapping_key_pos"), "reusable": F.col("mapping_key_t._REUSABLE")})
+    reused = defined.where("mapping_key_t IS NULL").join(by_name(shared, "folder_key"), ["load_id", "folder_key", "trans_name"], "left").withColumns(
+        {"t": F.col("folder_key_t"), "pos": F.col("place"), "reusable": F.lit("YES")})
+    unnamed = inside.withColumn("trans_name", F.col("t._NAME")).join(steps, ["load_id", "mapping_key", "trans_name"], "left_anti").withColumns(
+        {"instance_name": F.col("trans_name"), "instance_type": F.lit(None).cast("string"), "reusable": F.col("t._REUSABLE")})
+    folder_level = rows_of(shared.withColumns({
+        "mapping_key": F.lit(None).cast("string"), "instance_name": F.col("t._NAME"), "trans_name": F.col("t._NAME"),
+        "instance_type": F.lit(None).cast("string"), "reusable": F.col("t._REUSABLE")}), "FOLDER")
+    in_map = rows_of(own, "MAPPING").unionByName(rows_of(reused, "MAPPING")).unionByName(rows_of(unnamed, "MAPPING"))
+    other = rows_of(named.where(~is_step).withColumns({
+        "instance_type": F.when(F.col("role") == "SOURCE", "Source Definition").otherwise("Target Definition"),
+        "pos": F.col("place"), "reusable": F.lit("NO"), "t": F.lit(None).cast(inside.schema["t"].dataType)}), "MAPPING")
     instances = in_map.unionByName(other).unionByName(folder_level)
     ports = instances.select("instance_key", "load_id", F.posexplode("_fields").alias("pos", "p")).select(
         F.concat_ws(".", "instance_key", "p._NAME").alias("port_key"), "instance_key", F.col("p._NAME").alias("port_name"),
@@ -272,6 +290,11 @@ def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
         F.col("c._FROMINSTANCETYPE").alias("from_type"), F.col("c._TOINSTANCE").alias("to_instance"),
         F.col("c._TOFIELD").alias("to_field"), F.col("c._TOINSTANCETYPE").alias("to_type"), "load_id",
     )
+    parameters = maps.select("mapping_key", "load_id", F.posexplode("mapping.MAPPINGVARIABLE").alias("pos", "v")).select(
+        F.concat_ws(".", "mapping_key", "v._NAME").alias("param_key"), "mapping_key", F.col("v._NAME").alias("param_name"),
+        F.col("v._DATATYPE").alias("datatype"), F.col("v._DEFAULTVALUE").alias("default_value"),
+        (F.col("pos") + 1).cast("int").alias("ordinal"), "load_id",
+    )
     fields = None
     for kind, elem, child in (("SOURCE", "SOURCE", "SOURCEFIELD"), ("TARGET", "TARGET", "TARGETFIELD")):
         d = fold.select("load_id", "folder_key", F.explode(f"folder.{elem}").alias("d"))
@@ -297,7 +320,7 @@ def catalog_rows(docs: DataFrame, load_ids: DataFrame) -> dict[str, DataFrame]:
     ).select("workflow_key", F.col("l._FROMTASK").alias("from_task"), F.col("l._TOTASK").alias("to_task"),
              F.col("l._CONDITION").alias("link_condition"), "load_id")
     out = {"cat_instances": instances.drop("_fields"), "cat_ports": ports, "cat_connectors": connectors,
-           "cat_fields": fields, "wf_sessions": sessions, "wf_links": links}
+           "cat_fields": fields, "cat_parameters": parameters, "wf_sessions": sessions, "wf_links": links}
     return {k: v.select(column_names(k)) for k, v in out.items()}
 
 
@@ -320,7 +343,7 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
         "doc_id", (F.col("_m") + F.col("_seq")).alias("load_id"))
     ids = ids.checkpoint(eager=True)
     summary = []
-    new = {name: rows.checkpoint(eager=True) for name, rows in catalog_rows(docs, ids).items()}
+    new = {name: rows.checkpoint(eager=True) for name, rows in catalog_rows(parsed_folders(docs, ids)).items()}
     workflows = new["wf_sessions"].select("workflow_key", "load_id").unionByName(new["wf_links"].select("workflow_key", "load_id"))
     replaced = {"wf_sessions": ("session_key", new["wf_sessions"]), "wf_links": ("workflow_key", workflows)}
     for name, rows in new.items():
@@ -341,3 +364,58 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
 def export_catalog_load(spark: SparkSession, tables: str) -> DataFrame:
     """Whole parser job: export documents into the catalog's tables, upserted as new loads."""
     return run_catalog_load(spark, tables, job_dir(spark, "export_catalog_load", new_run_id()))
+
+
+def newest_definitions(fold: DataFrame, docs: DataFrame) -> DataFrame:
+    """The two newest documents that define a mapping, for mappings with two or more."""
+    defined = _mappings(fold).select("mapping_key", F.col("load_id").alias("doc_id")).distinct().join(docs.select("doc_id", "exported_at"), "doc_id")
+    newest_first = Window.partitionBy("mapping_key").orderBy(F.desc("exported_at"), F.desc("doc_id"))
+    two = defined.withColumn("age", F.row_number().over(newest_first)).where("age <= 2")
+    both = two.groupBy("mapping_key").agg(F.max_by("doc_id", -F.col("age")).alias("newest"), F.count("*").alias("n")).where("n = 2")
+    return two.join(both, "mapping_key").select("mapping_key", "doc_id", "newest")
+
+
+def mapping_objects(rows: dict[str, DataFrame]) -> DataFrame:
+    """Steps, ports, parameters and connectors of every mapping with a digest of their values."""
+    digest = lambda *values: F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256).alias("digest")
+    as_set = lambda c: F.array_sort(F.array_distinct(c)).alias(c)
+    steps = rows["cat_instances"].where(F.col("mapping_key").isNotNull())
+    names = steps.select("load_id", "instance_key", "mapping_key", "instance_name").distinct()
+    ports = rows["cat_ports"].join(names, ["load_id", "instance_key"])
+    values = ["port_type", "datatype", "precision", "scale", "default_value", "expression", "group_name", "ref_field"]
+    link = F.concat("from_instance", F.lit("."), "from_field", F.lit("->"), "to_instance", F.lit("."), "to_field")
+    parts = [
+        (steps, "STEP", F.col("instance_name"), digest("instance_type", as_set("attrs"), as_set("groups"))),
+        (ports, "PORT", F.concat_ws(".", "instance_name", "port_name"), digest(*values)),
+        (rows["cat_parameters"], "PARAMETER", F.col("param_name"), digest("datatype", "default_value")),
+        (rows["cat_connectors"], "CONNECTOR", link, F.lit("").alias("digest")),
+    ]
+    each = [
+        part.select("mapping_key", F.col("load_id").alias("doc_id"), F.lit(kind).alias("kind"), key.alias("object_key"), values)
+        for part, kind, key, values in parts
+    ]
+    return reduce(DataFrame.unionByName, each)
+
+
+def mapping_changes(docs: DataFrame) -> DataFrame:
+    """What differs between the two newest definitions of every mapping.
+
+    ``docs`` are readable documents. An object is compared by the set of its
+    values, so order and repeats make no difference; a reusable step counts
+    with its definition, wherever that stands.
+    """
+    fold = parsed_folders(docs, docs.select("doc_id", F.col("doc_id").alias("load_id")))
+    objects = mapping_objects(catalog_rows(fold)).join(newest_definitions(fold, docs), ["mapping_key", "doc_id"])
+    is_new = F.col("doc_id") == F.col("newest")
+    values = lambda side: F.array_sort(F.collect_set(F.when(side, F.col("digest"))))
+    compared = objects.groupBy("mapping_key", "kind", "object_key", "newest").agg(values(is_new).alias("now"), values(~is_new).alias("before"))
+    change = F.when(F.size("before") == 0, "ADDED").when(F.size("now") == 0, "REMOVED").otherwise("CHANGED")
+    return compared.where("now <> before").select("mapping_key", "kind", "object_key", change.alias("change"), F.col("newest").alias("doc_id"))
+
+
+def export_mapping_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Changes of every mapping that was exported again, against its export before."""
+    prepare(spark)
+    docs = read_table(spark, tables, "export_docs").unionByName(read_table(spark, tables, "export_reloads"))
+    readable = x.check_documents(docs, count=False).where(F.col("reason").isNull())
+    return mapping_changes(readable.select("doc_id", "exported_at", "xml_text", "outline"))

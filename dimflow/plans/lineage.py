@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.operators.graph import dependency_levels, path_closure
-from dimflow.plans.catalog import LiveCatalog
+from dimflow.plans.catalog import LiveCatalog, aggregator_port_class
 from dimflow.session import job_dir, new_run_id, prepare
 from dimflow.sources.tables import read_table
 
@@ -85,7 +85,9 @@ class Lineage:
 
         def endpoint(prefix: str) -> tuple[Column, Column, Column]:
             cls = F.coalesce(type_class(F.col(f"{prefix}_type")), type_class(F.col(f"{prefix}_itype")), F.lit("TRANSFORMATION"))
-            obj = F.coalesce(F.col(f"{prefix}_tn"), F.col(f"{prefix}_instance"))
+            # A port belongs to its instance, also where several are made of one reusable definition.
+            instance = F.col(f"{prefix}_instance")
+            obj = F.when(cls == "TRANSFORMATION", instance).otherwise(F.coalesce(F.col(f"{prefix}_tn"), instance))
             field = F.col(f"{prefix}_field")
             ident = (
                 F.when(cls == "TRANSFORMATION", F.concat_ws(".", F.col("mapping_key"), obj, field))
@@ -288,28 +290,26 @@ def lin_qualifier_sources(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("mapping_key", "qualifier", F.coalesce(F.col("sources"), F.array().cast("array<string>")).alias("sources"))
 
 
-def cat_reusable_fill(spark: SparkSession, tables: str) -> DataFrame:
-    """Reusable instances without inline ports take their folder-level definition's ports."""
-    cat = LiveCatalog(spark, tables)
+def reusable_ports(cat: LiveCatalog) -> tuple[DataFrame, DataFrame]:
+    """Ports of reusable steps: their own, and for steps without any those of the folder-level definition."""
     ports = cat.ports()
-    cols = ["instance_key", "port_key", "port_name", "port_type", "datatype", "ordinal"]
     reusable = cat.instances.where(F.col("mapping_key").isNotNull() & (F.col("reusable") == "YES")).select(
         "instance_key", "folder_key", "trans_name"
     ).distinct()
-    inline = ports.join(reusable.select(F.col("instance_key").alias("_ik")).distinct(), F.col("instance_key") == F.col("_ik"), "left_semi")
-    inline_out = inline.select(*cols, F.lit("INLINE").alias("origin"))
-    has_ports = inline.select(F.col("instance_key").alias("_hk")).distinct()
-    bare = reusable.join(has_ports, reusable.instance_key == has_ports._hk, "left_anti")
+    inline = ports.join(reusable.select("instance_key"), "instance_key", "left_semi")
+    bare = reusable.join(inline.select("instance_key").distinct(), "instance_key", "left_anti")
     defs = cat.instances.where(F.col("mapping_key").isNull()).select(
-        F.col("instance_key").alias("_dk"), F.col("folder_key").alias("_df"), F.col("instance_name").alias("_dn")
+        F.col("instance_key").alias("_dk"), "folder_key", F.col("instance_name").alias("trans_name")
     ).distinct()
-    matched = bare.join(defs, (bare.folder_key == defs._df) & (bare.trans_name == defs._dn))
-    def_ports = ports.select(F.col("instance_key").alias("_pk"), "port_name", "port_type", "datatype", "ordinal")
-    filled = matched.join(def_ports, matched._dk == def_ports._pk).select(
-        "instance_key", F.concat_ws(".", "instance_key", "port_name").alias("port_key"), "port_name", "port_type",
-        "datatype", "ordinal", F.lit("FOLDER").alias("origin"),
-    )
-    return inline_out.unionByName(filled)
+    filled = bare.join(defs, ["folder_key", "trans_name"]).join(ports.withColumnRenamed("instance_key", "_dk"), "_dk")
+    return inline, filled.withColumn("port_key", F.concat_ws(".", "instance_key", "port_name")).select(ports.columns)
+
+
+def cat_reusable_fill(spark: SparkSession, tables: str) -> DataFrame:
+    """Reusable instances without inline ports take their folder-level definition's ports."""
+    cols = ["instance_key", "port_key", "port_name", "port_type", "datatype", "ordinal"]
+    inline, filled = reusable_ports(LiveCatalog(spark, tables))
+    return inline.select(*cols, F.lit("INLINE").alias("origin")).unionByName(filled.select(*cols, F.lit("FOLDER").alias("origin")))
 
 
 def field_lineage(edges: DataFrame) -> DataFrame:
@@ -639,11 +639,16 @@ def mapping_records(lin: Lineage) -> DataFrame:
     inst = lin.instances.where(F.col("mapping_key").isNotNull())
     props = properties_wide(inst).drop("instance_type")
     edges_in = lin.router_edges().groupBy(F.col("to_port_key").alias("_to")).agg(F.min("in_name").alias("_in"))
-    ports = lin.ports.join(edges_in, F.col("port_key") == F.col("_to"), "left")
+    _, shared = reusable_ports(lin.cat)
+    aggregators = inst.where("instance_type = 'Aggregator'").select("instance_key", F.lit(True).alias("_agg")).distinct()
+    ports = (
+        lin.ports.unionByName(shared).join(edges_in, F.col("port_key") == F.col("_to"), "left").join(aggregators, "instance_key", "left")
+    )
     ref = F.coalesce(F.when(F.col("ref_field") != "", F.col("ref_field")), F.col("_in"))
     fields = ports.groupBy("instance_key").agg(F.array_sort(F.collect_list(F.struct(
         F.col("ordinal"), F.col("port_name").alias("name"), "datatype", "expression", "port_type",
         F.col("group_name").alias("group"), ref.alias("ref_field"),
+        F.when(F.col("_agg"), aggregator_port_class()).alias("port_class"),
     ))).alias("fields"))
     levels = step_levels(lin)
     steps = (
@@ -663,13 +668,18 @@ def mapping_records(lin: Lineage) -> DataFrame:
     used = lin_used_definitions_from(lin).groupBy("mapping_key").agg(
         F.array_sort(F.collect_list(F.struct("object_kind", "object_name", "db_type", "fields"))).alias("_defs")
     )
-    out = pipeline.join(lineage_rows, "mapping_key", "left").join(used, "mapping_key", "left")
+    parameters = lin.cat.parameters().groupBy("mapping_key").agg(F.array_sort(F.collect_list(
+        F.struct("ordinal", F.col("param_name").alias("name"), "datatype", "default_value"))).alias("parameters"))
+    out = (
+        pipeline.join(lineage_rows, "mapping_key", "left").join(used, "mapping_key", "left").join(parameters, "mapping_key", "left")
+    )
     return out.select(
         "mapping_key",
         F.filter("_defs", lambda d: d["object_kind"] == "SOURCE").alias("sources"),
         F.filter("_defs", lambda d: d["object_kind"] == "TARGET").alias("targets"),
         F.transform("pipeline", lambda s: s.dropFields("_order")).alias("pipeline"),
         F.coalesce("field_lineage", F.array()).alias("field_lineage"),
+        F.coalesce("parameters", F.array()).alias("parameters"),
     )
 
 

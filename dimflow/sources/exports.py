@@ -70,8 +70,8 @@ POWERMART_SCHEMA = "REPOSITORY " + _arr(f"_NAME:string,_VERSION:string,_DATABASE
 _XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"}
 
 
-def outline(xml: Column) -> Column:
-    """Root element and number of elements by name; null for a text that is no well-formed XML.
+def outline(xml: Column, count: bool = True) -> Column:
+    """Root element and, unless not wanted, number of elements by name; null for a text that is no well-formed XML.
 
     Spark's own XML functions tell neither the root's name nor text after the
     root, so a parser reads each text once. The result is marked as not
@@ -85,6 +85,8 @@ def outline(xml: Column) -> Column:
 
         def start(name, _):
             elements[name] = elements.get(name, 0) + 1
+            if not count:  # the parser goes on without calling back
+                parser.StartElementHandler = None
 
         parser = expat.ParserCreate()
         parser.StartElementHandler = start
@@ -97,7 +99,7 @@ def outline(xml: Column) -> Column:
     return F.udf(read, "root string, elements map<string,int>").asNondeterministic()(xml)
 
 
-def check_documents(docs: DataFrame) -> DataFrame:
+def check_documents(docs: DataFrame, count: bool = True) -> DataFrame:
     """Add ``outline`` and ``reason``: NULL_TEXT, MALFORMED, BAD_ROOT, or null for a readable document."""
     xml = F.col("xml_text")
     reason = (
@@ -105,7 +107,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
         .when(F.col("outline").isNull(), F.lit("MALFORMED"))
         .when(~F.col("outline.root").isin("POWERMART", "REPOSITORY"), F.lit("BAD_ROOT"))
     )
-    return docs.withColumn("outline", outline(xml)).withColumn("reason", reason)
+    return docs.withColumn("outline", outline(xml, count)).withColumn("reason", reason)
 
 
 def parse_repositories(docs: DataFrame) -> DataFrame:

@@ -74,15 +74,21 @@ WF_SESSIONS = (
 
 WF_LINKS = "workflow_key string, from_task string, to_task string, link_condition string, load_id bigint"
 
+CAT_PARAMETERS = (
+    "param_key string, mapping_key string, param_name string, datatype string, default_value string, ordinal int, load_id bigint"
+)
+
 SCHEMAS = {
     "stg_cust_mstr": STG_CUST_MSTR,
     "finc_lob_dim_v1": FINC_LOB_DIM_V1,
     "finc_lob_dim": FINC_LOB_DIM,
     "export_docs": EXPORT_DOCS,
+    "export_reloads": EXPORT_DOCS,
     "cat_instances": CAT_INSTANCES,
     "cat_ports": CAT_PORTS,
     "cat_connectors": CAT_CONNECTORS,
     "cat_fields": CAT_FIELDS,
+    "cat_parameters": CAT_PARAMETERS,
     "wf_sessions": WF_SESSIONS,
     "wf_links": WF_LINKS,
 }
