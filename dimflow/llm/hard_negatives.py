@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm.ranking import first_rows
+from dimflow.llm.shards import count_shards, matrix, meet, questions
 from dimflow.llm.store import stored
 
-# Rows that one task indexes at a time, at most about; small tables are spread
-# over the cores in shards of no fewer than LEAST rows.
-SHARD = 1 << 16
-LEAST = 1 << 12
 # A cell holds about this many rows; the centres of each half are fitted on at
 # most FIT_ROWS rows of the shard.
 CELL_ROWS = 256
@@ -108,9 +105,10 @@ class Window:
 class Shard:
     """Some rows with their index; answers anchors one by one."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+    def __init__(self, rows: pa.Table):
+        ids, labels = rows.column("vec_id").to_numpy(), rows.column("label").to_numpy()
         _, once = np.unique(ids, return_index=True)
-        self.index = MultiIndex(vectors[once])
+        self.index = MultiIndex(matrix(rows.column("vector"))[once])
         self.ids, self.labels = ids[once][self.index.order], labels[once][self.index.order]
 
     def fill(self, query: np.ndarray, wanted: np.ndarray, windows: list[Window]) -> None:
@@ -142,34 +140,16 @@ FOUND = pa.schema([(name, pa.int64()) for name in ("anchor_id", "positive_id", "
 
 
 def _search(batches: Iterator[pa.RecordBatch], positives: int, negatives: int, share: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    """Rows of a shard come first, then its anchors, which are answered as they are read."""
-    place, rows, shard = None, [], None
-    for batch in batches:
-        length, number, is_anchor = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        change = np.flatnonzero((np.diff(length) != 0) | (np.diff(number) != 0) | (np.diff(is_anchor.astype(int)) != 0)) + 1
-        for a, b in zip([0, *change], [*change, len(batch)], strict=True):
-            if a == b:
-                continue
-            part = batch.slice(a, b - a)
-            if place != (length[a], number[a]):
-                place, rows, shard = (length[a], number[a]), [], None
-            ids, labels = (part.column(i).to_numpy() for i in (3, 4))
-            vectors = part.column(5).flatten().to_numpy().astype(float).reshape(b - a, length[a])
-            if not is_anchor[a]:
-                rows.append((ids, labels, vectors))
-                continue
-            if shard is None and rows:
-                shard, rows = Shard(*(np.concatenate(x) for x in zip(*rows, strict=True))), []
-            if shard is None:
-                continue
-            found = []
-            for anchor, label, query, known in zip(ids.tolist(), labels.tolist(), vectors, part.column(6).to_pylist(), strict=True):
-                if known is None:
-                    found += shard.positives(anchor, label, query, positives)
-                else:
-                    found += shard.negatives(anchor, label, query, known, negatives, share)
-            if found:
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], FOUND)
+    for shard, part in questions(batches, Shard):
+        found = []
+        asked = (part.column(c).to_pylist() for c in ("vec_id", "label", "known"))
+        for anchor, label, known, query in zip(*asked, matrix(part.column("vector")), strict=True):
+            if known is None:
+                found += shard.positives(anchor, label, query, positives)
+            else:
+                found += shard.negatives(anchor, label, query, known, negatives, share)
+        if found:
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], FOUND)
 
 
 def mine(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 10, share: tuple[int, int] = (30, 90), scale: int = 256) -> DataFrame:
@@ -205,27 +185,18 @@ def mine(vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int
         ),
         "hard_negative_rows",
     )
-    total = rows.count()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, -(-total // SHARD), min(cores, -(-total // LEAST)))
-    known_type = "array<struct<vec_id: long, score: long>>"
-    columns = [F.size("vector").alias("length"), "shard", "is_anchor", "vec_id", "label", "vector", "known"]
-    dealt = rows.withColumns(
-        {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), "is_anchor": F.lit(False), "known": F.lit(None).cast(known_type)}
-    ).select(*columns)
+    shards = count_shards(rows, rows.count())
+    unknown = F.lit(None).cast("array<struct<vec_id: long, score: long>>")
+    columns = ["vec_id", "label", "vector", "known"]
+    indexed = rows.withColumn("known", unknown).select(*columns)
     asking = rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
 
     def search(asked: DataFrame) -> DataFrame:
-        sent = asked.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "is_anchor": F.lit(True)}).select(*columns)
-        return (
-            dealt.unionAll(sent)
-            .repartition(shards, "length", "shard")
-            .sortWithinPartitions("length", "shard", "is_anchor", "vec_id", "label", "vector")
-            .mapInArrow(partial(_search, positives=positives, negatives=negatives, share=share), ", ".join(f"{name} long" for name in FOUND.names))
-        )
+        find = partial(_search, positives=positives, negatives=negatives, share=share)
+        return meet(indexed, asked.select(*columns), shards).mapInArrow(find, ", ".join(f"{name} long" for name in FOUND.names))
 
     nearest_first = [F.desc("score"), F.asc("vec_id")]
-    near = first_rows(search(asking.withColumn("known", F.lit(None).cast(known_type))), ["anchor_id"], nearest_first, positives)
+    near = first_rows(search(asking.withColumn("known", unknown)), ["anchor_id"], nearest_first, positives)
     # At most ``positives`` rows an anchor.
     known = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("vec_id", "score")).alias("known"))
     far = first_rows(search(asking.join(known, "vec_id")), ["anchor_id", "positive_id"], nearest_first, negatives)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.llm.ranking import first_rows
+from dimflow.llm.shards import count_shards, matrix, meet, questions
 from dimflow.llm.store import stored
 
-# Rows that one task indexes, and queries that it answers, at a time, about.
-BLOCK = 2048
-QUERIES = 1024
-
 PROJECTIONS = 64
 # Half the width of a window, in units of the search radius.
 REACH = 1.0
@@ -44,17 +43,15 @@ class CollisionIndex:
 
     def candidates(self, query: np.ndarray):
         """Yield (radius, rows that have just reached the collision threshold)."""
-        at = query @ self.axes
-        low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at, strict=True)])
-        high = low.copy()
         counts = np.zeros(self.size, np.int64)
         given = np.zeros(self.size, bool)
-        for radius in RADII:
-            ends = [np.searchsorted(s, (x - REACH * radius, x + REACH * radius)) for s, x in zip(self.sorted, at, strict=True)]
-            new = []
-            for i, (a, b) in enumerate(ends):
-                new += [self.order[i, a : low[i]], self.order[i, high[i] : b]]
-                low[i], high[i] = min(a, low[i]), max(b, high[i])
+        # Ends of all windows of every array, from the widest on the left to the widest on the right.
+        edges = np.concatenate([-REACH * RADII[::-1], [0], REACH * RADII])
+        ends = np.array([np.searchsorted(s, x + edges) for s, x in zip(self.sorted, query @ self.axes, strict=True)]).T.tolist()
+        for step, radius in enumerate(RADII, 1):
+            middle, new = len(RADII), []
+            for i, order in enumerate(self.order):
+                new += [order[ends[middle - step][i] : ends[middle - step + 1][i]], order[ends[middle + step - 1][i] : ends[middle + step][i]]]
             counts += np.bincount(np.concatenate(new), minlength=self.size)
             found = np.flatnonzero((counts >= COLLISIONS) & ~given)
             given[found] = True
@@ -62,32 +59,39 @@ class CollisionIndex:
         yield np.inf, np.flatnonzero(~given)
 
 
-def search_block(block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest rows of one block for each of its queries."""
-    vectors = np.stack(block["vector"].to_numpy()).astype(float)
-    ids, is_query = block["vec_id"].to_numpy(), block["is_query"].to_numpy()
-    queries, rows = vectors[is_query], vectors[~is_query]
-    row_ids, out = ids[~is_query], []
-    if len(rows) and len(queries):
-        norms = np.sqrt((rows * rows).sum(axis=1))
-        index = CollisionIndex(rows / norms[:, None])
-        for query_id, query in zip(ids[is_query], queries, strict=True):
-            norm = np.sqrt((query * query).sum())
-            best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-            for radius, found in index.candidates(query / norm):
-                found = found[row_ids[found] != query_id]
-                scores = (rows[found] * query).sum(axis=1) / (norms[found] * norm)
-                best_ids, best = np.concatenate([best_ids, row_ids[found]]), np.concatenate([best, scores])
-                order = np.lexsort((best_ids, -best))
-                best_ids, best = best_ids[order], best[order]
-                _, once = np.unique(best_ids, return_index=True)  # repeated rows count once
-                once = np.sort(once)[:k]
-                best_ids, best = best_ids[once], best[once]
-                # Unit vectors at distance r have the cosine 1 - r * r / 2.
-                if len(best) == k and best[-1] >= 1 - radius * radius / 2:
-                    break
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": best_ids, "score": best}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+class Shard:
+    """Some rows with their index."""
+
+    def __init__(self, rows: pa.Table):
+        self.ids, self.vectors = rows.column("vec_id").to_numpy(), matrix(rows.column("vector"))
+        self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
+        self.index = CollisionIndex(self.vectors / self.norms[:, None])
+
+    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and cosines of the k nearest rows."""
+        norm = np.sqrt((query * query).sum())
+        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+        for radius, found in self.index.candidates(query / norm):
+            found = found[self.ids[found] != query_id]
+            scores = (self.vectors[found] * query).sum(axis=1) / (self.norms[found] * norm)
+            best_ids, best = np.concatenate([best_ids, self.ids[found]]), np.concatenate([best, scores])
+            order = np.lexsort((best_ids, -best))
+            best_ids, best = best_ids[order], best[order]
+            _, once = np.unique(best_ids, return_index=True)  # repeated rows count once
+            once = np.sort(once)[:k]
+            best_ids, best = best_ids[once], best[once]
+            # Unit vectors at distance r have the cosine 1 - r * r / 2.
+            if len(best) == k and best[-1] >= 1 - radius * radius / 2:
+                break
+        return best_ids, best
+
+
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for shard, part in questions(batches, Shard):
+        queries = part.column("vec_id").to_numpy()
+        found = [shard.nearest(i, query, k) for i, query in zip(queries, matrix(part.column("vector")), strict=True)]
+        ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.record_batch([np.repeat(queries, [len(i) for i, _ in found]), ids, scores], ["query_id", "vec_id", "score"])
 
 
 def usable(vector: Column) -> Column:
@@ -105,9 +109,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     fewer than k. The search is approximate: each true neighbour is seen with a
     probability of about 98% or more.
 
-    Rows are dealt into blocks by a hash, and each block of queries meets each
-    block of rows. Within a meeting, candidates come from collision counts and
-    are verified by their cosine.
+    Rows are dealt into shards by a hash, and each shard is indexed once. Queries
+    are sent to every shard and read one after the other. Candidates come from
+    collision counts and are verified by their cosine.
 
     Vectors that are null, zero or hold null or non-finite components take no
     part, as queries or as candidates; nor do rows without a vec_id. Vectors
@@ -118,27 +122,14 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     rows = stored(
         vectors.where(F.col("vec_id").isNotNull() & usable(vector)).select(
-            "vec_id", F.coalesce(queries, F.lit(False)).alias("is_query"), F.col("embedding").alias("vector")
+            F.col("vec_id").cast("long"), F.coalesce(queries, F.lit(False)).alias("is_query"), F.col("embedding").alias("vector")
         ),
         "vector_search_rows",
     )
-    total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    row_blocks, query_blocks = -(-total // BLOCK) or 1, -(-asked // QUERIES) or 1
-    deal = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    length = F.size("vector").alias("length")
-    candidates = rows.select("vec_id", F.lit(False).alias("is_query"), "vector", length, deal(row_blocks, 1).alias("i"), each(query_blocks).alias("j"))
-    asking = rows.where("is_query").select("vec_id", "is_query", "vector", length, each(row_blocks).alias("i"), deal(query_blocks, 2).alias("j"))
-    found = (
-        candidates.unionByName(asking)
-        .groupBy("length", "i", "j")
-        .applyInPandas(partial(search_block, k=k), "query_id long, vec_id long, score double")
-    )
-    # Each meeting gives k rows a query at most, so these lists stay short.
-    hit = F.struct((-F.col("score")).alias("far"), "vec_id")
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).groupBy("query_id")
-    return (
-        best.agg(F.slice(F.array_sort(F.collect_list(hit)), 1, k).alias("hits"))
-        .select("query_id", F.posexplode("hits").alias("rank", "hit"))
-        .select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.far")).alias("score"))
-    )
+    columns = ["vec_id", "vector"]
+    met = meet(rows.select(*columns), rows.where("is_query").select(*columns), count_shards(rows, rows.count()))
+    found = met.mapInArrow(partial(_search, k=k), "query_id long, vec_id long, score double")
+    # A query that repeats, or a row that does, counts once.
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    best = first_rows(once, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
+    return best.select("query_id", "rank", "vec_id", "score")

@@ -151,3 +151,17 @@ def test_visible_text_of_odd_pages(spark):
     got = {r["page_id"]: r["text"] for r in html_text.extract(spark.createDataFrame(pages, "page_id long, html string")).collect()}
     assert got == {1: "", 2: "", 3: "plain", None: "x", 5: "deep", 6: "a\n  b", 7: "xy", 8: "a  b\n   c"}
     assert html_text.extract(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
+def test_nearest_vectors_keep_their_recall_in_larger_tables(spark):
+    # Vectors without any structure are the hardest to search.
+    rnd = np.random.default_rng(8)
+    for n in (2_000, 20_000):
+        m = rnd.standard_normal((n, 48))
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate(m.tolist())], "vec_id long, embedding array<double>")
+        got = {(r["query_id"], r["vec_id"]) for r in vector_search.nearest(rows, F.col("vec_id") % 50 == 0).collect()}
+        unit = m / np.linalg.norm(m, axis=1, keepdims=True)
+        scores = unit[::50] @ unit.T
+        scores[np.arange(len(scores)), np.arange(0, n, 50)] = -2
+        best = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :5]) for i in row}
+        assert len(got & best) / len(best) >= 0.9

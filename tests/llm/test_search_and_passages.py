@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from dimflow.llm import decontaminate, hard_negatives, lexical_search
+from dimflow.llm import decontaminate, hard_negatives, lexical_search, shards
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 ITEMS = "item_id long, text string"
@@ -119,7 +119,7 @@ def test_passages_without_rows(spark):
 
 
 def test_hard_negatives_equal_a_scan_of_all_rows(spark, monkeypatch):
-    monkeypatch.setattr(hard_negatives, "LEAST", 300)
+    monkeypatch.setattr(shards, "LEAST", 300)
     monkeypatch.setattr(hard_negatives, "CELL_ROWS", 10)
     rnd = np.random.default_rng(5)
     centres = rnd.standard_normal((12, 16))
