@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -54,16 +54,21 @@ HOLDERS = {
 }
 GRID = {"table", "tr", "colgroup"} | SECTIONS
 UNMOVED = {"script", "style", "template"}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.IGNORECASE)
 # White space that HTML collapses; a no-break space stays.
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("attrs", "children", "tag")
+    __slots__ = ("attrs", "children", "lines", "tag", "veiled")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
+    def __init__(self, tag: str, attrs: dict[str, str | None], veiled: bool = False):
         self.tag, self.attrs, self.children = tag, attrs, []
+        self.lines: list[str] = []  # a table's text
+        # Takes part in the layout without its text; elements inside can be visible again.
+        said = VISIBILITY.search(attrs.get("style") or "")
+        self.veiled = said[1].lower() in ("hidden", "collapse") if said else veiled
 
     @property
     def shown(self) -> bool:
@@ -71,7 +76,7 @@ class Element:
             self.tag in HIDDEN
             or "hidden" in self.attrs
             or (self.tag == "dialog" and "open" not in self.attrs)
-            or INVISIBLE.search(self.attrs.get("style") or "")
+            or NOT_SHOWN.search(self.attrs.get("style") or "")
         )
 
 
@@ -81,15 +86,27 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", {})]
+        self.depths: dict[str, list[int]] = {}  # of the open elements, by tag
 
-    def innermost(self, tags: set[str], within: set[str] = frozenset()) -> int:
+    def innermost(self, tags: Iterable[str], within: Iterable[str] = ()) -> int:
         """Depth of the last open element of these, 0 if there is none or one of ``within`` comes first."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in within:
-                break
-        return 0
+        found = 0
+        for tag in tags:
+            depths = self.depths.get(tag)
+            if depths and depths[-1] > found:
+                found = depths[-1]
+        if found:
+            for tag in within:
+                depths = self.depths.get(tag)
+                if depths and depths[-1] > found:
+                    return 0
+        return found
+
+    def close_from(self, depth: int) -> None:
+        """Close the open element at this depth and all inside it."""
+        for element in self.open[depth:]:
+            self.depths[element.tag].pop()
+        del self.open[depth:]
 
     def add(self, node: Element | str) -> None:
         """Put a node into the open element, or in front of the table if it cannot stand there."""
@@ -102,26 +119,24 @@ class TreeBuilder(HTMLParser):
         parent.children.append(node)
 
     def begin(self, tag: str, attrs: dict[str, str | None]) -> None:
-        element = Element(tag, attrs)
+        element = Element(tag, attrs, self.open[-1].veiled)
         self.add(element)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def handle_starttag(self, tag, attrs):
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         ended, limits = ENDS.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in limits:
-                break
-            if self.open[depth].tag in ended:
-                del self.open[depth:]
+        while depth := self.innermost(ended, limits):
+            self.close_from(depth)
         if tag == "table" and (outer := self.innermost({"table"}, {"td", "th", "caption"})):
-            del self.open[outer:]  # a table stands in another one only within a cell
+            self.close_from(outer)  # a table stands in another one only within a cell
         elif tag == "form" and self.open[-1].tag in GRID and self.innermost({"table"}):
             return  # a form around rows holds nothing
         elif tag in HOLDERS and (holder := self.innermost(HOLDERS[tag])) and self.innermost({"table"}):
-            del self.open[holder + 1 :]
+            self.close_from(holder + 1)
             if tag in ("tr", "td", "th") and self.open[-1].tag == "table":
                 self.begin("tbody", {})
             if tag in ("td", "th") and self.open[-1].tag != "tr":
@@ -131,22 +146,29 @@ class TreeBuilder(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.innermost(FOREIGN, {"foreignobject"}):  # elsewhere the slash has no meaning
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                return  # a stray end tag does not close the cell around it
+        # A stray end tag does not close the cell around it.
+        around = () if tag in ("table", "tr", "tbody", "thead", "tfoot", "body", "html") else ("table", "td", "th")
+        if depth := self.innermost((tag,), around):
+            self.close_from(depth)
+
+    def parse_marked_section(self, i, report=1):
+        """Text in formulas and drawings if it is CDATA; anything else after ``<![`` is a comment."""
+        if self.rawdata.startswith("<![CDATA[", i) and self.innermost(FOREIGN, {"foreignobject"}):
+            end = self.rawdata.find("]]>", i)
+            if end >= 0:
+                self.handle_data(self.rawdata[i + 9 : end])
+                return end + 3
+        return self.parse_bogus_comment(i)
 
     def handle_data(self, data):
         if not data.strip(" \t\n\r\f"):
             self.open[-1].children.append(data)
             return
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         self.add(data)
 
 
@@ -214,7 +236,8 @@ def render_table(table: Element) -> list[str]:
                 while held.get(column):
                     column += 1
                 cells[column] = render(cell).split("\n")
-                span, down = (max(1, min(1000, int(n))) if (n := (cell.attrs.get(k) or "").strip()).isdecimal() else 1 for k in ("colspan", "rowspan"))
+                span, down = (int(n[:6]) if (n := (cell.attrs.get(k) or "").strip()).isdecimal() else 1 for k in ("colspan", "rowspan"))
+                span, down = max(1, min(1000, span)), min(65534, down or 65534)  # limits of HTML; 0 rows are all that follow
                 held.update(dict.fromkeys(range(column, column + span), down))
                 column += span
         held = {c: n - 1 for c, n in held.items() if n > 1}
@@ -232,11 +255,30 @@ def render_table(table: Element) -> list[str]:
     return out
 
 
+def visible_children(x: Element) -> list[Element | str]:
+    """Children in reverse order, without the texts of a veiled element."""
+    return [c for c in reversed(x.children) if not (x.veiled and isinstance(c, str))]
+
+
+def render_all(root: Element) -> str:
+    """All visible text; inner tables are laid out before those around them."""
+    tables, waiting = [], [root]
+    while waiting:
+        x = waiting.pop()
+        if x.tag == "table":
+            tables.append(x)
+        waiting += [c for c in x.children if isinstance(c, Element) and c.shown]
+    for table in reversed(tables):
+        captions = [render(c) for c in table.children if isinstance(c, Element) and c.tag == "caption" and c.shown]
+        table.lines = [t for t in captions if t] + render_table(table)
+    return render(root)
+
+
 def render(root: Element) -> str:
-    """All visible text below an element."""
+    """The visible text below an element whose inner tables are laid out."""
     page = Page()
     # (element or text or closing step, list prefix state, preformatted)
-    waiting: list[tuple] = [(x, None, root.tag in KEPT) for x in reversed(root.children)]
+    waiting: list[tuple] = [(x, None, root.tag in KEPT) for x in visible_children(root)]
     while waiting:
         x, counter, keep = waiting.pop()
         if isinstance(x, str):
@@ -251,11 +293,10 @@ def render(root: Element) -> str:
             elif page.lines and page.lines[-1]:
                 page.lines.append("")
         elif x.tag == "img":
-            page.write(x.attrs.get("alt") or "")
+            page.write("" if x.veiled else x.attrs.get("alt") or "")
         elif x.tag == "table":
             page.end_line(True)
-            captions = [render(c) for c in x.children if isinstance(c, Element) and c.tag == "caption" and c.shown]
-            page.lines += [t for t in captions if t] + render_table(x)
+            page.lines += x.lines
             page.end_line(True)
         else:
             block, spaced = x.tag in LINED, x.tag in SPACED
@@ -277,7 +318,7 @@ def render(root: Element) -> str:
                 page.end_line()
                 if x.tag == "option":
                     continue  # the label is shown instead of the text
-            waiting += [(c, counter, keep or x.tag in KEPT) for c in reversed(x.children)]
+            waiting += [(c, counter, keep or x.tag in KEPT) for c in visible_children(x)]
     return page.text()
 
 
@@ -286,7 +327,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return render(builder.open[0])
+    return render_all(builder.open[0])
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

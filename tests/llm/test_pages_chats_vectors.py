@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -165,3 +166,26 @@ def test_nearest_vectors_keep_their_recall_in_larger_tables(spark):
         scores[np.arange(len(scores)), np.arange(0, n, 50)] = -2
         best = {(50 * q, int(i)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :5]) for i in row}
         assert len(got & best) / len(best) >= 0.9
+
+
+def test_visible_text_of_pages_with_odd_marks():
+    shown = {
+        "a<![foo[x]]>b": "ab",
+        "a<![>b": "ab",
+        "<svg><text><![CDATA[x<y]]></text></svg>": "x<y",
+        "a<![CDATA[x]]>b": "ab",
+        '<div style="visibility:hidden">a<b style="visibility: visible">SEEN</b></div>': "SEEN",
+        '<div style="visibility:collapse">a<table><tr><td>b<td style="visibility:visible">c</table>': "  c",
+        "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    }
+    assert {page: html_text.visible_text(page) for page in shown} == shown
+    for cut in range(1, 12):  # pages cut off in a mark
+        html_text.visible_text("a<![CDATA[x"[:cut])
+
+
+def test_visible_text_of_deep_pages():
+    start = time.perf_counter()
+    assert html_text.visible_text("<div>" * 20_000 + "a") == "a"
+    assert html_text.visible_text("<p><table><td>" + "<div>" * 20_000 + "a<p>b") == "a\n\nb"
+    assert html_text.visible_text("<table><tr><td>" * 3000 + "deep") == "deep"
+    assert time.perf_counter() - start < 10
