@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from dimflow.llm.store import stored
 
 # A file is closed once its compressed size passes this.
 ROLL_BYTES = 1 << 28
+# Page text, about, that one task writes, and page ids that set where its part begins, at most about.
+SHARD_BYTES = 1 << 26
+BOUND_IDS = 1 << 16
 
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_HEADER = "X-Page-ID"
@@ -69,21 +74,21 @@ def _open(folder: str) -> tuple[pafs.FileSystem, str]:
 MANIFEST = "written string, file string, records long, bytes long, digest string"
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, roll: int) -> Iterator[pa.RecordBatch]:
-    """Write the sorted records of one task; each file gets a name made from its contents.
+def _write(batches: Iterator[pa.RecordBatch], folder: str, scratch: str, date: str, roll: int) -> Iterator[pa.RecordBatch]:
+    """Write the sorted records of some shards; each file gets a name made from its contents.
 
     Every attempt of a task writes under a name of its own, so that a lost or
     repeated attempt disturbs nothing.
     """
     store, root = _open(folder)
-    out, closed = None, []
+    out, closed, shard, files = None, [], None, 0
 
     def close() -> None:
         stream, written, first, digest, records, size = out
         stream.close()
         closed.append((written, f"{first}-{digest.hexdigest()[:16]}.warc.gz", records, size, digest.hexdigest()))
 
-    store.create_dir(f"{root}/writing", recursive=True)
+    store.create_dir(f"{root}/{scratch}", recursive=True)
     linked, links = None, {}  # links of the page linked; they stand before its record
     for batch in batches:
         for row in batch.to_pylist():
@@ -92,11 +97,17 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str, roll: int)
                 links = links if linked == page else {}
                 linked, links[digest] = page, row["refers_to"]
                 continue
+            if row["shard"] != shard:
+                if out is not None:
+                    close()
+                    out = None
+                shard, files = row["shard"], 0
             refers_to = links.get(digest) if linked == page else None
             data = record(page, row["url"], (row["html"] or "").encode(), refers_to, date)
             if out is None:
-                written = f"{root}/writing/{uuid.uuid4().hex}"
-                out = [store.open_output_stream(written, compression=None), written, f"{row['shard']:06d}-{len(closed):04d}", hashlib.sha256(), 0, 0]
+                written = f"{root}/{scratch}/{uuid.uuid4().hex}"
+                out = [store.open_output_stream(written, compression=None), written, f"{shard:06d}-{files:04d}", hashlib.sha256(), 0, 0]
+                files += 1
             out[0].write(data)
             out[3].update(data)
             out[4] += 1
@@ -131,10 +142,26 @@ def links_to_first(pages: DataFrame, least_bytes: int) -> DataFrame:
     return hashed.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
+def shard_bounds(pages: DataFrame) -> np.ndarray:
+    """First page ids of all shards but the first, the same for the same pages.
+
+    The ids that a hash picks stand for all others; how many it picks depends
+    on the number of pages alone.
+    """
+    total, size = pages.agg(F.count("page_id"), F.sum(F.octet_length("html"))).first()
+    shards = -(-(size or 0) // SHARD_BYTES)
+    if shards < 2:
+        return np.zeros(0, np.int64)
+    picked = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(-(-total // BOUND_IDS))) == 0).select("page_id").distinct()
+    ids = np.sort(picked.toArrow().column(0).to_numpy())
+    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
+
+
 def write(pages: DataFrame, folder: str, least_bytes: int = 0, roll: int = ROLL_BYTES, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one WARC record for every row of ``pages`` (page_id, url, html) to a new folder.
 
-    Records are sorted by page_id over all files. Of pages with equal payloads
+    Records are sorted by page_id over all files, and the same pages give the
+    same files, however Spark deals out the work. Of pages with equal payloads
     of at least ``least_bytes`` bytes, the one with the smallest page_id is a
     response, the others revisit it. Files are moved to their final names when
     all are written; the manifest, written last, lists those that count.
@@ -150,9 +177,25 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, roll: int = ROLL_
     rows = pages.select("page_id", "url", "html", digest.alias("digest"), F.lit(None).cast("long").alias("refers_to"), F.lit(False).alias("is_link")).unionByName(
         links.withColumn("is_link", F.lit(True)), allowMissingColumns=True
     )
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.desc("is_link"), "digest").withColumn("shard", F.spark_partition_id())
-    written = ordered.mapInArrow(partial(_write, folder=folder, date=date, roll=roll), MANIFEST).checkpoint()
+    bounds = shard_bounds(pages)
+
+    @F.pandas_udf("int")
+    def shard_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), "right"))
+
+    # Rows without an id stand first.
+    shard = F.when(F.col("page_id").isNull(), F.lit(0)).otherwise(shard_of(F.coalesce("page_id", F.lit(0))))
+    ordered = (
+        rows.withColumn("shard", shard)
+        .repartition(len(bounds) + 1, "shard")
+        .sortWithinPartitions("shard", "page_id", F.desc("is_link"), "digest", "url")
+    )
+    scratch = f"writing-{uuid.uuid4().hex}"
+    written = ordered.mapInArrow(partial(_write, folder=folder, scratch=scratch, date=date, roll=roll), MANIFEST).checkpoint()
     written.repartition("file").mapInArrow(partial(_commit, folder=folder), MANIFEST).drop("written").write.json(f"{folder}/manifest")
+    store, root = _open(folder)
+    if store.get_file_info(f"{root}/{scratch}").type == pafs.FileType.Directory:
+        store.delete_dir(f"{root}/{scratch}")  # what attempts that failed have left
 
 
 def _members(stream) -> Iterator[bytes]:

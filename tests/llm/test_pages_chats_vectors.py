@@ -189,3 +189,20 @@ def test_visible_text_of_deep_pages():
     assert html_text.visible_text("<p><table><td>" + "<div>" * 20_000 + "a<p>b") == "a\n\nb"
     assert html_text.visible_text("<table><tr><td>" * 3000 + "deep") == "deep"
     assert time.perf_counter() - start < 10
+
+
+def test_same_pages_give_the_same_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_archive, "SHARD_BYTES", 300_000)
+    monkeypatch.setattr(warc_archive, "BOUND_IDS", 1000)
+    pages = spark.range(60_000).select((F.col("id") * 7919 % 1_000_003).alias("page_id"), F.lit("u").alias("url"), F.repeat(F.hex("id"), 20).alias("html"))
+    files = []
+    for i, frame in enumerate((pages, pages.repartition(13))):
+        folder = f"file://{tmp_path}/{i}"
+        warc_archive.write(frame, folder, roll=100_000)
+        manifest = spark.read.schema(warc_archive.MANIFEST).json(f"{folder}/manifest").orderBy("file").collect()
+        files.append([(r["file"], r["digest"], r["records"]) for r in manifest])
+        assert {p.name for p in (tmp_path / str(i)).glob("*") if p.name != "manifest"} == {r["file"] for r in manifest}
+    assert files[0] == files[1] and len(files[0]) > 10 and sum(n for _, _, n in files[0]) == 60_000
+    # Files in order of their names hold the pages in order.
+    rows = warc_archive.read(spark, folder).groupBy("file").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).orderBy("file").collect()
+    assert all(x["b"] < y["a"] for x, y in zip(rows, rows[1:], strict=False))
