@@ -129,6 +129,19 @@ def _vectors(counts: list[Counter], idf: dict[str, float]) -> list[dict[str, flo
     return out
 
 
+def term_counts(parts: DataFrame) -> DataFrame:
+    """path, part, term and count, one row for each different term of every part.
+
+    A part's terms are sorted within its row, where equal ones stand together:
+    each run's length is the distance to the next one. No row is shuffled.
+    """
+    ordered = parts.select("path", "part", F.sort_array(terms("notice")).alias("terms"))
+    begins = F.transform("terms", lambda t, i: F.when(~t.eqNullSafe(F.get("terms", i - 1)), F.struct(t.alias("term"), i.alias("at"))))
+    runs = ordered.select("path", "part", F.size("terms").alias("size"), F.array_compact(begins).alias("runs"))
+    count = lambda run, i: F.coalesce(F.get("runs", i + 1)["at"], F.col("size")) - run["at"]
+    return runs.select("path", "part", F.inline(F.transform("runs", lambda run, i: F.struct(run["term"].alias("term"), count(run, i).alias("count")))))
+
+
 def _best(parts: DataFrame, names: list[str], vectors: list[dict[str, float]], idf: dict[str, float], threshold: float) -> DataFrame:
     """The best template for each path among its parts (path, part, notice): path, score and license."""
     used = sorted(set().union(*vectors))
@@ -136,11 +149,13 @@ def _best(parts: DataFrame, names: list[str], vectors: list[dict[str, float]], i
     weight = parts.sparkSession.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(rows), "array<struct<term:string,idf:double,`in`:array<double>>>"))
     )
-    tf = parts.select("path", "part", F.explode(terms("notice")).alias("term")).groupBy("path", "part", "term").count()
+    tf = term_counts(parts)
     x = (1 + F.log("count")) * F.coalesce("idf", F.lit(max(idf[t] for t in used)))
     dots = [F.coalesce(F.sum(x * F.get("in", F.lit(i))), F.lit(0.0)) for i in range(len(vectors))]
     scores = (
-        tf.join(F.broadcast(weight), "term", "left")  # as many rows as the templates have terms
+        # As many rows as the templates have terms. A part's rows follow each other, so they
+        # become one before the shuffle.
+        tf.join(F.broadcast(weight), "term", "left")
         .groupBy("path", "part")
         .agg(F.sqrt(F.sum(x * x)).alias("norm"), F.array(*dots).alias("dots"))
         .select("path", F.posexplode(F.transform("dots", lambda d: d / F.col("norm"))).alias("template", "score"))

@@ -1,6 +1,7 @@
 """Document operators against brute force on small rows made up here."""
 
 import base64
+import math
 import os
 import random
 import re
@@ -299,3 +300,39 @@ def test_empty_tables(spark):
         license_scan.scan(docs.select(F.col("source").alias("path"), "text")),
     ):
         assert made.count() == 0
+
+
+def test_license_scores_equal_plain_tf_idf(spark):
+    # Made-up files around parts of the notices.
+    short, long = license_scan.short_templates(), license_scan.long_templates()
+    texts = [f"int a;\n{text}\nint b;" for _, text in short] + [" ".join(text.split()[: 3 * i + 40]) for i, (_, text) in enumerate(long)]
+    texts += ["nothing here", "", None, *("the software is provided as is " * 3, "license " * 400)]
+    files = {f"f{i}": text for i, text in enumerate(texts)}
+    got = {r["path"]: (r["license"], r["score"]) for r in license_scan.find_notices(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+
+    split = lambda text: re.findall(license_scan.TERM, text.lower())
+    held = Counter(t for text in texts for t in set(split(text or "")))
+    vocabulary = {t for _, text in short + long for t in split(text)}
+    idf = {t: math.log((len(texts) + 1) / (held[t] + 1)) + 1 for t in vocabulary}
+
+    def vector(text, known):  # a term that no template of its kind has weighs as much as the rarest
+        v = {t: (1 + math.log(n)) * idf[t if t in known else max(known, key=idf.get)] for t, n in Counter(split(text)).items()}
+        norm = math.sqrt(sum(x * x for x in v.values()))
+        return {t: x / norm for t, x in v.items()}
+
+    known = [{t for _, text in group for t in split(text)} for group in (short, long)]
+    models = [[(name, vector(text, words)) for name, text in group] for group, words in zip((short, long), known, strict=True)]
+    for path, text in files.items():
+        text = text or ""
+        plain = re.sub(license_scan.HOLDER, "", text)
+        parts = [[*text.split("\n"), *re.split(license_scan.GAP, plain)], [plain]]
+        scores = []
+        for whole, (group, some) in enumerate(zip(models, parts, strict=True)):
+            vectors = [vector(part, known[whole]) for part in some if split(part)]
+            scores += [(whole, sum(x * v.get(t, 0) for t, x in m.items())) for _, m in group for v in vectors]
+        scores = [x for x in scores if x[1] >= 0.75]
+        if scores:
+            assert abs(got[path][1] - max(scores)[1]) < 1e-9, path
+        else:
+            assert path not in got
+    assert len(got) > 20
