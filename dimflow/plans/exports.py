@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.session import job_dir, new_run_id, prepare
-from dimflow.sinks.snapshots import write_side_table
+from dimflow.sinks.snapshots import write_side_table, write_tables
 from dimflow.sources import exports as x
 from dimflow.sources.tables import read_table
 
@@ -325,7 +325,7 @@ def catalog_rows(fold: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFrame:
-    """Parse every readable export into catalog rows, append them as new loads, commit snapshots.
+    """Parse every readable export into catalog rows, append them as new loads, commit all tables at once.
 
     Documents get load ids above the catalog's current maximum, in export
     order (numbered in parallel), so later exports are later loads and
@@ -333,8 +333,6 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
     history: those of a workflow or session that is exported again are replaced.
     """
     from dimflow.operators.sequence import with_sequence
-    from dimflow.sinks.snapshots import write_snapshot
-
     prepare(spark)
     docs = readable_docs(spark, tables).select("doc_id", "exported_at", "xml_text", "outline")
     top = read_table(spark, tables, "cat_instances").agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("_m"))
@@ -342,7 +340,7 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
     ids = with_sequence(ordered, nextval="_seq", currval=None, materialize=True).crossJoin(F.broadcast(top)).select(
         "doc_id", (F.col("_m") + F.col("_seq")).alias("load_id"))
     ids = ids.checkpoint(eager=True)
-    summary = []
+    summary, tables_after = [], {}
     new = {name: rows.checkpoint(eager=True) for name, rows in catalog_rows(parsed_folders(docs, ids)).items()}
     workflows = new["wf_sessions"].select("workflow_key", "load_id").unionByName(new["wf_links"].select("workflow_key", "load_id"))
     replaced = {"wf_sessions": ("session_key", new["wf_sessions"]), "wf_links": ("workflow_key", workflows)}
@@ -352,13 +350,11 @@ def run_catalog_load(spark: SparkSession, tables: str, out_root: str) -> DataFra
             key, exported = replaced[name]
             latest = exported.groupBy(key).agg(F.max("load_id").alias("load_id"))
             old, rows = old.join(latest, key, "left_anti"), rows.join(latest, [key, "load_id"], "left_semi")
-        write_snapshot(old.unionByName(rows), f"{out_root}/{name}")
+        tables_after[name] = old.unionByName(rows)
         summary.append(rows.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("rows_added"),
                                 F.min("load_id").alias("first_load_id"), F.max("load_id").alias("last_load_id")))
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out
+    write_tables(tables_after, out_root)
+    return reduce(DataFrame.unionByName, summary)
 
 
 def export_catalog_load(spark: SparkSession, tables: str) -> DataFrame:

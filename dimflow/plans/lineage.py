@@ -512,10 +512,10 @@ def run_lineage_refresh(spark: SparkSession, tables: str, out_root: str) -> str:
     load and the closure that was current when it began. A run that was stopped
     finds its folder again, reuses the edge tables already written and resumes
     the closure from its last completed round; a finished run never does, as it
-    has published a new closure. Edge tables are published with the closure,
-    which is committed last, as new versions under ``out_root``.
+    has published a new closure. Edge tables and closure are published together,
+    as new versions under ``out_root``.
     """
-    from dimflow.sinks.snapshots import committed_versions, current_path, write_snapshot
+    from dimflow.sinks.snapshots import committed_versions, current_path, write_snapshot, write_tables
 
     prepare(spark)
     lin = Lineage(spark, tables)
@@ -541,9 +541,8 @@ def run_lineage_refresh(spark: SparkSession, tables: str, out_root: str) -> str:
         part = df.select(F.col(a).alias("src"), F.col(b).alias("dst"))
         edges = part if edges is None else edges.unionByName(part)
     pairs = closure_pairs(edges.distinct(), f"{work}/closure")
-    for name in tables_out:
-        write_snapshot(spark.read.parquet(current_path(spark, f"{work}/{name}")), f"{out_root}/{name}")
-    return write_snapshot(pairs, f"{out_root}/closure")
+    built = {name: spark.read.parquet(current_path(spark, f"{work}/{name}")) for name in tables_out}
+    return write_tables({**built, "closure": pairs}, out_root)["closure"]
 
 
 def lineage_refresh(spark: SparkSession, tables: str) -> DataFrame:
