@@ -22,6 +22,8 @@ RARITY_BITS = 15
 
 # Lanes in which the first lines of similar groups are kept, see ``_leaders``.
 LANES = 4
+# Lines that share a word hash and a lane from which on first lines are sought.
+CROWDED = 16
 
 
 class Lines(NamedTuple):
@@ -161,18 +163,20 @@ def _shared(size_a: Column, size_b: Column, threshold: float) -> Column:
 
 
 def _leaders(lines: DataFrame, threshold: float) -> DataFrame:
-    """For each line the most alike of some first lines: line_id, other.
+    """For each line of a crowded group the most alike of some first lines: line_id, other.
 
     In a large group of similar lines nearly every line resembles one of the
     first. Finding that one takes a step per line; only lines without such a
     match have to meet the whole group. Lines are grouped by their smallest
     word hashes, which similar sets share, and by lanes, so that there are
-    several first lines to choose from.
+    several first lines to choose from. Lines of small groups are left to the
+    join that compares all.
     """
     keyed = lines.withColumn("anchor", F.explode(F.array("anchor_a", "anchor_b")))
     first = (
         keyed.groupBy("anchor", F.pmod("line_id", F.lit(LANES)).alias("lane"))
-        .agg(F.min(F.struct("place", "line_id", "size", "bits_a", "bits_b")).alias("b"))
+        .agg(F.min(F.struct("place", "line_id", "size", "bits_a", "bits_b")).alias("b"), F.count("*").alias("lines"))
+        .where(F.col("lines") >= CROWDED)
         .select("anchor", "b.*")
     )
     a, b = keyed.alias("a"), first.alias("b")
