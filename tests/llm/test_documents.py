@@ -102,7 +102,9 @@ def lines_to_remove(texts, threshold=0.8):
     return out
 
 
-def test_line_dedup_matches_brute_force(spark):
+@pytest.mark.parametrize("crowded", [1, 16])  # first lines are sought for every group, or for large ones
+def test_line_dedup_matches_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
     rnd = random.Random(9)
     pool = near_texts(4, 8, 14) + near_texts(6, 8, 5) + ["menu", "menu home", "", "  ", "a b c d e f g h i j"]
     texts = ["\n".join(rnd.choice(pool) for _ in range(rnd.randrange(1, 8))) for _ in range(60)]
