@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimflow.session import job_dir, new_run_id, prepare
@@ -371,6 +371,11 @@ def newest_definitions(fold: DataFrame, docs: DataFrame) -> DataFrame:
     return two.join(both, "mapping_key").select("mapping_key", "doc_id", "newest")
 
 
+def connector_name() -> Column:
+    """A connector by its ends: from_instance.from_field->to_instance.to_field."""
+    return F.concat("from_instance", F.lit("."), "from_field", F.lit("->"), "to_instance", F.lit("."), "to_field")
+
+
 def mapping_objects(rows: dict[str, DataFrame]) -> DataFrame:
     """Steps, ports, parameters and connectors of every mapping with a digest of their values."""
     digest = lambda *values: F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256).alias("digest")
@@ -379,12 +384,11 @@ def mapping_objects(rows: dict[str, DataFrame]) -> DataFrame:
     names = steps.select("load_id", "instance_key", "mapping_key", "instance_name").distinct()
     ports = rows["cat_ports"].join(names, ["load_id", "instance_key"])
     values = ["port_type", "datatype", "precision", "scale", "default_value", "expression", "group_name", "ref_field"]
-    link = F.concat("from_instance", F.lit("."), "from_field", F.lit("->"), "to_instance", F.lit("."), "to_field")
     parts = [
         (steps, "STEP", F.col("instance_name"), digest("instance_type", as_set("attrs"), as_set("groups"))),
         (ports, "PORT", F.concat_ws(".", "instance_name", "port_name"), digest(*values)),
         (rows["cat_parameters"], "PARAMETER", F.col("param_name"), digest("datatype", "default_value")),
-        (rows["cat_connectors"], "CONNECTOR", link, F.lit("").alias("digest")),
+        (rows["cat_connectors"], "CONNECTOR", connector_name(), F.lit("").alias("digest")),
     ]
     each = [
         part.select("mapping_key", F.col("load_id").alias("doc_id"), F.lit(kind).alias("kind"), key.alias("object_key"), values)
@@ -401,7 +405,12 @@ def mapping_changes(docs: DataFrame) -> DataFrame:
     with its definition, wherever that stands.
     """
     fold = parsed_folders(docs, docs.select("doc_id", F.col("doc_id").alias("load_id")))
-    objects = mapping_objects(catalog_rows(fold)).join(newest_definitions(fold, docs), ["mapping_key", "doc_id"])
+    return changed_objects(catalog_rows(fold), newest_definitions(fold, docs))
+
+
+def changed_objects(rows: dict[str, DataFrame], definitions: DataFrame) -> DataFrame:
+    """Objects that differ between the two ``definitions`` of a mapping; ``rows`` have the document as load id."""
+    objects = mapping_objects(rows).join(definitions, ["mapping_key", "doc_id"])
     is_new = F.col("doc_id") == F.col("newest")
     values = lambda side: F.array_sort(F.collect_set(F.when(side, F.col("digest"))))
     compared = objects.groupBy("mapping_key", "kind", "object_key", "newest").agg(values(is_new).alias("now"), values(~is_new).alias("before"))
@@ -409,9 +418,14 @@ def mapping_changes(docs: DataFrame) -> DataFrame:
     return compared.where("now <> before").select("mapping_key", "kind", "object_key", change.alias("change"), F.col("newest").alias("doc_id"))
 
 
+def all_readable_docs(spark: SparkSession, tables: str) -> DataFrame:
+    """Readable documents of the first exports and of all later ones."""
+    docs = read_table(spark, tables, "export_docs").unionByName(read_table(spark, tables, "export_reloads"))
+    readable = x.check_documents(docs, count=False).where(F.col("reason").isNull())
+    return readable.select("doc_id", "exported_at", "xml_text", "outline")
+
+
 def export_mapping_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Changes of every mapping that was exported again, against its export before."""
     prepare(spark)
-    docs = read_table(spark, tables, "export_docs").unionByName(read_table(spark, tables, "export_reloads"))
-    readable = x.check_documents(docs, count=False).where(F.col("reason").isNull())
-    return mapping_changes(readable.select("doc_id", "exported_at", "xml_text", "outline"))
+    return mapping_changes(all_readable_docs(spark, tables))

@@ -9,6 +9,8 @@ transformation), not a test of every port against every expression.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -221,6 +223,12 @@ class Lineage:
         ]
         return e1.select(cols).unionByName(e2.select(cols)).distinct()
 
+    def inner_edges(self) -> DataFrame:
+        """Edges between ports other than connectors, as (mapping_key, src, dst)."""
+        parts = (self.router_edges(), self.expression_edges(), self.lookup_call_edges())
+        ends = ("mapping_key", F.col("from_port_key").alias("src"), F.col("to_port_key").alias("dst"))
+        return reduce(DataFrame.unionByName, [part.select(*ends) for part in parts])
+
     def all_edges(self) -> DataFrame:
         """Every lineage edge as (src, dst), distinct."""
         conn = self.connector_edges().where(F.col("kind") != "SKIPPED").select(F.col("from_id").alias("src"), F.col("to_id").alias("dst"))
@@ -481,9 +489,7 @@ def lin_mapping_sheet(spark: SparkSession, tables: str) -> DataFrame:
     bound = lin.connector_edges().where(F.col("kind") != "SKIPPED").select(
         "mapping_key", F.col("from_id").alias("src"), F.col("to_id").alias("dst"), "kind"
     ).checkpoint()
-    edges = bound.drop("kind")
-    for inner in (lin.router_edges(), lin.expression_edges(), lin.lookup_call_edges()):
-        edges = edges.unionByName(inner.select("mapping_key", F.col("from_port_key").alias("src"), F.col("to_port_key").alias("dst")))
+    edges = bound.drop("kind").unionByName(lin.inner_edges())
     targets = bound.where(F.col("kind") == "BOUND_TO_FIELD").select("mapping_key", "dst").distinct()
     pairs = path_closure(edges, ["mapping_key"]).pairs.join(targets, ["mapping_key", "dst"], "left_semi")
 
