@@ -561,10 +561,10 @@ def lin_dangling_ports(spark: SparkSession, tables: str) -> DataFrame:
     """Output ports that feed nothing downstream."""
     lin = _lin(spark, tables)
     inst = lin.instances.where(F.col("mapping_key").isNotNull()).select(
-        F.col("instance_key").alias("_ik"), "mapping_key", "instance_name", F.coalesce("trans_name", "instance_name").alias("_obj")
+        F.col("instance_key").alias("_ik"), "mapping_key", "instance_name"
     ).distinct()
     outs = lin.ports.where(F.upper(F.col("port_type")).contains("OUTPUT")).join(inst, F.col("instance_key") == F.col("_ik"))
-    outs = outs.withColumn("_pid", F.concat_ws(".", "mapping_key", "_obj", "port_name"))
+    outs = outs.withColumn("_pid", F.concat_ws(".", "mapping_key", "instance_name", "port_name"))
     used = lin.all_edges().select(F.col("src").alias("_src")).distinct()
     return outs.join(used, outs._pid == used._src, "left_anti").select(
         "mapping_key", "instance_name", "port_name", "port_type"
