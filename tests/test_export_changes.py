@@ -78,6 +78,14 @@ def test_changes_equal_a_comparison_of_trees(spark, sf001):
     assert want and len(got) == len(set(got)) and set(got) == want
 
 
+def test_mappings_read_from_files_have_their_parts(spark, sf001):
+    first = {d for (d,) in duck_rows(f"SELECT doc_id FROM read_parquet('{table_path(sf001, 'export_docs')}')", sf001)}
+    found, _ = definitions(sf001)
+    parts = ("TRANSFORMATION", "CONNECTOR", "MAPPINGVARIABLE")
+    want = [(doc_id, m.get("NAME"), *(len(m.findall(part)) for part in parts)) for several in found.values() for _, doc_id, _, m in several if doc_id in first]
+    assert want and sorted(map(tuple, exports.xml_file_mappings(spark, sf001).collect())) == sorted(want)
+
+
 def origins(folder, mapping):
     """{(target, field): every (kind, name) of a step, port or connector on a path to it}, found by searching backwards."""
     definition = {t.get("NAME"): t for t in [*folder.findall("TRANSFORMATION"), *mapping.findall("TRANSFORMATION")]}

@@ -110,3 +110,17 @@ def test_properties_become_columns(spark, small):
     rows = {r["instance_key"]: r for r in catalog.cat_properties_wide(spark, small).collect()}
     assert len(rows) == 9 and rows[f"{M}.RTR"]["select_distinct"] is None
     assert (rows[f"{M}.SQ"]["sql_override"], rows[f"{M}.SQ"]["select_distinct"]) == ("SELECT 1", True)
+
+
+def test_defaults_that_do_not_fit_their_type_are_rejected(spark, tmp_path):
+    fits = [("integer", "5"), ("integer", " -7 "), ("bigint", "3000000000"), ("decimal", "123.45"), ("double", "1.5"), ("string", "x"), ("integer", None)]
+    bad = [("integer", "5.5"), ("integer", "3000000000"), ("integer", "'UNKNOWN'"), ("decimal", "1234"), ("decimal", "1.234"), ("double", "")]
+    rows = [
+        port("R.F.m.EXP", str(n), "INPUT", n) | dict(datatype=datatype, precision=5, scale=2, default_value=default)
+        for n, (datatype, default) in enumerate(fits + bad)
+    ]
+    table = [tuple(row.get(column) for column in column_names("cat_ports")) for row in rows + rows[-1:]]
+    spark.createDataFrame(table, SCHEMAS["cat_ports"]).write.parquet(table_path(str(tmp_path), "cat_ports"))
+    got = [tuple(r) for r in catalog.cast_reject_bad(spark, str(tmp_path)).collect()]
+    want = [(f"R.F.m.EXP.{n}", 2, *x, "BAD_DEFAULT") for n, x in enumerate(bad, len(fits))]
+    assert sorted(got) == sorted(want)
