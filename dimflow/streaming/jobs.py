@@ -28,17 +28,16 @@ from dimflow.sources.tables import SCHEMAS, STG_CUST_MSTR, table_path
 def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of a table with its declared schema.
 
-    ``location`` is a folder of files, or a single ``.parquet`` file, which
-    is streamed from its folder with a file-name filter. A micro-batch takes
-    all files that have arrived, or ``files_per_batch`` of them.
+    ``location`` is a folder of files or a single file; either may be named
+    ``<table>.parquet``. A micro-batch takes all files that have arrived, or
+    ``files_per_batch`` of them.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if location.rstrip("/").endswith(".parquet"):
-        folder, file_name = location.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(location)
+    # A plain path must be a folder; a pattern, here of one name, may also match a file.
+    folder, _, last = location.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}/{{{last}}}" if folder else location)
 
 
 def run_to_end(stream: DataFrame, handle_batch, checkpoint: str) -> None:

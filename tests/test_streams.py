@@ -38,6 +38,20 @@ def test_seed_inserts_each_code_once_over_several_batches(spark, sf0001, feed, t
     assert sorted(codes) == sorted(fed - known - {None})
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, sf0001, tmp_path_factory):
+    """Tables of several files, in folders named like single files."""
+    tables = str(tmp_path_factory.mktemp("tables"))
+    for name in ("stg_cust_mstr", "export_docs", "finc_lob_dim_v1"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(table_path(tables, name))
+    return tables
+
+
+@pytest.mark.parametrize("job", [jobs.stream_export_latest, jobs.stream_lob_seed])
+def test_tables_of_several_files_are_streamed_whole(spark, sf0001, many_files, job):
+    assert job(spark, many_files).count() == job(spark, sf0001).count()
+
+
 def test_replayed_batch_keeps_what_was_committed(spark, tmp_path):
     root = str(tmp_path / "batches")
     jobs.keep_batch(spark.range(3), root, 7)
