@@ -52,6 +52,11 @@ def test_tables_of_several_files_are_streamed_whole(spark, sf0001, many_files, j
     assert job(spark, many_files).count() == job(spark, sf0001).count()
 
 
+def test_latest_customer_of_a_table_of_several_files(spark, sf0001, many_files):
+    got = {(r.CUST_ID, r.LOAD_TS, r.BATCH_ID) for r in jobs.stream_latest_customer(spark, many_files).collect()}
+    assert got == {(r.CUST_ID, r.LOAD_TS, r.BATCH_ID) for r in staging.stg_latest_customer(spark, sf0001).collect()}
+
+
 def test_replayed_batch_keeps_what_was_committed(spark, tmp_path):
     root = str(tmp_path / "batches")
     jobs.keep_batch(spark.range(3), root, 7)
