@@ -57,6 +57,11 @@ def test_latest_customer_of_a_table_of_several_files(spark, sf0001, many_files):
     assert got == {(r.CUST_ID, r.LOAD_TS, r.BATCH_ID) for r in staging.stg_latest_customer(spark, sf0001).collect()}
 
 
+def test_counts_of_a_table_of_several_files(spark, sf0001, many_files):
+    rows = jobs.stream_lob_customer_counts(spark, many_files).agg({"n_rows": "sum"}).first()[0]
+    assert rows == read_table(spark, sf0001, "stg_cust_mstr").count()
+
+
 def test_replayed_batch_keeps_what_was_committed(spark, tmp_path):
     root = str(tmp_path / "batches")
     jobs.keep_batch(spark.range(3), root, 7)
