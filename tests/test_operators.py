@@ -156,6 +156,17 @@ def test_closure_resumes_from_written_rounds(spark, tmp_path):
     assert {tuple(r) for r in again.pairs.collect()} == first
 
 
+def test_closure_between_given_nodes(spark):
+    edges = spark.createDataFrame(
+        [("m", "a", "b"), ("m", "b", "c"), ("m", "c", "a"), ("n", "b", "d"), ("n", "d", "c"), (None, "a", "c")], "k string, src string, dst string"
+    )
+    nodes = lambda *rows: spark.createDataFrame(rows, "k string, node string")
+    into = path_closure(edges, ["k"], ends=nodes(("m", "c"), ("n", "c"), ("n", "c"))).pairs
+    assert {tuple(r) for r in into.collect()} == {("m", "a", "c", 2), ("m", "b", "c", 1), ("m", "c", "c", 3), ("n", "b", "c", 2), ("n", "d", "c", 1)}
+    both = path_closure(edges, ["k"], starts=nodes(("m", "a"), ("n", "b")), ends=nodes(("m", "c"), ("n", "d"))).pairs
+    assert sorted(map(tuple, both.collect())) == [("m", "a", "c", 2), ("n", "b", "d", 1)]
+
+
 def test_dependency_levels_longest_path_and_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"), ("x", "y"), ("y", "x"), ("y", "z"), ("d", "e")]
     nodes = spark.createDataFrame([(n,) for n in "abcdexyzq"], "node string").withColumn("g", F.lit("m"))
