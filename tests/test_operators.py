@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimflow.functions import mapping as m
+from dimflow.operators import graph
 from dimflow.operators.graph import dependency_levels, path_closure
 from dimflow.operators.joins import lookup_join
 from dimflow.operators.merge import merge_snapshot
 from dimflow.operators.router import route, route_long
 from dimflow.operators.sequence import with_sequence
+from dimflow.sinks.snapshots import committed_versions, write_snapshot
 
 
 def test_sequence_is_dense_over_many_partitions(spark):
@@ -167,6 +169,24 @@ def test_closure_between_given_nodes(spark):
     assert sorted(map(tuple, both.collect())) == [("m", "a", "c", 2), ("n", "b", "d", 1)]
 
 
+def test_closure_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
+    edges = spark.createDataFrame([(f"c{i}", f"c{i + 1}") for i in range(12)], "src string, dst string")
+    paths = f"{tmp_path}/paths"
+
+    def stop_after_two_rounds(frame, root):
+        if root == paths and len(committed_versions(spark, paths)) == 2:
+            raise InterruptedError
+        return write_snapshot(frame, root)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(graph, "write_snapshot", stop_after_two_rounds)
+        with pytest.raises(InterruptedError):
+            path_closure(edges, state_dir=str(tmp_path))
+    before = committed_versions(spark, paths)
+    assert path_closure(edges, state_dir=str(tmp_path)).pairs.count() == 12 * 13 // 2
+    assert committed_versions(spark, paths)[:2] == before
+
+
 def test_dependency_levels_longest_path_and_cycles(spark):
     edges = [("a", "b"), ("b", "c"), ("a", "c"), ("c", "d"), ("x", "y"), ("y", "x"), ("y", "z"), ("d", "e")]
     nodes = spark.createDataFrame([(n,) for n in "abcdexyzq"], "node string").withColumn("g", F.lit("m"))
