@@ -158,6 +158,13 @@ def test_closure_resumes_from_written_rounds(spark, tmp_path):
     assert {tuple(r) for r in again.pairs.collect()} == first
 
 
+def test_closure_writes_each_pair_once(spark, tmp_path):
+    edges = spark.createDataFrame([(f"c{i}", f"c{i + 1}") for i in range(30)], "src string, dst string")
+    pairs = path_closure(edges, state_dir=str(tmp_path)).pairs
+    rounds = [path for _, path in committed_versions(spark, f"{tmp_path}/paths")]
+    assert spark.read.parquet(*rounds).count() == pairs.count() == 30 * 31 // 2
+
+
 def test_closure_between_given_nodes(spark):
     edges = spark.createDataFrame(
         [("m", "a", "b"), ("m", "b", "c"), ("m", "c", "a"), ("n", "b", "d"), ("n", "d", "c"), (None, "a", "c")], "k string, src string, dst string"
