@@ -58,10 +58,11 @@ def touched_targets(docs: DataFrame) -> DataFrame:
         "mapping_key", F.col("from_id").alias("src"), F.col("to_id").alias("dst"), "kind", exports.connector_name().alias("name")
     ).checkpoint()
     filled = connectors.where("kind = 'BOUND_TO_FIELD'").select("mapping_key", F.col("dst").alias("target")).distinct()
-    paths = path_closure(connectors.select("mapping_key", "src", "dst").unionByName(lin.inner_edges()), ["mapping_key"]).pairs
-    leads_to = paths.select("mapping_key", F.col("src").alias("node"), F.col("dst").alias("target")).join(
-        filled, ["mapping_key", "target"], "left_semi"
-    ).unionByName(filled.withColumn("node", F.col("target")))
+    edges = connectors.select("mapping_key", "src", "dst").unionByName(lin.inner_edges())
+    paths = path_closure(edges, ["mapping_key"], ends=filled.withColumnRenamed("target", "node")).pairs
+    leads_to = paths.select("mapping_key", F.col("src").alias("node"), F.col("dst").alias("target")).unionByName(
+        filled.withColumn("node", F.col("target"))
+    )
 
     steps = lin.instances.where("mapping_key IS NOT NULL").select("mapping_key", "instance_key", "instance_name").distinct()
     ports = lin.ports.select("instance_key", "port_name", F.col("port_key").alias("node")).join(steps, "instance_key")
