@@ -25,13 +25,14 @@ def meet(rows: DataFrame, asking: DataFrame, shards: int) -> DataFrame:
 
     Both have vec_id and vector, and the same other columns. Rows go to one
     shard each, asking rows to every one. Vectors meet only those of equal
-    length. The columns length, shard and asks come first.
+    length. The columns length, shard and asks come first. No two shards share a
+    partition: ranges finer than a shard never hold two, where hashes may.
     """
     first = [F.size("vector").alias("length"), "shard", "asks"]
     dealt = rows.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"), "asks": F.lit(False)})
     sent = asking.withColumns({"shard": F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), "asks": F.lit(True)})
     both = dealt.select(*first, *rows.columns).unionAll(sent.select(*first, *rows.columns))
-    return both.repartition(shards, "length", "shard").sortWithinPartitions(*both.columns)
+    return both.repartitionByRange(4 * shards, "length", "shard").sortWithinPartitions(*both.columns)
 
 
 def questions(batches: Iterator[pa.RecordBatch], build: Callable[[pa.Table], object]) -> Iterator[tuple[object, pa.RecordBatch]]:

@@ -16,47 +16,55 @@ from dimflow.llm.store import stored
 
 PROJECTIONS = 64
 # Half the width of a window, in units of the search radius.
-REACH = 1.0
+REACH = 1.5
 # Collisions that a vector within the radius has with a probability of 98%:
-# each of 64 projections collides with p = P(|N(0, 1)| < REACH) = 0.683.
-COLLISIONS = 36
-# Radii on the unit sphere, each a little wider than the one before.
-RADII = 0.15 * 1.25 ** np.arange(13)
+# each of 64 projections collides with p = P(|N(0, 1)| < REACH) = 0.866.
+COLLISIONS = 50
+# Rows whose collisions are counted at once; they stay in a core's cache. The
+# first few set a first radius.
+BLOCK, FIRST = 1 << 12, 1 << 9
 
 
 class CollisionIndex:
-    """Sorted single projections of unit vectors.
+    """Projections of unit vectors in blocks of rows, a byte each.
 
-    A query opens a window around its own projection in every sorted array. A
-    vector's collisions are the windows that hold it. If too few vectors within
-    the radius are found, the radius grows and each window widens at both ends;
-    what was counted stays counted.
+    A query opens a window around its own projection on every axis. A vector's
+    collisions are the windows that hold it.
     """
 
     def __init__(self, units: np.ndarray, seed: int = 7):
         self.axes = np.random.default_rng(seed).standard_normal((units.shape[1], PROJECTIONS))
         projected = units @ self.axes
-        self.order = np.argsort(projected, axis=0)
-        self.sorted = np.take_along_axis(projected, self.order, axis=0).T.copy()
-        self.order = self.order.T.copy()
-        self.size = len(units)
-
-    def candidates(self, query: np.ndarray):
-        """Yield (radius, rows that have just reached the collision threshold)."""
-        counts = np.zeros(self.size, np.int64)
-        given = np.zeros(self.size, bool)
-        # Ends of all windows of every array, from the widest on the left to the widest on the right.
-        edges = np.concatenate([-REACH * RADII[::-1], [0], REACH * RADII])
-        ends = np.array([np.searchsorted(s, x + edges) for s, x in zip(self.sorted, query @ self.axes, strict=True)]).T.tolist()
-        for step, radius in enumerate(RADII, 1):
-            middle, new = len(RADII), []
-            for i, order in enumerate(self.order):
-                new += [order[ends[middle - step][i] : ends[middle - step + 1][i]], order[ends[middle + step - 1][i] : ends[middle + step][i]]]
-            counts += np.bincount(np.concatenate(new), minlength=self.size)
-            found = np.flatnonzero((counts >= COLLISIONS) & ~given)
-            given[found] = True
-            yield radius, found
-        yield np.inf, np.flatnonzero(~given)
+        self.low = projected.min()
+        self.step = max(projected.max() - self.low, 1e-9) / 255
+        places = ((projected - self.low) / self.step).astype(np.uint8).T
+        # Padded to whole words of eight rows, so that eight counts are added as one number.
+        self.blocks = []
+        for start, end in blocks(len(units)):
+            block = np.zeros((PROJECTIONS, -(-(end - start) // 8) * 8), np.uint8)
+            block[:, : end - start] = places[:, start:end]
+            self.blocks.append(block)
+        self.space = np.empty(PROJECTIONS * BLOCK, np.uint8)
+
+    def project(self, queries: np.ndarray) -> np.ndarray:
+        return queries @ self.axes
+
+    def candidates(self, number: int, projected: np.ndarray, radius: float) -> np.ndarray:
+        """Rows of a block that reach the collision threshold, by their place in it."""
+        ends = (projected + [[-REACH * radius], [REACH * radius]] - self.low) / self.step
+        left, right = np.minimum(np.maximum(ends, 0), 255).astype(np.uint8)[:, :, None]
+        # Places left of the window wrap around to large numbers.
+        block = self.blocks[number]
+        shifted = self.space[: block.size].reshape(block.shape)
+        np.subtract(block, left, out=shifted)
+        np.less_equal(shifted, right - left, out=shifted.view(bool))
+        return (np.add.reduce(shifted.view(np.uint64), axis=0).view(np.uint8) >= COLLISIONS).nonzero()[0]
+
+
+def blocks(rows: int) -> list[tuple[int, int]]:
+    """Start and end of every block of so many rows."""
+    starts = [0, *range(FIRST, rows, BLOCK)]
+    return list(zip(starts, [*starts[1:], rows], strict=True))
 
 
 class Shard:
@@ -65,31 +73,50 @@ class Shard:
     def __init__(self, rows: pa.Table):
         self.ids, self.vectors = rows.column("vec_id").to_numpy(), matrix(rows.column("vector"))
         self.norms = np.sqrt((self.vectors * self.vectors).sum(axis=1))
-        self.index = CollisionIndex(self.vectors / self.norms[:, None])
-
-    def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and cosines of the k nearest rows."""
-        norm = np.sqrt((query * query).sum())
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for radius, found in self.index.candidates(query / norm):
-            found = found[self.ids[found] != query_id]
-            scores = (self.vectors[found] * query).sum(axis=1) / (self.norms[found] * norm)
-            best_ids, best = np.concatenate([best_ids, self.ids[found]]), np.concatenate([best, scores])
-            order = np.lexsort((best_ids, -best))
-            best_ids, best = best_ids[order], best[order]
-            _, once = np.unique(best_ids, return_index=True)  # repeated rows count once
-            once = np.sort(once)[:k]
-            best_ids, best = best_ids[once], best[once]
-            # Unit vectors at distance r have the cosine 1 - r * r / 2.
-            if len(best) == k and best[-1] >= 1 - radius * radius / 2:
-                break
-        return best_ids, best
+        units = self.vectors / self.norms[:, None]
+        self.index, self.units = CollisionIndex(units), units.astype(np.float32)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and cosines of the k nearest rows of every query.
+
+        The radius of a query is the distance of its k-th nearest row so far, and
+        shrinks from block to block.
+        """
+        norms = np.sqrt((queries * queries).sum(axis=1))
+        units = queries / norms[:, None]
+        projected, rough = self.index.project(units), units.astype(np.float32)
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
+        for number, (start, end) in enumerate(blocks(len(self.ids))):
+            ids, near = self.ids[start:end], self.units[start:end]
+            for i, query_id in enumerate(query_ids):
+                known_ids, known = best[i]
+                least = known[-1] if len(known) == k else -1.0
+                # Unit vectors with the cosine c are sqrt(2 - 2 * c) apart.
+                found = self.index.candidates(number, projected[i], np.sqrt(max(2 - 2 * least, 0)))
+                found = found[found < end - start]
+                # Cosines in single precision leave out what is surely farther; the rest is measured in full.
+                found = found[near.take(found, axis=0) @ rough[i] >= least - 1e-5]
+                found = found[ids[found] != query_id]
+                if len(found):
+                    rows = found + start
+                    scores = (self.vectors[rows] * queries[i]).sum(axis=1) / (self.norms[rows] * norms[i])
+                    best[i] = first_distinct(np.concatenate([known_ids, ids[found]]), np.concatenate([known, scores]), k)
+        return best
+
+
+def first_distinct(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k ids of highest score, ties to the smaller; an id that repeats counts once."""
+    order = np.lexsort((ids, -scores))
+    ids, scores = ids[order], scores[order]
+    _, once = np.unique(ids, return_index=True)
+    once = np.sort(once)[:k]
+    return ids[once], scores[once]
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for shard, part in questions(batches, Shard):
         queries = part.column("vec_id").to_numpy()
-        found = [shard.nearest(i, query, k) for i, query in zip(queries, matrix(part.column("vector")), strict=True)]
+        found = shard.nearest(queries, matrix(part.column("vector")), k)
         ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
         yield pa.record_batch([np.repeat(queries, [len(i) for i, _ in found]), ids, scores], ["query_id", "vec_id", "score"])
 
@@ -110,7 +137,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     probability of about 98% or more.
 
     Rows are dealt into shards by a hash, and each shard is indexed once. Queries
-    are sent to every shard and read one after the other. Candidates come from
+    are sent to every shard and pass its rows block by block. Candidates come from
     collision counts and are verified by their cosine.
 
     Vectors that are null, zero or hold null or non-finite components take no

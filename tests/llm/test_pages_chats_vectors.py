@@ -9,7 +9,7 @@ import time
 import numpy as np
 from pyspark.sql import functions as F
 
-from dimflow.llm import chat_format, html_text, vector_search, warc_archive
+from dimflow.llm import chat_format, html_text, shards, vector_search, warc_archive
 
 
 def test_nearest_vectors_recall_and_ties(spark):
@@ -168,6 +168,14 @@ def test_nearest_vectors_keep_their_recall_in_larger_tables(spark):
         assert len(got & best) / len(best) >= 0.9
 
 
+def test_every_shard_has_a_task_of_its_own(spark):
+    rows = spark.range(5000).selectExpr("id as vec_id", "array(1.0D, 2.0D) as vector")
+    met = shards.meet(rows, rows.where("vec_id % 50 = 0"), 12)
+    held = met.groupBy(F.spark_partition_id()).agg(F.countDistinct("shard").alias("n"), F.count("*").alias("rows")).collect()
+    assert [r["n"] for r in held] == [1] * 12
+    assert sum(r["rows"] for r in held) == 5000 + 12 * 100
+
+
 def test_visible_text_of_pages_with_odd_marks():
     shown = {
         "a<![foo[x]]>b": "ab",
