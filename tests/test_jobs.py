@@ -324,3 +324,22 @@ def test_field_lineage_types_come_from_live_instances(spark, sf001):
             assert r.to_type == "Target Definition"
         else:
             assert r.from_instance != r.to_instance and r.to_type in types.get((r.mapping_key, r.to_instance), {None})
+
+
+def test_edges_are_found_in_instances_and_ports_kept_once(spark, sf0001, tmp_path):
+    kept = lineage.Lineage(spark, sf0001).keep(str(tmp_path)).all_edges()
+    assert not [f for f in kept.inputFiles() if "cat_ports" in f]
+    edges = lineage.Lineage(spark, sf0001).all_edges()
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, edges.collect()))
+
+
+def test_live_ports_move_once(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ports = catalog.LiveCatalog(spark, sf0001).ports()
+        plan = ports._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Rows are dealt by their instance alone, and not again to drop repeats.
+    assert "hashpartitioning(instance_key" in plan and "hashpartitioning(port_key" not in plan
