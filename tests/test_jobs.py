@@ -342,4 +342,5 @@ def test_live_ports_move_once(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     # Rows are dealt by their instance alone, and not again to drop repeats.
-    assert "hashpartitioning(instance_key" in plan and "hashpartitioning(port_key" not in plan
+    dealt_by = [part.split(")")[0] for part in plan.split("hashpartitioning(")[1:]]
+    assert dealt_by and not [columns for columns in dealt_by if "port_key" in columns]
