@@ -17,8 +17,11 @@ from dimflow.llm.wordhash import mix, range_hashes, slices, split_words, text_by
 
 # Counts by which words are ordered from rare to common: one per hash bucket, so
 # their number is fixed. A rare word may share the bucket of a common one, which
-# only makes the order less sharp; any order gives the same pairs.
-RARITY_BITS = 15
+# only makes the order less sharp; any order gives the same pairs. With too few
+# buckets most hold a common word, and lines meet by words that are not rare.
+RARITY_BITS = 18
+# Buckets whose counts share a row while they are added up.
+COUNTS = [f"n{i}" for i in range(16)]
 
 # Lanes in which the first lines of similar groups are kept, see ``_leaders``.
 LANES = 4
@@ -56,8 +59,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cut in slices(batch.column(0)):
             data, bounds = text_bytes(batch.column(0)[cut])
             counts += np.bincount(_bucket(split_words(data, bounds).hashes), minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch([used.astype(np.int32), counts[used]], ["bucket", "words"])
+    counts = counts.reshape(-1, len(COUNTS))
+    used = np.flatnonzero(counts.any(axis=1))
+    yield pa.record_batch([pa.array(used.astype(np.int32)), *(pa.array(n) for n in counts[used].T)], ["row", *COUNTS])
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """The rank of each bucket by the number of its words in all texts."""
+    schema = ", ".join(["row int", *(f"{n} long" for n in COUNTS)])
+    sums = docs.select("text").mapInArrow(_count_words, schema).groupBy("row").agg(*(F.sum(n).alias(n) for n in COUNTS)).toArrow()
+    counts = np.zeros(((1 << RARITY_BITS) // len(COUNTS), len(COUNTS)), np.int64)
+    counts[sums["row"].to_numpy()] = np.column_stack([sums[n].to_numpy() for n in COUNTS])
+    return np.argsort(np.argsort(counts.ravel(), kind="stable")).astype(np.uint64)
 
 
 def _bucket(words: np.ndarray) -> np.ndarray:
@@ -74,16 +87,31 @@ def _word_sets(lines: Lines, ranks: np.ndarray | None = None) -> tuple[np.ndarra
     if ranks is not None:
         low = np.uint64(64 - RARITY_BITS)
         words = (ranks[_bucket(words)] << low) | (words & ((np.uint64(1) << low) - np.uint64(1)))
-    order = np.lexsort((words, lines.owner))
-    words, owner = words[order], lines.owner[order]
+    words, owner = _sorted_words(words, lines.owner)
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])
     words, owner = words[new], owner[new]
     return words, np.searchsorted(owner, np.arange(len(lines.row) + 1))
 
 
+def _sorted_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in order within each owner; the owners are in order already.
+
+    Sorts by one number, the owner followed by the upper bits of the word, which
+    is several times faster than by two. Should words differ in their lower bits
+    only, both are compared.
+    """
+    bits = np.uint64(int(owner[-1]).bit_length() if len(owner) else 0)
+    key = words if not bits else (owner.astype(np.uint64) << (np.uint64(64) - bits)) | (words >> bits)
+    order = np.argsort(key)
+    key, ordered = key[order], words[order]
+    if np.any((key[1:] == key[:-1]) & (ordered[1:] != ordered[:-1])):
+        ordered = words[np.lexsort((words, owner))]
+    return ordered, owner
+
+
 SKETCH = (
-    "line_id long, doc long, part long, line int, size int, bits_a long, bits_b long, anchor_a int, anchor_b int, prefix array<int>"
+    "line_id long, doc long, part long, line int, again boolean, size int, bits_a long, bits_b long, anchor_a int, anchor_b int, prefix array<int>"
 )
 
 
@@ -105,28 +133,31 @@ def _sketch(batches: Iterator[pa.RecordBatch], ranks, threshold: float) -> Itera
             ends = np.concatenate([[0], np.cumsum(length)])
             tokens = words[np.arange(ends[-1]) + np.repeat(at - ends[:-1], length)]
             prefix = pa.ListArray.from_arrays(ends.astype(np.int32), tokens.astype(np.uint32).view(np.int32))
-            _, once = np.unique(lines.line_id, return_index=True)  # the first copy in this slice
+            _, once, copy_of, copies = np.unique(lines.line_id, return_index=True, return_inverse=True, return_counts=True)
             rows = [
                 pa.array(lines.line_id.view(np.int64)), part.column(0).take(pa.array(lines.row)), part.column(1).take(pa.array(lines.row)),
-                pa.array(lines.number.astype(np.int32)), pa.array(size.astype(np.int32)), *map(pa.array, bits), *map(pa.array, anchors), prefix,
+                pa.array(lines.number.astype(np.int32)), pa.array(copies[copy_of] > 1), pa.array(size.astype(np.int32)), *map(pa.array, bits), *map(pa.array, anchors), prefix,
             ]
-            yield pa.record_batch(rows, names).take(pa.array(np.sort(once)))
+            yield pa.record_batch(rows, names).take(pa.array(np.sort(once)))  # the first copy in this slice
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cut in slices(batch.column(2)):
             part = batch.slice(cut.start, cut.stop - cut.start)
             lines = lines_of(part.column(2))
-            row = pa.array(lines.row)
+            some = bitfilter.contains(wanted.value, lines.line_id)
+            row = pa.array(lines.row[some])
             yield pa.record_batch(
-                [pa.array(lines.line_id.view(np.int64)), part.column(0).take(row), part.column(1).take(row), pa.array(lines.number.astype(np.int32))],
+                [pa.array(lines.line_id[some].view(np.int64)), part.column(0).take(row), part.column(1).take(row), pa.array(lines.number[some].astype(np.int32))],
                 ["line_id", "doc", "part", "line"],
             )
 
 
-def _sets(batches: Iterator[pa.RecordBatch], wanted) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], wanted, parts=None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        if parts is not None:
+            batch = batch.filter(pa.array(bitfilter.contains(parts.value, batch.column(1).to_numpy().view(np.uint64))))
         for cut in slices(batch.column(0)):
             lines = lines_of(batch.column(0)[cut])
             _, once = np.unique(lines.line_id, return_index=True)
@@ -163,7 +194,9 @@ def _shared(size_a: Column, size_b: Column, threshold: float) -> Column:
 
 
 def _leaders(lines: DataFrame, threshold: float) -> DataFrame:
-    """For each line of a crowded group the most alike of some first lines: line_id, other.
+    """For each line of a crowded group the most alike of some first lines: line_id, other, parts.
+
+    The parts (see ``_key``) are those of the texts in which the two lines stand.
 
     In a large group of similar lines nearly every line resembles one of the
     first. Finding that one takes a step per line; only lines without such a
@@ -184,8 +217,8 @@ def _leaders(lines: DataFrame, threshold: float) -> DataFrame:
     return (
         a.join(b, (F.col("a.anchor") == F.col("b.anchor")) & (F.col("b.place") < F.col("a.place")) & _may_match("a", "b", threshold))
         .groupBy("a.line_id")
-        .agg(F.min(F.struct(apart.alias("apart"), F.col("b.line_id").alias("other"))).alias("best"))
-        .select("line_id", "best.other")
+        .agg(F.min(F.struct(apart.alias("apart"), F.col("b.line_id").alias("other"), F.array("a.place.part", "b.place.part").alias("parts"))).alias("best"))
+        .select("line_id", "best.other", "best.parts")
     )
 
 
@@ -214,11 +247,16 @@ def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose whole word sets have the similarity."""
-    spark = docs.sparkSession
+    """The pairs whose whole word sets have the similarity.
+
+    If the pairs tell in which texts their lines stand, only those are read for words.
+    """
+    spark, parts = docs.sparkSession, None
+    if "parts" in pairs.columns:
+        parts = spark.sparkContext.broadcast(bitfilter.build(pairs.select(F.explode("parts").alias("part")), F.col("part")))
     ids = pairs.select(F.explode(F.array("line_id", "other")).alias("line_id"))
     wanted = spark.sparkContext.broadcast(bitfilter.build(ids, F.col("line_id")))
-    sets = docs.select("text").mapInArrow(partial(_sets, wanted=wanted), "line_id long, words array<long>")
+    sets = docs.select("text", "part").mapInArrow(partial(_sets, wanted=wanted, parts=parts), "line_id long, words array<long>")
     sets = ids.distinct().join(sets, "line_id").dropDuplicates(["line_id"])
     both = F.size(F.array_intersect("words", "others"))
     return (
@@ -241,24 +279,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``threshold`` with that of any earlier line, by doc_id and line number.
     """
     spark, keyed = docs.sparkSession, docs.select(*(x.alias(name) for name, x in _key().items()), "text")
-    counts = docs.select("text").mapInArrow(_count_words, "bucket int, words long").groupBy("bucket").agg(F.sum("words").alias("words")).toArrow()
-    common = np.zeros(1 << RARITY_BITS, np.int64)
-    common[counts["bucket"].to_numpy()] = counts["words"].to_numpy()
-    ranks = spark.sparkContext.broadcast(np.argsort(np.argsort(common, kind="stable")).astype(np.uint64))
+    ranks = spark.sparkContext.broadcast(_rarity(docs))
 
     place = F.struct("doc", "line", "part")
     others = ["size", "bits_a", "bits_b", "anchor_a", "anchor_b", "prefix"]
     lines = stored(
         keyed.mapInArrow(partial(_sketch, ranks=ranks, threshold=threshold), SKETCH)
         .groupBy("line_id")
-        .agg(F.min(F.struct(place.alias("place"), *others)).alias("first"))
-        .select("line_id", "first.*"),
+        .agg(F.min(F.struct(place.alias("place"), *others)).alias("first"), ((F.count("*") > 1) | F.bool_or("again")).alias("repeated"))
+        .select("line_id", "repeated", "first.*"),
         "line_dedup_lines",
     )
-    like_first = _verified(docs, stored(_leaders(lines, threshold), "line_dedup_leaders"), threshold).select("line_id").distinct()
+    like_first = _verified(keyed, stored(_leaders(lines, threshold), "line_dedup_leaders"), threshold).select("line_id").distinct()
     like_first = stored(like_first.withColumn("matched", F.lit(True)), "line_dedup_matched")
     open_ = lines.join(like_first, "line_id", "left").withColumn("open", F.col("matched").isNull())
-    pairs = _verified(docs, stored(_candidates(open_, threshold), "line_dedup_pairs"), threshold)
+    pairs = _verified(keyed, stored(_candidates(open_, threshold), "line_dedup_pairs"), threshold)
 
     places = lines.select("line_id", "place")
     later = (
@@ -267,10 +302,13 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .select(F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other")).alias("line_id"))
     )
     matched = later.unionAll(like_first.select("line_id")).distinct().withColumn("matched", F.lit(True))
-    # Written, so that the join below has two plain sides and a hot line can be split.
-    firsts = stored(places.join(matched, "line_id", "left"), "line_dedup_firsts")
+    # Lines that stand once and resemble no other always stay. The rest is written,
+    # so that the join below has two plain sides and a hot line can be split.
+    firsts = lines.select("line_id", "place", "repeated").join(matched, "line_id", "left").where(F.col("repeated") | F.col("matched").isNotNull())
+    firsts = stored(firsts.drop("repeated"), "line_dedup_firsts")
+    wanted = spark.sparkContext.broadcast(bitfilter.build(firsts, F.col("line_id")))
     return (
-        keyed.mapInArrow(_places, "line_id long, doc long, part long, line int")
+        keyed.mapInArrow(partial(_places, wanted=wanted), "line_id long, doc long, part long, line int")
         .join(firsts, "line_id")
         .where(F.col("matched").isNotNull() | (place != F.col("place")))
         .groupBy("doc", "part")

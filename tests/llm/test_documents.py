@@ -8,6 +8,8 @@ import re
 import textwrap
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -129,6 +131,31 @@ def test_line_dedup_in_a_large_group_of_similar_lines(spark):
     assert [got[i] for i in range(250)] == lines_to_remove(texts)
 
 
+def test_rare_words_come_first_in_a_large_vocabulary(spark):
+    common, rare = [f"c{i}" for i in range(30_000)], [f"r{i}" for i in range(1000)]
+    ranks = line_dedup._rarity(frame(spark, [" ".join(common)] * 3 + [" ".join(rare)]))
+
+    def ranked(words):
+        return ranks[line_dedup._bucket(line_dedup.lines_of(pa.array([" ".join(words)])).words)]
+
+    assert np.mean(ranked(rare) < ranked(common).min()) > 0.8
+
+
+def test_words_that_differ_in_their_lowest_bits_only_are_told_apart():
+    owner = np.repeat(np.arange(5), 4)
+    words = np.tile(np.array([9, 8, 9, 1 << 63], np.uint64), 5)
+    got, of = line_dedup._sorted_words(words, owner)
+    assert got.tolist() == [8, 9, 9, 1 << 63] * 5 and of.tolist() == owner.tolist()
+
+
+def test_only_lines_that_may_go_are_looked_up_again(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: kept.setdefault(name, rows))
+    got = line_dedup.dedup_lines(frame(spark, ["a b\nc d\na b", "e f\ng h", "g h\ni j"])).collect()
+    assert {r["doc_id"]: r["removed"] for r in got} == {0: [2], 1: [], 2: [0]}
+    assert kept["line_dedup_firsts"].count() == 2  # "a b" and "g h"
+
+
 def test_documents_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b\nc d"), (None, "e f"), (1, "a b"), (1, "a b")], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0, r["text"]) for r in line_dedup.dedup_lines(docs).collect()) == [(0, "c d"), (0, "e f"), (1, "a b"), (1, "a b")]
