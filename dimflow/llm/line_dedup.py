@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow.llm import bitfilter
 from dimflow.llm.store import stored
-from dimflow.llm.wordhash import mix, range_hashes, slices, split_words, text_bytes
+from dimflow.llm.wordhash import CHUNK_BYTES, mix, range_hashes, slices, split_words, text_bytes
 
 # Counts by which words are ordered from rare to common: one per hash bucket, so
 # their number is fixed. A rare word may share the bucket of a common one, which
@@ -25,7 +27,7 @@ COUNTS = [f"n{i}" for i in range(16)]
 
 # Lanes in which the first lines of similar groups are kept, see ``_leaders``.
 LANES = 4
-# Lines that share a word hash and a lane from which on first lines are sought.
+# Lines that share an anchor and a lane from which on first lines are sought.
 CROWDED = 16
 
 
@@ -56,7 +58,7 @@ def lines_of(column: pa.Array) -> Lines:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << RARITY_BITS, np.int64)
     for batch in batches:
-        for cut in slices(batch.column(0)):
+        for cut in slices(batch.column(0), CHUNK_BYTES // 4):  # arrays that stay in the cache
             data, bounds = text_bytes(batch.column(0)[cut])
             counts += np.bincount(_bucket(split_words(data, bounds).hashes), minlength=len(counts))
     counts = counts.reshape(-1, len(COUNTS))
@@ -110,11 +112,25 @@ def _sorted_words(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
     return ordered, owner
 
 
+ANCHORS = ["anchor_a", "anchor_b", "anchor_c"]
 SKETCH = (
-    "line_id long, doc long, part long, line int, again boolean, size int, bits_a long, bits_b long, anchor_a int, anchor_b int, prefix array<int>"
+    "line_id long, doc long, part long, line int, again boolean, size int, bits_a long, bits_b long, "
+    + "".join(f"{a} int, " for a in ANCHORS)
+    + "prefix array<int>"
 )
 
 
+def _anchor(words: np.ndarray, at: np.ndarray, salt: int) -> np.ndarray:
+    """One number for the smallest word hashes of each line by two hash functions.
+
+    Similar sets often share both. Unlike one smallest hash, which is that of
+    some common word in most lines, two rarely meet in lines that are not alike.
+    """
+    halves = mix(words ^ np.uint64(salt)).view(np.uint32)
+    a, b = (np.minimum.reduceat(halves[half::2], at) for half in (0, 1))
+    return (a * np.uint32(0x9E3779B1) ^ b).view(np.int32)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], ranks, threshold: float) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in SKETCH.split(", ")]
     for batch in batches:
@@ -128,7 +144,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], ranks, threshold: float) -> Itera
             bit = np.uint64(1) << ((words >> np.uint64(8)) & np.uint64(63))
             upper = (words >> np.uint64(14)) & np.uint64(1) == 1
             bits = [np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), at).view(np.int64) for half in (upper, ~upper)]
-            anchors = [(np.minimum.reduceat(mix(words ^ np.uint64(salt)), at) >> np.uint64(32)).astype(np.uint32).view(np.int32) for salt in (1, 2)]
+            anchors = [_anchor(words, at, salt) for salt in range(1, len(ANCHORS) + 1)]
             length = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
             ends = np.concatenate([[0], np.cumsum(length)])
             tokens = words[np.arange(ends[-1]) + np.repeat(at - ends[:-1], length)]
@@ -200,18 +216,16 @@ def _leaders(lines: DataFrame, threshold: float) -> DataFrame:
 
     In a large group of similar lines nearly every line resembles one of the
     first. Finding that one takes a step per line; only lines without such a
-    match have to meet the whole group. Lines are grouped by their smallest
-    word hashes, which similar sets share, and by lanes, so that there are
-    several first lines to choose from. Lines of small groups are left to the
-    join that compares all.
+    match have to meet the whole group. Lines are grouped by their anchors,
+    which similar sets share, and by lanes, so that there are several first
+    lines to choose from. Lines of small groups are left to the join that
+    compares all, and are not moved here.
     """
-    keyed = lines.withColumn("anchor", F.explode(F.array("anchor_a", "anchor_b")))
-    first = (
-        keyed.groupBy("anchor", F.pmod("line_id", F.lit(LANES)).alias("lane"))
-        .agg(F.min(F.struct("place", "line_id", "size", "bits_a", "bits_b")).alias("b"), F.count("*").alias("lines"))
-        .where(F.col("lines") >= CROWDED)
-        .select("anchor", "b.*")
-    )
+    keyed = lines.withColumn("anchor", F.explode(F.array(*ANCHORS)))
+    lane = F.pmod("line_id", F.lit(LANES)).alias("lane")
+    crowded = keyed.groupBy("anchor", lane).count().where(F.col("count") >= CROWDED).select("anchor").distinct()
+    keyed = keyed.join(stored(crowded, "line_dedup_crowded"), "anchor")
+    first = keyed.groupBy("anchor", lane).agg(F.min(F.struct("place", "line_id", "size", "bits_a", "bits_b")).alias("b")).select("anchor", "b.*")
     a, b = keyed.alias("a"), first.alias("b")
     apart = sum(F.bit_count(F.col(f"a.{x}").bitwiseXOR(F.col(f"b.{x}"))) for x in ("bits_a", "bits_b"))
     return (
@@ -228,17 +242,32 @@ def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
     If the words of two sets are ordered alike, sets at the threshold share one
     among the first few; how far back it stands bounds what else they share.
     Pairs of two lines that both have a match already are left out.
+
+    Lines meet by word and class of size, as sets of very different sizes cannot
+    reach the threshold. The sizes of a pair are in one class or in neighbouring
+    ones, so each line also stands in the next class, for the larger lines
+    there. With those it shares most of its words, so fewer of its first will do.
     """
-    words = lines.select("line_id", "open", "size", "bits_a", "bits_b", F.posexplode("prefix").alias("at", "word"))
-    rest = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+    step = math.log(1 / threshold) + 1e-6
+    size_class = F.floor(F.log("size") / step)
+    spare = F.col("size") - _shared(F.col("size"), F.exp((size_class + 1) * step), threshold)
+    again = F.slice("prefix", 1, F.greatest(F.floor(spare) + 1, F.lit(0)).cast("int"))
+    kept = ["line_id", "open", "size", "bits_a", "bits_b"]
+    words = lines.select(*kept, size_class.alias("class"), F.size("prefix").alias("n"), F.posexplode(F.concat("prefix", again)).alias("at", "word"))
+    next_ = F.col("at") >= F.col("n")
+    words = words.select(
+        *kept,
+        F.hash("word", F.col("class") + next_.cast("int")).alias("key"),
+        (F.col("size") - F.col("at") + F.when(next_, F.col("n")).otherwise(0)).alias("rest"),
+    )
     return (
         words.alias("a")
         .join(
             words.alias("b"),
-            (F.col("a.word") == F.col("b.word"))
+            (F.col("a.key") == F.col("b.key"))
             & (F.col("a.line_id") < F.col("b.line_id"))
             & (F.col("a.open") | F.col("b.open"))
-            & (rest >= _shared(F.col("a.size"), F.col("b.size"), threshold))
+            & (F.least("a.rest", "b.rest") >= _shared(F.col("a.size"), F.col("b.size"), threshold))
             & _may_match("a", "b", threshold),
         )
         .select(F.col("a.line_id").alias("line_id"), F.col("b.line_id").alias("other"))
@@ -258,18 +287,17 @@ def _verified(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     wanted = spark.sparkContext.broadcast(bitfilter.build(ids, F.col("line_id")))
     sets = docs.select("text", "part").mapInArrow(partial(_sets, wanted=wanted, parts=parts), "line_id long, words array<long>")
     sets = ids.distinct().join(sets, "line_id").dropDuplicates(["line_id"])
-    both = F.size(F.array_intersect("words", "others"))
     return (
         pairs.join(sets, "line_id")
         .join(sets.select(F.col("line_id").alias("other"), F.col("words").alias("others")), "other")
-        .where(both >= (F.size("words") + F.size("others") - both) * F.lit(threshold) - 1e-9)
+        .where(F.size(F.array_intersect("words", "others")) >= _shared(F.size("words"), F.size("others"), threshold))
         .select("line_id", "other")
     )
 
 
 def _key() -> dict[str, Column]:
-    """What tells documents apart, also without an id or with a repeated one: the id, and a 64-bit hash of the text and its length."""
-    return {"doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "part": F.xxhash64("text", F.length("text"))}
+    """What tells documents apart, also without an id or with a repeated one: the id, and a 64-bit hash of the text and its length in bytes."""
+    return {"doc": F.coalesce("doc_id", F.lit((1 << 63) - 1)), "part": F.xxhash64("text", F.octet_length("text"))}
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -282,9 +310,10 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ranks = spark.sparkContext.broadcast(_rarity(docs))
 
     place = F.struct("doc", "line", "part")
-    others = ["size", "bits_a", "bits_b", "anchor_a", "anchor_b", "prefix"]
+    others = ["size", "bits_a", "bits_b", *ANCHORS, "prefix"]
     lines = stored(
         keyed.mapInArrow(partial(_sketch, ranks=ranks, threshold=threshold), SKETCH)
+        .repartition("line_id")  # few lines stand twice in a task, so sorting them there first gains nothing
         .groupBy("line_id")
         .agg(F.min(F.struct(place.alias("place"), *others)).alias("first"), ((F.count("*") > 1) | F.bool_or("again")).alias("repeated"))
         .select("line_id", "repeated", "first.*"),
@@ -295,11 +324,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     open_ = lines.join(like_first, "line_id", "left").withColumn("open", F.col("matched").isNull())
     pairs = _verified(keyed, stored(_candidates(open_, threshold), "line_dedup_pairs"), threshold)
 
-    places = lines.select("line_id", "place")
     later = (
-        pairs.join(places, "line_id")
-        .join(places.select(F.col("line_id").alias("other"), F.col("place").alias("other_place")), "other")
-        .select(F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other")).alias("line_id"))
+        pairs.select(F.struct("line_id", "other").alias("pair"), F.explode(F.array("line_id", "other")).alias("line_id"))
+        .join(lines.select("line_id", "place"), "line_id")
+        .groupBy("pair")
+        .agg(F.max(F.struct("place", "line_id")).alias("last"))
+        .select("last.line_id")
     )
     matched = later.unionAll(like_first.select("line_id")).distinct().withColumn("matched", F.lit(True))
     # Lines that stand once and resemble no other always stay. The rest is written,
@@ -316,6 +346,21 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python a few megabytes at a time, which takes half the time of large batches."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "4m")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the lines that repeat or resemble an earlier line.
 
@@ -329,7 +374,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     an empty result.
     """
     docs = docs.drop("removed")
-    gone = repeated_lines(docs, threshold)
+    with _small_batches(docs.sparkSession):
+        gone = stored(repeated_lines(docs, threshold), "line_dedup_removed")
     keyed = docs.withColumns({f"_{name}": x for name, x in _key().items()})
     removed = F.coalesce("lines", F.array().cast("array<int>"))
     # The split text is bound to a name, so that it is made once for each text.

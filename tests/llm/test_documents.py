@@ -131,6 +131,24 @@ def test_line_dedup_in_a_large_group_of_similar_lines(spark):
     assert [got[i] for i in range(250)] == lines_to_remove(texts)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_lines_of_any_two_sizes_meet_at_the_threshold(spark, threshold):
+    texts = [" ".join(f"g{group}w{i}" for i in range(size)) for group, sizes in enumerate([range(1, 41), range(41, 1, -1)]) for size in sizes]
+    got = {r["doc_id"]: r["removed"] for r in line_dedup.dedup_lines(frame(spark, texts), threshold).collect()}
+    assert [got[i] for i in range(len(texts))] == lines_to_remove(texts, threshold)
+
+
+def test_lines_that_share_common_words_only_are_no_group(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, name: kept.setdefault(name, rows))
+    common = [f"c{i}" for i in range(4)]
+    texts = [" ".join(common + [f"t{i}w{j}" for j in range(12)]) for i in range(400)]
+    assert not any(r["removed"] for r in line_dedup.dedup_lines(frame(spark, texts)).collect())
+    lines = kept["line_dedup_lines"]
+    anchors = lines.select(F.explode(F.array(*(c for c in lines.columns if c.startswith("anchor")))).alias("anchor"))
+    assert anchors.groupBy("anchor").count().agg(F.max("count")).first()[0] < 64
+
+
 def test_rare_words_come_first_in_a_large_vocabulary(spark):
     common, rare = [f"c{i}" for i in range(30_000)], [f"r{i}" for i in range(1000)]
     ranks = line_dedup._rarity(frame(spark, [" ".join(common)] * 3 + [" ".join(rare)]))
