lin_mapping_sheet: find the live catalog once

Symptom: The mapping sheet joins every port to its live instance again for each kind of edge. Its plans grow so large that a driver of 1500 MB runs out of memory on ten times the sf0.1 catalog.
Evidence: Over the sf0.1 catalog it shuffled 60 MB and read 67, broadcast up to 10 MB at once, and the driver took 1472 MB.
Fix: Live instances and ports are written once, as the column closure does, and all kinds of edges read them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1226 -> 1249 s, shuffle 7.90 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.04 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 345 -> 345 MB; at 6 GB of input CPU 4674 -> 3498 s, shuffle 51.40 -> 39.63 GB, spill 0.00 -> 0.00 GB, read 37.49 -> 22.12 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 824 -> 724 MB; with hot keys, at 1 GB of input CPU 1038 -> 863 s, shuffle 3.56 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 3.02 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 281 -> 261 MB.

@@ -500,7 +500,7 @@ def lin_source_target_impact(spark: SparkSession, tables: str) -> DataFrame:
 
 def lin_mapping_sheet(spark: SparkSession, tables: str) -> DataFrame:
     """For every target field of a mapping, the source fields it comes from and the rules on the way."""
-    lin = _lin(spark, tables)
+    lin = _lin(spark, tables).keep(f"{_state(spark, 'mapping_sheet')}/catalog")
     bound = lin.connector_edges().where(F.col("kind") != "SKIPPED").select(
         "mapping_key", F.col("from_id").alias("src"), F.col("to_id").alias("dst"), "kind"
     ).checkpoint()

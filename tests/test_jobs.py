@@ -333,6 +333,11 @@ def test_edges_are_found_in_instances_and_ports_kept_once(spark, sf0001, tmp_pat
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, edges.collect()))
 
 
+def test_mapping_sheet_finds_the_live_ports_once(spark, sf0001):
+    sheet = lineage.lin_mapping_sheet(spark, sf0001)
+    assert not [f for f in sheet.inputFiles() if "cat_ports" in f]
+
+
 def test_live_ports_move_once(spark, sf0001):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
