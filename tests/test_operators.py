@@ -176,6 +176,22 @@ def test_closure_between_given_nodes(spark):
     assert sorted(map(tuple, both.collect())) == [("m", "a", "c", 2), ("n", "b", "d", 1)]
 
 
+def test_closure_into_given_nodes_keeps_no_other_paths(spark, tmp_path):
+    rnd = random.Random(11)
+    edges = {(f"n{rnd.randrange(30)}", f"n{rnd.randrange(30)}") for _ in range(45)}  # with rings
+    edges |= {(f"c{i}", f"c{i + 1}") for i in range(40)} | {("n1", "c0"), ("c7", "c9")}
+    ends = {"c40", "c9", "n2", "nowhere"}
+    want = {pair: hops for pair, hops in _bfs(edges, "min").items() if pair[1] in ends}
+    # The same edge twice, and edges that lack an end.
+    rows = [*sorted(edges), ("c0", "c1"), (None, "c40"), ("c3", None)]
+    df = spark.createDataFrame(rows, "src string, dst string")
+    for _ in range(2):  # the second time from what is written
+        found = path_closure(df, state_dir=str(tmp_path), ends=spark.createDataFrame([(e,) for e in [*ends, "c9", None]], "node string")).pairs
+        assert sorted(map(tuple, found.collect())) == sorted((*pair, hops) for pair, hops in want.items())
+    rounds = [path for _, path in committed_versions(spark, f"{tmp_path}/into")]
+    assert spark.read.parquet(*rounds).count() == len(want)
+
+
 def test_closure_goes_on_after_a_stop(spark, tmp_path, monkeypatch):
     edges = spark.createDataFrame([(f"c{i}", f"c{i + 1}") for i in range(12)], "src string, dst string")
     paths = f"{tmp_path}/paths"
