@@ -77,9 +77,11 @@ def _records(spark: SparkSession, path: str, skip_rows: int, options: DelimitedO
     """One row per record: lines put together where a quoted text holds line breaks.
 
     A block is the part of a file that one task reads. A first pass counts the
-    lines and quotes of every block. From these follow how many of its lines
-    are still to be skipped, whether it begins inside a quoted text, and in
-    which block the record began that runs into it.
+    lines of every block, and those of them with an odd number of quotes, which
+    begin or end a text with line breaks. From these follow how many lines of a
+    block are still to be skipped and how many odd lines lie before any line.
+    Only the lines from one odd line to the next are gathered; all others are
+    records as they stand.
     """
     value = F.col("value") if options.encoding.upper() == "UTF-8" else F.decode(F.col("value").cast("binary"), options.encoding)
     escaped = "" if options.escape == options.quote else f"\\Q{options.escape}\\E.|"
@@ -104,17 +106,13 @@ def _records(spark: SparkSession, path: str, skip_rows: int, options: DelimitedO
     blocks = lines.groupBy(*block).agg(
         F.count("*").alias("lines"),
         F.sum("odd").alias("quotes"),
-        (F.min(F.when(F.col("odd") == 1, F.col("place"))) < F.max("place")).alias("ends_text"),
     )
     blocks = blocks.withColumn("skipped", F.greatest(F.lit(0), F.least(F.lit(skip_rows) - before("lines"), "lines")))
     if skip_rows:
         first = numbered.where(F.col("line") <= skip_rows).select(*block, "line", "odd")
         free_text = first.join(blocks, block).where("line <= skipped").groupBy(*block).agg(F.sum("odd").alias("free_quotes"))
         blocks = blocks.join(free_text, block, "left").withColumn("quotes", F.col("quotes") - F.coalesce("free_quotes", F.lit(0)))
-    blocks = blocks.withColumn("inside", before("quotes") % 2)
-    has_start = F.when(F.col("inside") == 0, F.col("lines") > F.col("skipped")).otherwise(F.coalesce("ends_text", F.lit(False)))
-    began = F.last(F.when(has_start, F.col("start")), ignorenulls=True).over(earlier)
-    blocks = blocks.select(*block, "skipped", "inside", began.alias("began"))
+    blocks = blocks.select(*block, "skipped", before("quotes").alias("odd_before"))
 
     # Both passes must cut the files alike; a block that the first one lacks is an error.
     known = F.when(F.col("skipped").isNull(), F.raise_error(F.lit("a file was split in another way on its second reading"))).otherwise(F.col("skipped"))
@@ -122,17 +120,14 @@ def _records(spark: SparkSession, path: str, skip_rows: int, options: DelimitedO
     rows = (
         numbered.join(blocks, block, "left")
         .where(F.col("line") > known)
-        .withColumn("begins", ((F.col("inside") + so_far) % 2 == 0).cast("int"))
-        .withColumn("record", F.sum("begins").over(in_block))
-        .withColumn("records", F.sum("begins").over(Window.partitionBy(*block)))
+        .withColumn("odd_before", F.col("odd_before") + so_far)
     )
-    # The last record of a block has the number 0, as have the lines that continue it in later blocks.
-    home = F.when(F.col("record") == 0, F.col("began")).otherwise(F.col("start"))
-    number = F.when(F.col("record") == F.col("records"), 0).otherwise(F.col("record"))
+    whole = (F.col("odd_before") % 2 == 0) & (F.col("odd") == 0)
     pieces = F.array_sort(F.collect_list(F.struct("start", "line", "value")))
-    return rows.groupBy("file", home.alias("home"), number.alias("number")).agg(
+    gathered = rows.where(~whole).groupBy("file", F.floor(F.col("odd_before") / 2)).agg(
         F.array_join(F.transform(pieces, lambda piece: piece["value"]), "\n").alias("record")
     )
+    return rows.where(whole).select(F.col("value").alias("record")).unionByName(gathered.select("record"))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,9 @@
 import datetime as dt
 import decimal
 
-from dimflow.sources.files import DelimitedOptions, FixedField, read_delimited, read_delimited_after, read_fixed_width, write_delimited, write_fixed_width
+from dimflow.sources.files import (
+    DelimitedOptions, FixedField, _records, read_delimited, read_delimited_after, read_fixed_width, write_delimited, write_fixed_width,
+)
 from dimflow.sources.tables import STG_CUST_MSTR
 
 
@@ -70,3 +72,14 @@ def test_first_lines_are_skipped_in_split_files(spark, tmp_path):
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         assert sorted(map(tuple, got)) == sorted((k, None if s == "*" else s) for k, s in rows)
+
+
+def test_only_texts_with_line_breaks_are_gathered(spark, tmp_path):
+    # Made-up lines: one text runs over three lines, the last one is never closed.
+    (tmp_path / "part.csv").write_bytes(b'free " text\n1,a\n2,"b\n\nc"\n\n3,"d"\n4,"e\nf')
+    records = _records(spark, str(tmp_path), 1, DelimitedOptions())
+    assert sorted(r.record for r in records.collect()) == ["", "1,a", '2,"b\n\nc"', '3,"d"', '4,"e\nf']
+    plan = records._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    whole, gathered = (plan.children().apply(i).toString() for i in range(2))
+    assert "collect_list" not in whole and "collect_list" in gathered
