mapping_complexity_report: find live ports once and count them per step

Symptom: The report moves all live ports with all their columns twice, once to check the connectors' ends and once to count ports.
Evidence: Over the sf0.1 catalog it shuffled 22 MB and read 22. On ten times of it, a local run's event log showed 330 MB shuffled, 72 of them the same ports twice.
Fix: Live instances and ports are written once and read for both. Ports are counted per step before the counts are joined to mappings, so expression texts stay where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 534 s, shuffle 2.99 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 345 -> 345 MB; at 6 GB of input CPU 2665 -> 1756 s, shuffle 25.10 -> 21.01 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.27 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 824 -> 724 MB; with hot keys, at 1 GB of input CPU 599 -> 595 s, shuffle 2.85 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -587,7 +587,7 @@ def lin_dangling_ports(spark: SparkSession, tables: str) -> DataFrame:
 
 def mapping_complexity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per mapping: instances, ports, connectors, expressions, depth and cycles."""
-    lin = _lin(spark, tables)
+    lin = _lin(spark, tables).keep(f"{_state(spark, 'mapping_complexity')}/catalog")
     inst = lin.instances.where(F.col("mapping_key").isNotNull())
     itype = F.col("instance_type")
     per_inst = inst.groupBy("mapping_key").agg(
@@ -597,10 +597,13 @@ def mapping_complexity_report(spark: SparkSession, tables: str) -> DataFrame:
         F.countDistinct(F.when(itype == "Target Definition", F.col("trans_name"))).alias("n_targets"),
     )
     ik = inst.select(F.col("instance_key").alias("_ik"), F.col("mapping_key").alias("_pm")).distinct()
-    ports = lin.ports.join(ik, F.col("instance_key") == F.col("_ik")).groupBy(F.col("_pm").alias("mapping_key")).agg(
+    per_step = lin.ports.groupBy("instance_key").agg(
         F.count(F.lit(1)).alias("n_ports"),
         F.count(F.when(F.trim(F.coalesce(F.col("expression"), F.lit(""))) != "", 1)).alias("n_expr_ports"),
     )
+    ports = per_step.join(ik, F.col("instance_key") == F.col("_ik")).groupBy(F.col("_pm").alias("mapping_key")).agg(
+        F.sum("n_ports").alias("n_ports"), F.sum("n_expr_ports").alias("n_expr_ports")
+    )
     conns = lin.cat.connectors().groupBy("mapping_key").agg(F.count(F.lit(1)).alias("n_connectors"))
     levels = step_levels(lin).groupBy("mapping_key").agg(
         F.max("level").alias("max_level"), F.max("in_cycle").alias("has_cycle")

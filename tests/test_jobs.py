@@ -338,6 +338,11 @@ def test_mapping_sheet_finds_the_live_ports_once(spark, sf0001):
     assert not [f for f in sheet.inputFiles() if "cat_ports" in f]
 
 
+def test_complexity_report_counts_ports_kept_once(spark, sf0001):
+    report = lineage.mapping_complexity_report(spark, sf0001)
+    assert not [f for f in report.inputFiles() if "cat_ports" in f]
+
+
 def test_live_ports_move_once(spark, sf0001):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
